@@ -6,12 +6,9 @@ Spark's own casts are too lenient for money and dates: they read ``NaN`` and ``1
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
 
-_INTEGER = r"[+-]?[0-9]+"
 _SHAPES = {
-    IntegerType(): _INTEGER,
-    LongType(): _INTEGER,
     DoubleType(): r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)",
     DateType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
@@ -25,6 +22,9 @@ def parse_field(text: Column, kind: DataType) -> Column:
     """
     if kind == StringType():
         return text
+    if isinstance(kind, IntegralType):
+        # The cast forgives only padding, and a look at both ends is cheaper than a pattern.
+        return F.when(text.between("+", ":") & F.substring(text, -1, 1).between("0", "9"), text.try_cast(kind))
     if kind not in _SHAPES:
         raise ValueError(f"Delivered files cannot hold fields of type {kind.simpleString()}.")
     return F.when(text.rlike(rf"\A{_SHAPES[kind]}\z"), text.try_cast(kind))

@@ -38,6 +38,8 @@ RISING_BANDS = (
     Band("from_600", 0.07),
 )
 
+SCHEMES = {"current": CURRENT_BANDS, "rising": RISING_BANDS}
+
 
 @dataclass(frozen=True)
 class Tariff:
@@ -52,6 +54,17 @@ class Tariff:
         if not self.bands or self.bands[-1].limit is not None or None in limits or limits != sorted(limits):
             raise ValueError("Bands need ascending limits, and the last band must have none.")
 
+    def __str__(self) -> str:
+        return f"{self.scheme}:{self.tax_rate}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Tariff":
+        """The tariff written as a known scheme and a tax rate, such as ``rising:0.2``."""
+        scheme, _, tax_rate = text.partition(":")
+        if scheme not in SCHEMES:
+            raise ValueError(f"The scheme must be one of {', '.join(SCHEMES)}.")
+        return cls(scheme, SCHEMES[scheme], float(tax_rate))
+
     def band_name(self, price: Column) -> Column:
         """The name of the price's band, or 'unpriced' for a null price."""
         return F.when(price.isNull(), "unpriced").otherwise(self._by_band(price, lambda band: band.name))

@@ -27,16 +27,17 @@ def forecast_orders(orders: DataFrame, start: date, days: int) -> DataFrame:
     daily = checkpointed(dated.groupBy("state", F.col("order_date").alias("day")).agg(F.count("*").alias("orders")))
     history = daily.where(F.col("day") < start)
 
-    evidence = _evidence(history, start, days)
+    first_day = history.agg(F.min("day")).first()[0] or start - timedelta(1)
+    evidence = _evidence(first_day, start, days)
     company = history.agg(*evidence).first()
-    recent = F.col("year") * _shrunk("lead_in", "year", company, default=0.0)
-    season = _shrunk("past_period", "past_lead_in", company, default=days / _LEAD_IN_DAYS)
+    level = F.col("year") * _shrunk("lead_in", "year", company, default=0) / min(_LEAD_IN_DAYS, (start - first_day).days)
+    season = _shrunk("past_period", "past_lead_in", company, default=days / _LEAD_IN_DAYS) * _LEAD_IN_DAYS / days
     weekday_shares = F.array(*(_shrunk(f"weekday_{number}", "ever", company, default=1 / 7) for number in range(7)))
     forecast = (
         history.groupBy("state")
         .agg(*evidence)
         .withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))))
-        .withColumn("forecast_orders", recent * season / days * 7 * F.get(weekday_shares, F.weekday("day")))
+        .withColumn("forecast_orders", level * season * 7 * F.get(weekday_shares, F.weekday("day")))
     )
     actual = daily.where(F.col("day") >= start).toDF("actual_state", "actual_day", "actual_orders")
     same_cell = F.col("state").eqNullSafe(F.col("actual_state")) & (F.col("day") == F.col("actual_day"))
@@ -45,9 +46,8 @@ def forecast_orders(orders: DataFrame, start: date, days: int) -> DataFrame:
     )
 
 
-def _evidence(history: DataFrame, start: date, days: int) -> list[Column]:
+def _evidence(first_day: date, start: date, days: int) -> list[Column]:
     """Aggregates: the orders in each stretch of the history that the forecast rests on."""
-    first_day = history.agg(F.min("day")).first()[0]
     day = F.col("day")
     # The anniversary of ``start`` whose lead-in or period the day can belong to.
     years_back = F.floor((F.datediff(F.lit(start), day) + days) / 365.25)

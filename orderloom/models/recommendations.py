@@ -4,30 +4,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from orderloom.operators.baskets import both_directions
-from orderloom.operators.order_join import pair_rows
+from orderloom.operators.baskets import as_pair, both_directions
 from orderloom.operators.running import scan_in_order
-from orderloom.operators.skew import lookup_join
+from orderloom.operators.skew import counted_lookup_join, heavy_keys, lookup_join
 from orderloom.session import shuffle_width
 from orderloom.workspace import stored
 
 
 def first_purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per ``customer_id`` and ``product_id`` bought, with the ``order_date`` of the first time."""
-    pairs = pair_rows(
-        lines.select("order_id", "product_id").dropna().distinct(),
-        orders.select("order_id", "customer_id", "order_date").dropna().distinct(),
-    )
+    buyers = orders.select("order_id", "customer_id", "order_date").dropna()
+    (repeated_orders,) = heavy_keys(["order_id"], buyers)
+    products = lines.select("order_id", "product_id").dropna().distinct()
+    pairs = lookup_join(buyers.distinct(), products, ["order_id"], heavy=repeated_orders)
     return pairs.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("order_date"))
 
 
-def learn_rules(purchases: DataFrame, span: int = 10, min_gain: float = 0.002, min_z: float = 3.0) -> DataFrame:
+def learn_rules(purchases: DataFrame, span: int = 20, min_gain: float = 0.003) -> DataFrame:
     """Rules from a ``product_id`` to a ``partner`` that customers buy within ``span`` purchases of it.
 
     Learning from neighbours in time takes work in proportion to the purchases, also for a reseller who
-    buys everything. A rule's ``gain`` is how much more often the partner is the product's neighbour than
-    anyone's. It must be ``min_z`` standard deviations above chance and reach ``min_gain``; as a product's
-    gains add up to less than 1, it has fewer than ``1 / min_gain`` rules.
+    buys everything. A rule's ``confidence`` is the partner's share of the product's neighbours. It must
+    rest on more than one case and exceed the partner's share of all neighbours by ``min_gain``. As
+    confidences add up to 1, a product has fewer than ``1 / min_gain`` rules.
     """
     following = F.array(*(F.lead("product_id", step).over(_purchase_order()) for step in range(1, span + 1)))
     neighbours = (
@@ -35,28 +34,24 @@ def learn_rules(purchases: DataFrame, span: int = 10, min_gain: float = 0.002, m
         .select("product_id", following.alias("following"))
         .select("product_id", F.explode("following").alias("partner"))
         .where(F.col("partner").isNotNull())
-        .groupBy(F.least("product_id", "partner").alias("product_a"), F.greatest("product_id", "partner").alias("product_b"))
+        .groupBy(*as_pair("product_id", "partner"))
         .agg(F.count("*").alias("seen"))
     )
     counts = both_directions(stored(neighbours, "neighbour-counts"))
     totals = stored(counts.groupBy("product_id").agg(F.sum("seen").cast("double").alias("total")), "neighbour-totals")
     grand_total = totals.agg(F.sum("total")).first()[0]
 
-    counts = lookup_join(counts.where(F.col("seen") > 1), totals, ["product_id"])
-    counts = lookup_join(counts, totals.toDF("partner", "partner_total"), ["partner"])
-    expected = F.col("total") * F.col("partner_total") / F.lit(grand_total)
-    excess = F.col("seen") - expected
-    return (
-        counts.where(excess >= min_z * F.sqrt(expected))
-        .select("product_id", "partner", (excess / F.col("total")).alias("gain"))
-        .where(F.col("gain") >= min_gain)
-    )
+    counts = counted_lookup_join(counts.where(F.col("seen") > 1), totals, ["product_id"])
+    counts = counted_lookup_join(counts, totals.toDF("partner", "partner_total"), ["partner"])
+    confidence = F.col("seen") / F.col("total")
+    by_chance = F.col("partner_total") / F.lit(grand_total)
+    return counts.where(confidence - by_chance >= min_gain).select("product_id", "partner", confidence.alias("confidence"))
 
 
 def recommend(purchases: DataFrame, rules: DataFrame, count: int = 10) -> DataFrame:
     """For each customer, the ``count`` best products that only others have bought, with ``rank`` from 1.
 
-    A product scores the gains of the rules that lead to it from the customer's purchases. Equal scores,
+    A product scores the confidences of the rules that lead to it from the customer's purchases. Equal scores,
     those of products without any rule too, go to the product with more buyers. This ranks the whole
     catalogue exactly: a customer with n purchases cannot need more than the n + ``count`` best sellers.
     """
@@ -64,9 +59,12 @@ def recommend(purchases: DataFrame, rules: DataFrame, count: int = 10) -> DataFr
     # A purchase is a cue twice over. By its product it calls up that product's rules, among them one that
     # marks the product as owned. By its number among the customer's purchases it calls up one more best seller.
     # Whole points add up the same in any order, which keeps ties and ranks repeatable.
-    by_rule = lookup_join(rules, best_sellers, ["partner"]).select(
-        F.lit(True).alias("by_product"), F.col("product_id").alias("cue"), "partner", "sales_rank",
-        F.rint(F.col("gain") * 1e9).alias("points"),
+    by_rule = counted_lookup_join(rules, best_sellers, ["partner"]).select(
+        F.lit(True).alias("by_product"),
+        F.col("product_id").alias("cue"),
+        "partner",
+        "sales_rank",
+        F.rint(F.col("confidence") * 1e9).alias("points"),
     )
     owned = best_sellers.select(F.lit(True), "partner", "partner", "sales_rank", F.lit(float("-inf")))
     by_sales = best_sellers.select(
@@ -80,7 +78,7 @@ def recommend(purchases: DataFrame, rules: DataFrame, count: int = 10) -> DataFr
     )
     numbered = _by_customer(purchases).withColumn("number", F.row_number().over(_purchase_order()))
     scores = (
-        lookup_join(numbered.select("customer_id", F.inline(cues)), offers, ["by_product", "cue"])
+        counted_lookup_join(numbered.select("customer_id", F.inline(cues)), offers, ["by_product", "cue"])
         .groupBy("customer_id", F.col("partner").alias("product_id"), "sales_rank")
         .agg(F.sum("points").alias("points"))
         .where(F.col("points") >= 0)

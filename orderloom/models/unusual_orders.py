@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import rounded_total, to_ticks
 from orderloom.functions.text import tidy_spaces
-from orderloom.operators.skew import lookup_join
+from orderloom.operators.skew import heavy_keys, lookup_join
 from orderloom.workspace import stored
 
 ASPECTS = ("value", "size", "address", "payment")
@@ -53,7 +53,9 @@ def _described(lines: DataFrame, orders: DataFrame) -> DataFrame:
     totals = lines.groupBy("order_id").agg(
         F.sum(to_ticks(F.col("total_price"))).alias("line_ticks"), F.sum("num_units").alias("line_units")
     )
-    rows = lookup_join(orders.where(F.col("order_id").isNotNull()).distinct(), totals, ["order_id"], "left")
+    identified = orders.where(F.col("order_id").isNotNull()).drop("campaign_id", "zip_code", "num_order_lines")
+    (repeated_orders,) = heavy_keys(["order_id"], identified)
+    rows = lookup_join(identified.distinct(), totals, ["order_id"], "left", repeated_orders)
     return rows.select(
         "order_id",
         "customer_id",
@@ -71,7 +73,7 @@ def _habits(described: DataFrame) -> DataFrame:
     The windows run over this summary, in which even a reseller has one row per city and payment type.
     """
     moments = {f"sum_{name}": F.sum(name) for name in _MEASURED}
-    moments |= {f"squares_{name}": F.sum(F.col(name) ** 2) for name in _MEASURED}
+    moments |= {f"squares_{name}": F.sum(F.col(name) * F.col(name)) for name in _MEASURED}
     summary = (
         described.where(F.col("customer_id").isNotNull())
         .groupBy(*_HABIT)

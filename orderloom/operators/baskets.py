@@ -8,10 +8,10 @@ row per product and is never gathered in a task. Results are exact and cover bot
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import balanced_join, lookup_join
+from orderloom.operators.skew import balanced_join, counted_lookup_join, lookup_join
 from orderloom.workspace import stored
 
 # The most lines that an order may have to be held as one list.
@@ -33,8 +33,8 @@ class Baskets:
         long_orders = stored(sizes.where(F.col("count") > short_order_lines).select("order_id"), "long-orders")
         long = None
         if not long_orders.isEmpty():
-            long = stored(lookup_join(items, long_orders, ["order_id"], "semi").distinct(), "long-baskets")
-            items = lookup_join(items, long_orders, ["order_id"], "anti")
+            long = stored(counted_lookup_join(items, long_orders, ["order_id"], "semi").distinct(), "long-baskets")
+            items = counted_lookup_join(items, long_orders, ["order_id"], "anti")
         short = items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
         return cls(short.select("products"), long)
 
@@ -80,6 +80,11 @@ class Baskets:
         )
 
 
+def as_pair(one: str, other: str) -> list[Column]:
+    """Two product columns as ``product_a``, the smaller, and ``product_b``."""
+    return [F.least(one, other).alias("product_a"), F.greatest(one, other).alias("product_b")]
+
+
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair twice, as ``product_id`` and ``partner``, with its other columns."""
     others = [name for name in pairs.columns if name not in ("product_a", "product_b")]
@@ -110,11 +115,4 @@ def _pairs_in_long_baskets(long: DataFrame, short_pairs: DataFrame, min_baskets:
     among_recurring = balanced_join(recurring, recurring.withColumnRenamed("product_id", "partner"), ["order_id"])
     among_recurring = among_recurring.where(F.col("product_id") < F.col("partner"))
 
-    return (
-        with_rare.drop("recurs")
-        .unionByName(among_recurring)
-        .select(
-            F.least("product_id", "partner").alias("product_a"),
-            F.greatest("product_id", "partner").alias("product_b"),
-        )
-    )
+    return with_rare.drop("recurs").unionByName(among_recurring).select(*as_pair("product_id", "partner"))

@@ -9,7 +9,7 @@ from collections.abc import Set
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import heavy_keys, lookup_join
+from orderloom.operators.skew import heavy_keys, least_heavy_rows, lookup_join
 from orderloom.workspace import checkpointed
 
 
@@ -21,12 +21,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = checkpointed(edges.where(F.col("high") != F.col("low")).distinct())
+
+    # A node whose only edge leads downward just follows that neighbour. Most nodes are such leaves,
+    # those around a hub above all, and the passes are run without them.
+    heavy_low, heavy_high = _hubs(edges, edges.count())
+    leaves = checkpointed(_leaves(edges))
+    roots = _roots(lookup_join(edges, leaves.select("high"), ["high"], "anti", heavy_high))
+    followers = lookup_join(leaves, roots.withColumnRenamed("node", "low"), ["low"], "left", heavy_low)
+    return checkpointed(roots.union(followers.select("high", F.coalesce("root", "low"))))
+
+
+def _hubs(edges: DataFrame, size: int) -> list[set[int]]:
+    """The heavy nodes among the low ends and among the high ends of ``size`` edges."""
+    if size < least_heavy_rows(edges.sparkSession):
+        return [set(), set()]
+    return heavy_keys(["node"], *(edges.select(F.col(end).alias("node")) for end in ("low", "high")))
+
+
+def _leaves(edges: DataFrame) -> DataFrame:
+    touching = edges.select(F.explode(F.array("high", "low")).alias("high"), "low")
+    nodes = touching.groupBy("high").agg(F.count("*").alias("degree"), F.min("low").alias("low"))
+    return nodes.where((F.col("degree") == 1) & (F.col("low") < F.col("high"))).drop("degree")
+
+
+def _roots(edges: DataFrame) -> DataFrame:
+    """Repeat both steps until no edge moves, which is when every component is a star around its root."""
+    edges = checkpointed(edges.withColumn("moved", F.lit(True)))
     while True:
+        size, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
+        if not moved:
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
         # The large step moves only low ends, so one look at the hubs serves both steps.
-        heavy_low, heavy_high = heavy_keys(["node"], *(edges.select(F.col(e).alias("node")) for e in ("low", "high")))
+        heavy_low, heavy_high = _hubs(edges, size)
         edges = checkpointed(_small_star(_large_star(edges, heavy_low), heavy_high))
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _large_star(edges: DataFrame, heavy: Set[int]) -> DataFrame:

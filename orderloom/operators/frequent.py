@@ -26,8 +26,9 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float, by
         .groupBy(*by, "merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("*").alias("size"))
     )
+    # Without any grouping key Spark would try to combine no sketches in an empty partition, and fail.
     return (
-        sketches.groupBy(*by)
+        sketches.groupBy(*by, F.lit(True).alias("everything"))
         .agg(
             F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {at_most})").alias("top"),
             F.sum("size").alias("size"),

@@ -9,12 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import balanced_join, heavy_keys, lookup_join
+from orderloom.operators.skew import balanced_join, fits_broadcast, heavy_keys, lookup_join
 from orderloom.workspace import checkpointed, stored
 
-# Up to this many nodes, about 24 MB, scores are broadcast. Beyond it they are joined by a shuffle.
-BROADCAST_NODES = 1_000_000
-
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -51,12 +48,12 @@ class Graph:
             .where(F.col("neighbours") > 0)
         )
 
-    def pagerank(self, steps: int, damping: float, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+    def pagerank(self, steps: int, damping: float) -> DataFrame:
         """Each linked ``node`` with its ``score`` after exactly ``steps`` updates from equal scores."""
         scores = checkpointed(self._strengths())
         nodes = max(scores.count(), 1)
         scores = scores.withColumn("score", F.lit(1 / nodes))
-        spread = _Spreader(self, broadcast=nodes <= broadcast_nodes)
+        spread = _Spreader(self, broadcast=fits_broadcast(scores.sparkSession, nodes))
         for step in range(1, steps + 1):
             shares = scores.select("node", (F.col("score") / F.col("strength")).alias("share"))
             # Links are symmetric, so the weight that comes in is also the node's strength for the next step.

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import lookup_join
+from orderloom.operators.skew import counted_lookup_join, lookup_join
 from orderloom.workspace import stored
 
 
@@ -41,7 +41,7 @@ def frequent_sets(lines: DataFrame, frequent_pairs: DataFrame, min_baskets: int)
 def _baskets_within(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Baskets cut down to the products of frequent pairs, which bounds their length however long the order."""
     paired = pairs.select(F.explode(F.array_append("prefix", F.col("last"))).alias("product_id")).distinct()
-    items = lookup_join(lines.select("order_id", "product_id").dropna(), paired, ["product_id"], "semi")
+    items = counted_lookup_join(lines.select("order_id", "product_id").dropna(), paired, ["product_id"], "semi")
     baskets = items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("tail"))
     merged = baskets.where(F.size("tail") >= 3).groupBy("tail").agg(F.count("*").alias("weight"))
     return stored(merged, "projected-baskets").withColumn("prefix", F.array().cast("array<bigint>"))

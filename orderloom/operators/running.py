@@ -63,16 +63,17 @@ def _scan_in_ranges(
     piece = F.struct(*group, F.spark_partition_id().alias("_range"))
     ranged = checkpointed(rows.repartitionByRange(*group, *order).withColumn("_piece", piece))
 
+    firsts = [f"first_{name}" for name in leads]
     summaries = ranged.groupBy("_piece").agg(
         *(F.sum(name).alias(name) for name in sums),
-        *(F.min_by(name, F.struct(*order)).alias(name) for name in leads),
+        *(F.min_by(name, F.struct(*order)).alias(first) for name, first in zip(leads, firsts)),
     )
-    carried = _scan(summaries, [f"_piece.{name}" for name in group], ["_piece._range"], sums, leads).select(
+    carried = _scan(summaries, [f"_piece.{name}" for name in group], ["_piece._range"], sums, firsts).select(
         "_piece",
         F.struct(
             *((F.col(f"running_{name}") - F.col(name)).alias(f"before_{name}") for name in sums),
             *(f"total_{name}" for name in sums),
-            *(f"next_{name}" for name in leads),
+            *(f"next_{first}" for first in firsts),
         ).alias("_carried"),
     )
 
@@ -82,6 +83,6 @@ def _scan_in_ranges(
         {
             **{f"running_{name}": F.col(f"running_{name}") + F.col(f"_carried.before_{name}") for name in sums},
             **{f"total_{name}": F.col(f"_carried.total_{name}") for name in sums},
-            **{f"next_{name}": F.coalesce(f"next_{name}", f"_carried.next_{name}") for name in leads},
+            **{f"next_{name}": F.coalesce(f"next_{name}", f"_carried.next_first_{name}") for name in leads},
         }
     ).drop("_piece", "_carried")

@@ -7,7 +7,7 @@ from an aggregation, and it judges by compressed bytes, in which a million copie
 from collections.abc import Sequence, Set
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.frequent import frequent_values
@@ -18,22 +18,30 @@ HEAVY_SHARE = 0.002
 HEAVY_ROWS_SETTING = "spark.orderloom.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 5_000
 
+# A lookup of up to this many rows of a few numbers, some tens of megabytes, may be broadcast.
+BROADCAST_ROWS_SETTING = "spark.orderloom.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
 _SALT = "_salt"
 
 
+def least_heavy_rows(spark: SparkSession) -> int:
+    """The number of rows below which no key is worth splitting."""
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+
+
 def heavy_keys(keys: Sequence[str], *tables: DataFrame) -> list[set[int]]:
     """For each table, the hashes of its heavy keys: at most 800, whatever the size of the table.
 
     Runs one job, which reads only the key columns. The answer steers where rows are processed and
     never which rows come out, so neither a hash collision nor a rough estimate can do harm.
     """
-    least_rows = int(tables[0].sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
     hashes = (
         table.select(F.lit(position).alias("position"), F.xxhash64(*keys).alias("key"))
         for position, table in enumerate(tables)
     )
     found = frequent_values(reduce(DataFrame.union, hashes), "key", HEAVY_SHARE, error=0.00075, by=["position"])
-    heavy = found.where(F.col("occurrences") >= least_rows).collect()
+    heavy = found.where(F.col("occurrences") >= least_heavy_rows(found.sparkSession)).collect()
     return [{row.key for row in heavy if row.position == position} for position in range(len(tables))]
 
 
@@ -42,10 +50,12 @@ def is_among(keys: Sequence[str], hashes: Set[int]) -> Column:
     return F.xxhash64(*keys).isin(sorted(hashes))
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which either side may have heavy keys. Key columns must have equal types."""
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: Sequence[Set[int]] | None = None
+) -> DataFrame:
+    """An inner join in which either side may have heavy keys. Pass ``heavy`` if those of both are already known."""
     left, right = _with_keys(left, keys), _with_keys(right, keys)
-    heavy_left, heavy_right = heavy_keys(keys, left, right)
+    heavy_left, heavy_right = heavy or heavy_keys(keys, left, right)
     return _salted_join(left, right, keys, "inner", heavy_left, heavy_right - heavy_left)
 
 
@@ -63,6 +73,21 @@ def lookup_join(
     return _salted_join(rows, _with_keys(lookup, keys), keys, how, heavy, set())
 
 
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether that many narrow rows of fixed width may be sent to every executor."""
+    return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def counted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup_join` for a stored lookup of a few numeric columns, which is counted first.
+
+    If it is small it is broadcast, and ``rows`` are neither searched for heavy keys nor shuffled.
+    """
+    if fits_broadcast(lookup.sparkSession, lookup.count()):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
+
+
 def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return reduce(lambda kept, key: kept.where(F.col(key).isNotNull()), keys, rows)
 

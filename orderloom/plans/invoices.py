@@ -9,6 +9,11 @@ from orderloom.sources.files import write_columnar
 from orderloom.sources.tables import read_lines, read_orders, read_table
 from orderloom.workspace import scratch_path
 
+_INVOICE_MONTH = sql.month(
+    r"""if(regexp_full_match(invoice.invoice_date, '\d\d/\d\d/\d\d\d\d') AND invoice.invoice_date NOT LIKE '%0000',
+           try_strptime(invoice.invoice_date, '%d/%m/%Y'), NULL)"""
+)
+
 
 def _taxes(amount: str) -> str:
     share = f"(0.175::DOUBLE * ({amount}))"
@@ -43,6 +48,29 @@ FROM billing_orders
 """
 
 
+def billed_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and the revenue billed for each product."""
+    return invoices.revenue_by_product(read_table(spark, data_dir, "billing_orders"))
+
+
+BILLED_REVENUE_BY_PRODUCT_SQL = f"""
+SELECT product.product_id, CAST(coalesce(sum(product.quantity), 0) AS BIGINT) AS units,
+       {sql.revenue("product.quantity * product.unit_price")} AS revenue
+FROM billing_orders GROUP BY 1
+"""
+
+
+def billed_taxes_by_month(spark: SparkSession, data_dir: str, tax_rate: float = TAX_RATE) -> DataFrame:
+    """The taxes charged and credited in each invoice month, for the tax return."""
+    return invoices.taxes_by_month(read_table(spark, data_dir, "billing_orders"), tax_rate)
+
+
+BILLED_TAXES_BY_MONTH_SQL = f"""
+SELECT {_INVOICE_MONTH} AS invoice_month, sum(greatest(taxes, 0)) AS charged, sum(least(taxes, 0)) AS credited
+FROM (SELECT invoice, {_taxes("product.quantity * product.unit_price")} AS taxes FROM billing_orders) GROUP BY 1
+"""
+
+
 def invoice_tax_audit(spark: SparkSession, data_dir: str, tax_rate: float = TAX_RATE) -> DataFrame:
     """The billing records totalled per invoice, with a check of the taxes that each invoice states."""
     return invoices.tax_audit(read_table(spark, data_dir, "billing_orders"), tax_rate)
@@ -62,14 +90,9 @@ def client_statements(spark: SparkSession, data_dir: str, tax_rate: float = TAX_
     return invoices.client_statements(read_table(spark, data_dir, "billing_orders"), tax_rate)
 
 
-CLIENT_STATEMENTS_SQL = rf"""
-WITH records AS (
-    SELECT invoice.client_name, invoice.invoice_id, coalesce(product.quantity * product.unit_price, 0) AS amount,
-           if(regexp_full_match(invoice.invoice_date, '\d\d/\d\d/\d\d\d\d') AND invoice.invoice_date NOT LIKE '%0000',
-              try_strptime(invoice.invoice_date, '%d/%m/%Y'), NULL) AS issued_on
-    FROM billing_orders
-)
-SELECT client_name, {sql.month("issued_on")} AS invoice_month, count(*) AS records,
-       count(DISTINCT invoice_id) AS invoices, {sql.revenue("amount")} AS revenue, sum({_taxes("amount")}) AS taxes
-FROM records GROUP BY 1, 2
+CLIENT_STATEMENTS_SQL = f"""
+SELECT invoice.client_name, {_INVOICE_MONTH} AS invoice_month, count(*) AS records,
+       count(DISTINCT invoice.invoice_id) AS invoices, {sql.revenue("amount")} AS revenue,
+       sum({_taxes("amount")}) AS taxes
+FROM (SELECT invoice, coalesce(product.quantity * product.unit_price, 0) AS amount FROM billing_orders) GROUP BY 1, 2
 """

@@ -103,17 +103,15 @@ def pricing_what_if(
 
 
 PRICING_WHAT_IF_SQL = f"""
-WITH schemes AS (
-    SELECT total_price AS p, unnest(['current', 'rising']) AS scheme FROM order_lines WHERE total_price IS NOT NULL
-), rated AS (
-    SELECT *, unnest([175, 200]) AS tax_per_mille,
+WITH rated AS (
+    SELECT scheme, tax_per_mille, total_price AS p,
            CASE WHEN scheme = 'current' THEN {sql.promo_rate("p")}
-                WHEN p < 20 THEN 0 WHEN p < 600 THEN 0.05 ELSE 0.07 END AS rate
-    FROM schemes
-), billed AS (
-    SELECT *, round(p - rate * p + p * (tax_per_mille / 1000)) AS bill FROM rated
+                WHEN p < 20 THEN 0 WHEN p < 600 THEN 0.05 ELSE 0.07 END AS rate,
+           round(p - rate * p + p * (tax_per_mille / 1000)) AS bill
+    FROM (VALUES ('current', 175), ('current', 200), ('rising', 175), ('rising', 200)) s(scheme, tax_per_mille)
+    LEFT JOIN order_lines ON total_price IS NOT NULL
 )
 SELECT scheme, tax_per_mille, sum(bill) AS total_bill, sum(rate * p) AS promo_amount,
        count(*) FILTER (bill <> {sql.bill("p")}) AS changed_lines
-FROM billed GROUP BY 1, 2
+FROM rated GROUP BY 1, 2
 """

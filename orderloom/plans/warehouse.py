@@ -1,16 +1,19 @@
 """Jobs on the session's catalog: typed warehouse tables, and SQL over named views."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderloom.plans import definitions as sql
+from orderloom.plans.pricing import PRICED_LINES_SQL
+from orderloom.reports.pricing import is_bulk, price_sheet, ships_on
 from orderloom.schemas import ORDER_HEADERS, ORDER_LINES
 from orderloom.sources.catalog import create_table, query_views, replace_contents, warehouse_schema
 from orderloom.sources.delivered import read_delivered
-from orderloom.sources.tables import read_lines, read_orders
+from orderloom.sources.tables import read_lines, read_orders, read_table
+from orderloom.workspace import scratch_path
 
 _log = logging.getLogger(__name__)
 
@@ -19,27 +22,37 @@ def load_order_lines_table(
     spark: SparkSession, path: str, table: str = "order_lines", location: str | None = None
 ) -> DataFrame:
     """Create the warehouse table of order lines if need be, and replace its contents from delivered files."""
-    return _load(spark, path, ORDER_LINES, table, location)
+    return _load(read_delivered(spark, path, ORDER_LINES), table, location)
 
 
 def load_orders_table(spark: SparkSession, path: str, table: str = "orders", location: str | None = None) -> DataFrame:
     """Create the warehouse table of orders if need be, and replace its contents from delivered files."""
-    return _load(spark, path, ORDER_HEADERS, table, location)
+    return _load(read_delivered(spark, path, ORDER_HEADERS), table, location)
 
 
-def _load(spark: SparkSession, path: str, schema: StructType, table: str, location: str | None) -> DataFrame:
-    """Logs the row count after the load, and returns the table."""
-    create_table(spark, table, warehouse_schema(schema), location)
-    row_count = replace_contents(read_delivered(spark, path, schema), table)
-    _log.info("Table %s holds %d rows after the load.", table, row_count)
-    return spark.table(table)
+def publish_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Replace a typed warehouse table's contents by the loaded lines. Without a name, a new scratch table is made."""
+    return _publish(read_lines(spark, data_dir), table)
+
+
+PUBLISH_LINES_SQL = """
+SELECT * REPLACE (CAST(ship_date AS TIMESTAMP) AS ship_date, CAST(bill_date AS TIMESTAMP) AS bill_date) FROM order_lines
+"""
+
+
+def publish_orders(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Replace a typed warehouse table's contents by the loaded orders. Without a name, a new scratch table is made."""
+    return _publish(read_orders(spark, data_dir), table)
+
+
+PUBLISH_ORDERS_SQL = "SELECT * REPLACE (CAST(order_date AS TIMESTAMP) AS order_date) FROM order_headers"
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in the loaded lines and orders."""
     lines, orders = (
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in (("order_lines", read_lines(spark, data_dir)), ("order_headers", read_orders(spark, data_dir)))
+        read_table(spark, data_dir, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in ("order_lines", "order_headers")
     )
     return lines.union(orders)
 
@@ -53,7 +66,8 @@ SELECT 'order_headers', count(*) FROM order_headers
 
 def run_sql(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
     """Run Spark SQL text over the loaded tables, which it knows as the views ``loaded_lines`` and ``loaded_orders``."""
-    return query_views(spark, text, loaded_lines=read_lines(spark, data_dir), loaded_orders=read_orders(spark, data_dir))
+    lines, orders = read_lines(spark, data_dir), read_orders(spark, data_dir)
+    return query_views(spark, text, loaded_lines=lines, loaded_orders=orders)
 
 
 def lines_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +80,34 @@ def lines_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINES_WITH_CITY_SQL = f"SELECT l.*, city FROM {sql.PAIRS}"
+
+
+def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded order rows per order date, to hold against the control totals of the remote database."""
+    return run_sql(spark, data_dir, "SELECT order_date, COUNT(*) AS order_rows FROM loaded_orders GROUP BY order_date")
+
+
+DAILY_ORDERS_SQL = "SELECT order_date, count(*) AS order_rows FROM order_headers GROUP BY 1"
+
+
+def price_sheet_view(spark: SparkSession, data_dir: str, view: str = "price_sheet") -> DataFrame:
+    """Name the price sheet of the standard selection of lines as a view, replacing an earlier one, and read it."""
+    price_sheet(read_lines(spark, data_dir).where(is_bulk() & ships_on())).createOrReplaceTempView(view)
+    return spark.table(view)
+
+
+PRICE_SHEET_VIEW_SQL = f"{PRICED_LINES_SQL} WHERE num_units > 2 AND day(ship_date) IN (1, 15, 30)"
+
+
+def _publish(rows: DataFrame, table: str | None) -> DataFrame:
+    if table:
+        return _load(rows, table, None)
+    return _load(rows, f"scratch_{uuid.uuid4().hex}", scratch_path(rows.sparkSession, "table"))
+
+
+def _load(rows: DataFrame, table: str, location: str | None) -> DataFrame:
+    """Creates the table if need be, logs its row count after the load, and returns it."""
+    create_table(rows.sparkSession, table, warehouse_schema(rows.schema), location)
+    row_count = replace_contents(rows, table)
+    _log.info("Table %s holds %d rows after the load.", table, row_count)
+    return rows.sparkSession.table(table)

@@ -11,23 +11,21 @@ from orderloom.functions.dates import month_start
 from orderloom.functions.fields import parse_day_first
 from orderloom.functions.money import rounded_total, to_ticks
 from orderloom.functions.pricing import TAX_RATE
-from orderloom.operators.order_join import pair_rows
-from orderloom.operators.skew import lookup_join
+from orderloom.operators.skew import balanced_join, heavy_keys, lookup_join
 
 
 def build_records(lines: DataFrame, orders: DataFrame, profiles: DataFrame, tax_rate: float = TAX_RATE) -> DataFrame:
     """One nested record per line and matching order row. The client's name is null without a profile."""
-    named = lookup_join(
-        orders.select("order_id", "customer_id", "order_date", "total_price"),
-        profiles.select("customer_id", "full_name"),
-        ["customer_id"],
-        "left",
-    )
-    pairs = pair_rows(lines.select("order_id", "product_id", "num_units", "unit_price"), named.drop("customer_id"))
+    orders = orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id", "order_date", "total_price")
+    lines = lines.where(F.col("order_id").isNotNull()).select("order_id", "product_id", "num_units", "unit_price")
+    named = lookup_join(orders, profiles.select("customer_id", "full_name"), ["customer_id"], "left")
     stated_taxes = billing.taxes(F.col("total_price"), tax_rate)
     invoice = billing.invoice(F.col("order_id"), F.col("order_date"), F.col("full_name"), stated_taxes)
+    invoices = named.select("order_id", invoice.alias("invoice"))
+
+    pairs = balanced_join(lines, invoices, ["order_id"], heavy=heavy_keys(["order_id"], lines, orders))
     product = billing.detail(F.col("invoice"), F.col("product_id"), F.col("num_units"), F.col("unit_price"))
-    return pairs.withColumn("invoice", invoice).select("invoice", product.alias("product"))
+    return pairs.select("invoice", product.alias("product"))
 
 
 def record_fields(records: DataFrame) -> DataFrame:
@@ -42,6 +40,20 @@ def revenue_and_taxes(records: DataFrame, tax_rate: float = TAX_RATE) -> DataFra
     ).withColumn("taxes", billing.taxes(F.col("revenue"), tax_rate))
 
 
+def revenue_by_product(records: DataFrame) -> DataFrame:
+    """Units and revenue per billed product, net of credit notes."""
+    units = F.coalesce(F.sum("product.quantity"), F.lit(0))
+    return records.groupBy("product.product_id").agg(units.alias("units"), _revenue())
+
+
+def taxes_by_month(records: DataFrame, tax_rate: float = TAX_RATE) -> DataFrame:
+    """Per invoice month, the records' taxes: those ``charged``, and the negative ones ``credited``."""
+    taxes, zero = billing.taxes(_amount(), tax_rate), F.lit(0.0)
+    return records.groupBy(_invoice_month()).agg(
+        F.sum(F.greatest(taxes, zero)).alias("charged"), F.sum(F.least(taxes, zero)).alias("credited")
+    )
+
+
 def tax_audit(records: DataFrame, tax_rate: float = TAX_RATE, tolerance: float = 1.0) -> DataFrame:
     """Each invoice's revenue, computed and stated taxes, and a ``status``.
 
@@ -71,8 +83,7 @@ def tax_audit(records: DataFrame, tax_rate: float = TAX_RATE, tolerance: float =
 
 def client_statements(records: DataFrame, tax_rate: float = TAX_RATE) -> DataFrame:
     """Records, invoices, revenue and taxes per client and month. An unreadable invoice date gives a null month."""
-    month = month_start(parse_day_first(F.col("invoice.invoice_date")))
-    return records.groupBy("invoice.client_name", month.alias("invoice_month")).agg(
+    return records.groupBy("invoice.client_name", _invoice_month()).agg(
         F.count("*").alias("records"),
         F.count_distinct("invoice.invoice_id").alias("invoices"),
         _revenue(),
@@ -80,6 +91,10 @@ def client_statements(records: DataFrame, tax_rate: float = TAX_RATE) -> DataFra
     )
 
 
+def _invoice_month() -> Column:
+    return month_start(parse_day_first(F.col("invoice.invoice_date"))).alias("invoice_month")
+
+
 def _amount() -> Column:
     return billing.revenue(F.col("product.quantity"), F.col("product.unit_price"))
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, Integra
 from orderloom.functions.billing import revenue
 from orderloom.functions.money import TICKS_PER_UNIT, rounded_total, sum_ticks, to_ticks
 from orderloom.operators.quantiles import exact_medians
-from orderloom.operators.skew import lookup_join
+from orderloom.operators.skew import counted_lookup_join, lookup_join
 from orderloom.workspace import stored
 
 # Two amounts agree if they are no further apart than half a cent.
@@ -145,7 +145,7 @@ def unit_price_outliers(lines: DataFrame, factor: float = 4.0) -> DataFrame:
     priced = lines.where(F.col("product_id").isNotNull() & (price > 0)).select("order_line", "product_id", price)
     medians = exact_medians(priced, ["product_id"], "unit_price").withColumnRenamed("median", "median_price")
     return (
-        lookup_join(priced, stored(medians, "median-prices"), ["product_id"])
+        counted_lookup_join(priced, stored(medians, "median-prices"), ["product_id"])
         .where((price > median * factor) | (price < median / factor))
         .select("order_line", "product_id", price, median)
     )

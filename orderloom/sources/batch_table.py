@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 NO_BATCH = -1
+COMPACT_AFTER = 16
 
 _ADDED = "added"
 _WHOLE = "whole"
@@ -29,7 +30,7 @@ class BatchTable:
     path: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_after: int = 16
+    compact_after: int = COMPACT_AFTER
 
     def last_batch(self) -> int:
         """The number of the newest complete batch, or ``NO_BATCH``."""

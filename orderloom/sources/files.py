@@ -15,11 +15,6 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 
 
-def read_columnar(spark: SparkSession, pattern: str, file_format: str) -> DataFrame:
-    """The 'orc' or 'parquet' files that match a path pattern, with the schema that they state."""
-    return spark.read.load(pattern, format=file_format)
-
-
 def write_columnar(rows: DataFrame, path: str, file_format: str, files: int | None = None) -> DataFrame:
     """Write 'orc' or 'parquet' and return the written dataset.
 
@@ -35,7 +30,9 @@ def write_csv_by(rows: DataFrame, path: str, column: str) -> None:
 
     Empty text and null share a folder. A value must fit the file system's limit for a name.
     """
-    _write_folders(rows, path, column, "csv", **_CSV_FORMAT)
+    # A null in the only column of a file would make a blank line, which readers skip.
+    null_text = '""' if len(rows.columns) == 2 else ""
+    _write_folders(rows, path, column, "csv", nullValue=null_text, **_CSV_FORMAT)
 
 
 def read_csv_by(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

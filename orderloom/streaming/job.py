@@ -25,8 +25,10 @@ def within_range_of(batch: DataFrame, column: str) -> Column:
 
     Its bounds are literals, so Parquet statistics skip the batches that lie wholly outside them.
     """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return F.col(column).isNull() | F.col(column).between(F.lit(lowest), F.lit(highest))
+    value = F.col(column)
+    lowest, highest, has_nulls = batch.agg(F.min(value), F.max(value), F.bool_or(value.isNull())).first()
+    within = value.between(F.lit(lowest), F.lit(highest))
+    return within | value.isNull() if has_nulls else within
 
 
 class StreamJob(ABC):
@@ -44,9 +46,10 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return self._writer().option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
-    def catch_up(self) -> None:
-        """Process all input that has arrived, and return when that is done."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Start the job, wait until it stops, and return its result."""
+        self.start(every).awaitTermination()
+        return self.result()
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType
 from orderloom.operators.changes import is_delete, winning_changes
 from orderloom.schemas import ORDER_CHANGES, narrowed, record
 from orderloom.streaming.job import StreamJob, within_range_of
-from orderloom.workspace import stored
 
 
 class OrderState(StreamJob):
@@ -50,10 +49,7 @@ class OrderCompletion(StreamJob):
     def __init__(self, lines: DataFrame, orders: DataFrame, folder: str):
         super().__init__(lines.sparkSession, folder)
         self._lines = lines.select("order_id", "order_line", "ship_date").dropna()
-        announced = orders.select("order_id", "num_order_lines").dropna()
-        self._expected = stored(
-            announced.groupBy("order_id").agg(F.max("num_order_lines").alias("expected_lines")), "expected-lines"
-        )
+        self._announced = orders.select("order_id", "num_order_lines").dropna()
         self._shipped = self._table("shipped", self._SHIPPED)
         self._progress = self._table("progress", self._PROGRESS, merge=self._add_up)
 
@@ -65,7 +61,8 @@ class OrderCompletion(StreamJob):
 
     def _process(self, lines: DataFrame, batch: int) -> None:
         line_key = ["order_id", "order_line"]
-        seen = self._shipped.read(as_of=batch - 1).where(F.col("is_new") & within_range_of(lines, "order_id"))
+        concerned = within_range_of(lines, "order_id")
+        seen = self._shipped.read(as_of=batch - 1).where(F.col("is_new") & concerned)
         arrived = lines.groupBy(line_key).agg(F.max("ship_date").alias("ship_date"))
         compared = arrived.join(seen.select(*line_key, F.lit(True).alias("seen")), line_key, "left")
         self._shipped.add(batch, compared.withColumn("is_new", F.col("seen").isNull()))
@@ -75,7 +72,9 @@ class OrderCompletion(StreamJob):
             .groupBy("order_id")
             .agg(F.count_if("is_new").alias("shipped_lines"), F.max("ship_date").alias("last_ship_date"))
         )
-        self._progress.add(batch, gained.join(self._expected, "order_id"))
+        expected = self._announced.where(concerned).groupBy("order_id")
+        expected = expected.agg(F.max("num_order_lines").alias("expected_lines"))
+        self._progress.add(batch, gained.join(expected, "order_id"))
 
     @staticmethod
     def _add_up(progress: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from orderloom.functions.dates import week_start
 from orderloom.functions.money import rounded_total, sum_ticks, to_ticks
-from orderloom.operators.order_join import count_copies, weigh_by_copies
+from orderloom.operators.order_join import pair_totals
 from orderloom.schemas import CITY_TOTALS, ORDER_LINES, record
 from orderloom.session import scoped_settings
-from orderloom.streaming.job import StreamJob
+from orderloom.streaming.job import StreamJob, within_range_of
 from orderloom.upkeep.city_report import add_city_totals
-from orderloom.workspace import checkpointed, stored
+from orderloom.workspace import checkpointed
 
 
 class CityRevenue(StreamJob):
@@ -25,8 +25,8 @@ class CityRevenue(StreamJob):
 
     def __init__(self, lines: DataFrame, orders: DataFrame, folder: str):
         super().__init__(lines.sparkSession, folder)
-        self._lines = lines.select("order_id", "total_price")
-        self._order_cities = stored(count_copies(orders, ["city"]), "order-cities")
+        self._lines = lines.select("order_id", "total_price").dropna(subset="order_id")
+        self._orders = orders.select("order_id", "city")
         self._totals = self._table("totals", CITY_TOTALS)
 
     def result(self) -> DataFrame:
@@ -36,7 +36,8 @@ class CityRevenue(StreamJob):
         return self._lines.writeStream.foreachBatch(self._process)
 
     def _process(self, lines: DataFrame, batch: int) -> None:
-        pairs = weigh_by_copies(lines, self._order_cities, sums={"ticks": F.sum(to_ticks(F.col("total_price")))})
+        orders = self._orders.where(within_range_of(lines, "order_id"))
+        pairs = pair_totals(lines, orders, ["city"], sums={"ticks": F.sum(to_ticks(F.col("total_price")))})
         self._totals.replace(batch, add_city_totals(self._totals.read(as_of=batch - 1), pairs))
 
 
@@ -64,8 +65,14 @@ class WeeklyProductRevenue(StreamJob):
         return self._weeks.read().select("week_start", "product_id", "line_count", _revenue())
 
     def _writer(self) -> DataStreamWriter:
-        changed = self._running.writeStream.outputMode("update")
-        return changed.foreachBatch(lambda totals, batch: self._weeks.add(batch, totals))
+        return self._running.writeStream.outputMode("update").foreachBatch(self._process)
+
+    def _process(self, changed: DataFrame, batch: int) -> None:
+        if batch > self._weeks.last_batch():
+            self._weeks.add(batch, changed)
+        else:
+            # A repeated batch is not written again, but it must still run for Spark to commit its state.
+            changed.write.save(format="noop", mode="overwrite")
 
     @staticmethod
     def _newest(totals: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.changes import is_delete, supersede_loaded_rows, winning_changes
 from orderloom.schemas import ORDER_CHANGES, ORDER_HEADERS
-from orderloom.sources.batch_table import BatchTable
+from orderloom.sources.batch_table import COMPACT_AFTER, BatchTable
 
 
 class OrderTable:
@@ -14,8 +14,8 @@ class OrderTable:
     change never undoes a newer one, and applying a batch again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, ORDER_CHANGES, merge=supersede_loaded_rows)
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER):
+        self._table = BatchTable(spark, path, ORDER_CHANGES, supersede_loaded_rows, compact_after)
 
     def load(self, orders: DataFrame) -> None:
         """Start the table from these orders, unless it has been started before."""

@@ -63,27 +63,24 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    """The rows as tuples, in a fixed order."""
-    return _ordered(result.collect())
-
-
 def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows, as often, in any order. Doubles may differ by accumulated float error only."""
     actual = _ordered(result.collect() if isinstance(result, DataFrame) else result)
     expected = _ordered(expected)
     for got, wanted in zip(actual, expected):
         assert got == wanted or (len(got) == len(wanted) and all(map(_same, got, wanted))), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, expect_rows: bool = False) -> None:
     """The result has the columns, types and rows that DuckDB gives for the SQL."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
-        types = (str(kind).lower() for kind in expected.types)
-        assert result.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
-        assert_rows(result, expected.fetchall())
+        types = [_SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
+        rows = expected.fetchall()
+    assert rows or not expect_rows, "The input gives the job nothing to find."
+    assert_rows(result, rows)
 
 
 def _arrow(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
