@@ -32,7 +32,8 @@ _OPTION_TYPES = {
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of all modules in ``orderloom.plans``, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

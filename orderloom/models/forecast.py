@@ -30,7 +30,8 @@ def forecast_orders(orders: DataFrame, start: date, days: int) -> DataFrame:
     first_day = history.agg(F.min("day")).first()[0] or start - timedelta(1)
     evidence = _evidence(first_day, start, days)
     company = history.agg(*evidence).first()
-    level = F.col("year") * _shrunk("lead_in", "year", company, default=0) / min(_LEAD_IN_DAYS, (start - first_day).days)
+    observed_days = min(_LEAD_IN_DAYS, (start - first_day).days)
+    level = F.col("year") * _shrunk("lead_in", "year", company, default=0) / observed_days
     season = _shrunk("past_period", "past_lead_in", company, default=days / _LEAD_IN_DAYS) * _LEAD_IN_DAYS / days
     weekday_shares = F.array(*(_shrunk(f"weekday_{number}", "ever", company, default=1 / 7) for number in range(7)))
     forecast = (

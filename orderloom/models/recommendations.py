@@ -45,7 +45,8 @@ def learn_rules(purchases: DataFrame, span: int = 20, min_gain: float = 0.003) -
     counts = counted_lookup_join(counts, totals.toDF("partner", "partner_total"), ["partner"])
     confidence = F.col("seen") / F.col("total")
     by_chance = F.col("partner_total") / F.lit(grand_total)
-    return counts.where(confidence - by_chance >= min_gain).select("product_id", "partner", confidence.alias("confidence"))
+    rules = counts.where(confidence - by_chance >= min_gain)
+    return rules.select("product_id", "partner", confidence.alias("confidence"))
 
 
 def recommend(purchases: DataFrame, rules: DataFrame, count: int = 10) -> DataFrame:

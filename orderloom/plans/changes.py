@@ -7,14 +7,15 @@ from orderloom.operators.changes import batches_by_receipt
 from orderloom.plans import definitions as sql
 from orderloom.reports.history import order_versions
 from orderloom.schemas import ORDER_HEADERS
-from orderloom.sources.files import write_columnar
 from orderloom.sources.tables import read_lines, read_orders, read_table
 from orderloom.upkeep.city_report import CityReport
 from orderloom.upkeep.order_table import OrderTable
-from orderloom.workspace import scratch_path
+from orderloom.workspace import scratch_path, stored
 
 
-def merge_order_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def merge_order_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Bring the stored order table up to date from the change log, in batches by time of receipt.
 
     The loaded orders are stored on the first run only. A run that was stopped can simply be repeated.
@@ -36,9 +37,9 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, chang
 
 
 def order_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the history of order versions, each with the period in which it was valid."""
+    """Write a new table of order versions, each with the period in which it was valid."""
     versions = order_versions(read_table(spark, data_dir, "order_changes"))
-    return write_columnar(versions, output_dir or scratch_path(spark, "order-versions"), "parquet")
+    return stored(versions, "order-versions", output_dir)
 
 
 ORDER_VERSION_HISTORY_SQL = """

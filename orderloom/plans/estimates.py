@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.reports import estimates
-from orderloom.sources.files import write_columnar
 from orderloom.sources.tables import read_lines, read_orders
-from orderloom.workspace import scratch_path
+from orderloom.workspace import stored
 
 
 def approx_city_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,5 +22,4 @@ def approx_bill_quantiles(spark: SparkSession, data_dir: str, percents: Sequence
 def approx_rolling_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small customer summary per state and month, and estimate trailing twelve months from those alone."""
     sketches = estimates.monthly_customer_sketches(read_orders(spark, data_dir))
-    written = write_columnar(sketches, output_dir or scratch_path(spark, "customer-sketches"), "parquet")
-    return estimates.trailing_year_customers(written)
+    return estimates.trailing_year_customers(stored(sketches, "customer-sketches", output_dir))

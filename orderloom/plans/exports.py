@@ -25,13 +25,15 @@ def export_datasets(
     are spread over ``files`` files, each written by one task, so raise it with the size of the delivery.
     The text is parsed only once: the other two exports are made from the Parquet one.
     """
-    as_parquet = write_columnar(read_delivered(spark, lines_path, ORDER_LINES), f"{output_dir}/parquet", "parquet", files)
+    lines = read_delivered(spark, lines_path, ORDER_LINES)
+    orders = read_delivered(spark, orders_path, ORDER_HEADERS)
+    as_parquet = write_columnar(lines, f"{output_dir}/parquet", "parquet", files)
     as_orc = write_columnar(as_parquet, f"{output_dir}/orc", "orc", files)
-    as_csv = _export_city_revenue(as_parquet, read_delivered(spark, orders_path, ORDER_HEADERS), f"{output_dir}/csv")
+    as_csv = _export_city_revenue(as_parquet, orders, f"{output_dir}/csv")
 
-    def control_total(dataset: str, lines: DataFrame) -> DataFrame:
+    def control_total(dataset: str, written: DataFrame) -> DataFrame:
         total = rounded_total(F.sum(to_ticks(F.col("total_price"))))
-        return lines.agg(F.lit(dataset), F.lit(None).cast("string"), F.count("*"), total)
+        return written.agg(F.lit(dataset), F.lit(None).cast("string"), F.count("*"), total)
 
     cities = as_csv.select(F.lit("csv").alias("dataset"), "City", F.lit(1).alias("row_count"), "TotalPrice")
     return cities.union(control_total("orc", as_orc)).union(control_total("parquet", as_parquet))

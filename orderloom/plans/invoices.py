@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.pricing import TAX_RATE
 from orderloom.plans import definitions as sql
 from orderloom.reports import invoices
-from orderloom.sources.files import write_columnar
 from orderloom.sources.tables import read_lines, read_orders, read_table
-from orderloom.workspace import scratch_path
+from orderloom.workspace import stored
 
 _INVOICE_MONTH = sql.month(
     r"""if(regexp_full_match(invoice.invoice_date, '\d\d/\d\d/\d\d\d\d') AND invoice.invoice_date NOT LIKE '%0000',
@@ -24,8 +23,7 @@ def billing_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store nested invoice records built from the flat orders and lines, and return their fields."""
     profiles = read_table(spark, data_dir, "customer_profiles")
     records = invoices.build_records(read_lines(spark, data_dir), read_orders(spark, data_dir), profiles)
-    written = write_columnar(records, output_dir or scratch_path(spark, "billing-records"), "parquet")
-    return invoices.record_fields(written)
+    return invoices.record_fields(stored(records, "billing-records", output_dir))
 
 
 BILLING_RECORDS_SQL = f"""

@@ -26,7 +26,7 @@ def late_shipment_model(
     is_history = F.col("order_date") < cutoff
     model_dir = model_dir or scratch_path(spark, "late-shipment-model")
     model = late_shipments.train(late_shipments.shipped_lines(lines, orders.where(is_history)))
-    model.write().overwrite().save(model_dir)
+    model.save(model_dir)
 
     later = late_shipments.shipped_lines(lines, orders.where(~is_history))
     scored = late_shipments.score(PipelineModel.load(model_dir), later)

@@ -42,7 +42,8 @@ def transformed_lists(spark: SparkSession, data_dir: str, ending: str = " mapped
         "pack_sizes": F.posexplode(F.transform("pack_sizes", nested.doubled)).alias("position", "number_value"),
     }
     tags, pack_sizes = (
-        profiles.select("customer_id", F.lit(name).alias("list_name"), elements) for name, elements in transformed.items()
+        profiles.select("customer_id", F.lit(name).alias("list_name"), elements)
+        for name, elements in transformed.items()
     )
     return tags.unionByName(pack_sizes, allowMissingColumns=True)
 

@@ -42,7 +42,12 @@ def stream_distinct_lines(spark: SparkSession, lines_dir: str, output_dir: str,
 
 
 def stream_order_shipments(
-    spark: SparkSession, lines_dir: str, orders_dir: str, output_dir: str, within_days: int = 30, every: str | None = None
+    spark: SparkSession,
+    lines_dir: str,
+    orders_dir: str,
+    output_dir: str,
+    within_days: int = 30,
+    every: str | None = None,
 ) -> DataFrame:
     """Match a stream of orders with a stream of their promptly shipped lines, whichever comes first."""
     lines, orders = watch_parquet(spark, lines_dir, ORDER_LINES), watch_parquet(spark, orders_dir, ORDER_HEADERS)

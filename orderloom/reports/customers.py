@@ -87,7 +87,8 @@ def customer_value(orders: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """For each month's new customers, how many order again after each number of calendar months."""
     # A customer's set of months is bounded by the calendar and is built on the map side.
-    active = customer_orders(orders).groupBy("customer_id").agg(F.collect_set(month_start("order_date")).alias("months"))
+    months = F.collect_set(month_start("order_date")).alias("months")
+    active = customer_orders(orders).groupBy("customer_id").agg(months)
     cells = (
         active.withColumn("cohort_month", F.array_min("months"))
         .select("cohort_month", F.explode("months").alias("month"))

@@ -31,7 +31,8 @@ def delays_by_state(lines: DataFrame, orders: DataFrame, late_after_days: int =
     state = Window.partitionBy("state")
     late_lines = F.when(F.col("delay") > late_after_days, F.col("lines")).otherwise(0)
     return (
-        histogram.withColumns({"so_far": F.sum("lines").over(state.orderBy("delay")), "all": F.sum("lines").over(state)})
+        histogram.withColumn("so_far", F.sum("lines").over(state.orderBy("delay")))
+        .withColumn("all", F.sum("lines").over(state))
         .groupBy("state")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+Merge = Callable[[DataFrame], DataFrame]
+
 NO_BATCH = -1
 COMPACT_AFTER = 16
 
@@ -29,7 +31,7 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: StructType
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Merge | None = None
     compact_after: int = COMPACT_AFTER
 
     def last_batch(self) -> int:

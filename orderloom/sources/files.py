@@ -1,4 +1,4 @@
-"""Plain text, ORC, Parquet and folder-per-value datasets. Every write replaces everything at its target."""
+"""Plain text, ORC, Parquet and folder-per-value datasets."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_columnar(rows: DataFrame, path: str, file_format: str, files: int | None = None) -> DataFrame:
-    """Write 'orc' or 'parquet' and return the written dataset.
+    """Replace everything at ``path`` by 'orc' or 'parquet' files, and return the written dataset.
 
     The rows are spread evenly over ``files`` files. With None each task writes its own, without a shuffle.
     """
@@ -26,13 +26,14 @@ def write_columnar(rows: DataFrame, path: str, file_format: str, files: int | No
 
 
 def write_csv_by(rows: DataFrame, path: str, column: str) -> None:
-    """Write CSV in one folder per value of ``column``, which then stands only in the folder names.
+    """Replace everything at ``path`` by CSV in one folder per value of ``column``.
 
-    Empty text and null share a folder. A value must fit the file system's limit for a name.
+    The value then stands only in the folder name, and must fit the file system's limit for a name.
+    Empty text and null share a folder.
     """
     # A null in the only column of a file would make a blank line, which readers skip.
     null_text = '""' if len(rows.columns) == 2 else ""
-    _write_folders(rows, path, column, "csv", nullValue=null_text, **_CSV_FORMAT)
+    _write_folders(rows, path, column, "csv", mode="overwrite", nullValue=null_text, **_CSV_FORMAT)
 
 
 def read_csv_by(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,7 +42,7 @@ def read_csv_by(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def write_parquet_by(rows: DataFrame, path: str, column: str) -> None:
-    """Write Parquet in one folder per value of ``column``."""
+    """Write a new Parquet dataset with one folder per value of ``column``."""
     _write_folders(rows, path, column, "parquet")
 
 
@@ -63,7 +64,7 @@ def _write_folders(rows: DataFrame, path: str, column: str, file_format: str, **
     """
     writer = rows.hint("rebalance", column).write.partitionBy(column)
     with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b"}):
-        writer.save(path, format=file_format, mode="overwrite", partitionOverwriteMode="static", **options)
+        writer.save(path, format=file_format, partitionOverwriteMode="static", **options)
 
 
 def _read_folders(spark: SparkSession, path: str, schema: StructType, file_format: str, **options) -> DataFrame:

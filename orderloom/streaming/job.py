@@ -1,14 +1,13 @@
 """What all streaming jobs share: watching a folder, checkpointing, and resuming after a stop."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.sources.batch_table import BatchTable
+from orderloom.sources.batch_table import BatchTable, Merge
 
 # A backlog of files is worked off in batches of about this size.
 BATCH_BYTES = 256 * 2**30
@@ -59,5 +58,5 @@ class StreamJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The job's stream and its sink."""
 
-    def _table(self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame] | None = None) -> BatchTable:
+    def _table(self, name: str, schema: StructType, merge: Merge | None = None) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge)

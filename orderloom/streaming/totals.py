@@ -116,7 +116,8 @@ class ClosedShipDays(StreamJob):
         aside = _totals(self._set_aside.read(as_of=batch), "ship_date", F.col("reason").alias("status"))
         published = self._published.read(as_of=batch).withColumn("status", F.lit("published"))
         still_open = self._open.read(as_of=batch).withColumn("status", F.lit("open"))
-        return published.unionByName(still_open).unionByName(aside).select("ship_date", "status", "line_count", _revenue())
+        ledger = published.unionByName(still_open).unionByName(aside)
+        return ledger.select("ship_date", "status", "line_count", _revenue())
 
     def _writer(self) -> DataStreamWriter:
         return self._lines.writeStream.foreachBatch(self._process)

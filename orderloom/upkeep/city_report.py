@@ -40,7 +40,8 @@ class CityReport:
     def build(self) -> None:
         """Store the report of the unchanged orders as version 0, unless it is stored already."""
         if self._totals.last_batch() == NO_BATCH:
-            self._totals.replace(0, add_city_totals(self._totals.read(), pair_totals(self._lines, self._orders, ["city"])))
+            pairs = pair_totals(self._lines, self._orders, ["city"])
+            self._totals.replace(0, add_city_totals(self._totals.read(), pairs))
 
     def refresh(self, changes: DataFrame) -> None:
         """Record a batch of changes and store the next version of the report.

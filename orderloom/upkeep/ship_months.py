@@ -22,7 +22,7 @@ class ShipMonths:
         self._path = path
 
     def store(self, lines: DataFrame) -> None:
-        """Replace the whole dataset by these lines."""
+        """Create the dataset from these lines."""
         write_parquet_by(lines.withColumn("ship_month", month_start("ship_date")), self._path, "ship_month")
 
     def replace_month(self, month: date, correction: DataFrame) -> None:
@@ -34,7 +34,7 @@ class ShipMonths:
         month = month.replace(day=1)
         correction = correction.select(ORDER_LINES.names)
         if correction.isEmpty():
-            correction.limit(0).write.parquet(f"{self._path}/ship_month={month}", mode="overwrite")
+            correction.write.parquet(f"{self._path}/ship_month={month}", mode="overwrite")
             return
         stray = F.raise_error(f"The correction holds lines that were not shipped in {month:%Y-%m}.")
         checked = correction.withColumn("ship_month", F.when(month_start("ship_date") == month, month).otherwise(stray))

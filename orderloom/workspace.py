@@ -31,12 +31,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`checkpointed`, but as a Parquet table.
+def stored(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Like :func:`checkpointed`, but as a new Parquet table, at ``path`` or in the shared folder.
 
     This suits large results: the copy is compact, later steps read only the columns they use, and
     Spark knows its true size when it chooses how to join it.
     """
-    path = scratch_path(rows.sparkSession, label)
+    path = path or scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -26,7 +26,8 @@ def test_a_scan_reads_only_the_files_of_its_pattern(spark, odd_dir, tmp_path, fi
 def test_lines_by_city_hold_the_city_only_in_folder_names(spark, tmp_path):
     target = tmp_path / "export"
     for city in ("Stale", "A/B; C"):
-        tables = {"order_lines": [{"order_id": 1, "total_price": 1.5}], "order_headers": [{"order_id": 1, "city": city}]}
+        line, order = {"order_id": 1, "total_price": 1.5}, {"order_id": 1, "city": city}
+        tables = {"order_lines": [line], "order_headers": [order]}
         exports.export_lines_by_city(spark, write_tables(tmp_path / city[0], tables), str(target))
     written = {path.parent.name: path.read_text() for path in target.glob("*/*.csv")}
     assert written == {"city=A%2FB; C": ";".join(ORDER_LINES.names) + "\n;1;;;;;;1.5\n"}

@@ -56,7 +56,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 def test_city_revenue_counts_every_pair_and_rounds_last(spark, tmp_path):
     lines = [*[line(1, "0.504")] * 3, line(2, "10.00"), line(3, ""), line(4, "5"), line(9, "1"), line("", "1")]
-    orders = [order(1, "Ostby"), *[order(2, "Ostby ")] * 2, order(3, "Holt"), order(4, ""), order(8, "X"), order("", "X")]
+    orders = [order(1, "Ostby"), *[order(2, "Ostby ")] * 2, order(3, "Holt"), order(4, "")]
+    orders += [order(8, "Without lines"), order("", "Without id")]
     result = revenue.city_revenue(spark, *deliver(tmp_path, lines, orders))
     assert_rows(result, [("Ostby", 1.51), ("Ostby ", 20.0), ("Holt", None), (None, 5.0)])
 
@@ -101,7 +102,8 @@ def test_a_load_replaces_the_table_and_reports_its_rows(spark, tmp_path, caplog)
         warehouse.load_order_lines_table(spark, three, "reloaded_lines")
     assert [record.args for record in caplog.records] == [("reloaded_lines", 5), ("reloaded_lines", 3)]
     assert not spark.catalog.getTable("reloaded_lines").isTemporary
-    assert_rows(spark.table("reloaded_lines"), [(1, 2, 7, datetime(2024, 3, 15), datetime(2024, 3, 16), 1.0, 3, 2.0)] * 3)
+    loaded = (1, 2, 7, datetime(2024, 3, 15), datetime(2024, 3, 16), 1.0, 3, 2.0)
+    assert_rows(spark.table("reloaded_lines"), [loaded] * 3)
 
 
 def test_loaded_orders_keep_their_text_as_it_is(spark, tmp_path):

@@ -39,7 +39,8 @@ def test_bill_percentiles_are_bills_near_their_position(spark, data_dir):
         bills = bills_by_month[month]
         assert count == len(bills)
         for share, bill in zip((0.5, 0.9, 0.99), percentiles, strict=True):
-            first, last, slack = bisect.bisect_left(bills, bill) + 1, bisect.bisect_right(bills, bill), 0.005 * count + 1
+            first, last = bisect.bisect_left(bills, bill) + 1, bisect.bisect_right(bills, bill)
+            slack = 0.005 * count + 1
             assert first <= last
             assert first - slack <= share * count <= last + slack
 

@@ -116,10 +116,12 @@ def test_suffix_counts_code_points(spark, start):
 @pytest.mark.parametrize(
     ("kind", "good", "bad"),
     [
-        (IntegerType(), {"7": 7, "+7": 7, "-007": -7, "99": 99}, ["", "-", "1.0", "12x", "2147483648", " 7", "7 ", "٣"]),
+        (IntegerType(), {"7": 7, "+7": 7, "-007": -7, "99": 99}, ["", "-", "1.0", "12x", " 7", "7 ", "٣"]),
+        (IntegerType(), {"2147483647": 2**31 - 1}, ["2147483648"]),
         (LongType(), {"3000000000": 3_000_000_000}, ["9223372036854775808", "1e3", "7L"]),
         (DoubleType(), {"12.50": 12.5, "-3": -3.0, ".5": 0.5, "7.": 7.0}, ["", ".", "NaN", "Infinity", "12d", "$1"]),
-        (DateType(), {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "0000-01-01", "2023", "2023-1-5", "2023-01-05T"]),
+        (DateType(), {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "0000-01-01"]),
+        (DateType(), {"2023-01-05": date(2023, 1, 5)}, ["2023", "2023-1-5", "2023-01-05T"]),
     ],
 )
 def test_fields_are_parsed_strictly(spark, kind, good, bad):

@@ -58,7 +58,8 @@ def test_pairs_are_exact_wherever_long_orders_begin(spark, as_if_large, short_or
         for pair, shared in counts.items()
         if len(pair) == 2 and shared >= min_baskets
     ]
-    assert_rows(products.bought_together(Baskets.of(as_lines(spark, baskets), short_order_lines), min_baskets), expected)
+    result = products.bought_together(Baskets.of(as_lines(spark, baskets), short_order_lines), min_baskets)
+    assert_rows(result, expected)
 
 
 def test_frequent_sets_of_every_size_are_found(spark):

@@ -122,7 +122,8 @@ def test_shipments_match_whichever_side_comes_first(spark, tmp_path, lines, outp
     lines.deliver(dict(order_id=2, order_line=20, ship_date=day(430)), dict(ship_date=day(0)))
     assert streams.stream_order_shipments(*job).isEmpty()
     orders.deliver(*[dict(order_id=2, order_date=day(400))] * 2)
-    lines.deliver(dict(order_id=1, order_line=30, ship_date=day(30)), dict(order_id=2, order_line=0, ship_date=day(400)))
+    lines.deliver(dict(order_id=1, order_line=30, ship_date=day(30)))
+    lines.deliver(dict(order_id=2, order_line=0, ship_date=day(400)))
     despite_crashes(streams.stream_order_shipments, *job)
     lines.deliver(*(dict(order_id=1, order_line=number, ship_date=day(number)) for number in (-1, 0, 31)))
     result = streams.stream_order_shipments(*job).select("order_id", "order_line")

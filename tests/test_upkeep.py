@@ -15,12 +15,21 @@ from orderloom.sources.tables import read_lines, read_orders, read_table
 from orderloom.upkeep.city_report import CityReport
 from orderloom.upkeep.order_table import OrderTable
 from orderloom.upkeep.ship_months import ShipMonths
-from tests.support import assert_matches_sql, assert_rows, duck, frame, lines_frame, orders_frame, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    duck,
+    frame,
+    lines_frame,
+    orders_frame,
+    write_parquet,
+    write_tables,
+)
 
 
 def change(change_id, order_id, hour, city=None):
-    kind = "upsert" if city else "delete"
-    return dict(change_id=change_id, order_id=order_id, change_type=kind, changed_at=datetime(2024, 1, 1, hour), city=city)
+    kind, changed_at = "upsert" if city else "delete", datetime(2024, 1, 1, hour)
+    return dict(change_id=change_id, order_id=order_id, change_type=kind, changed_at=changed_at, city=city)
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
@@ -86,10 +95,10 @@ NOVEMBER, DECEMBER = date(2023, 11, 1), date(2023, 12, 1)
 
 @pytest.fixture
 def months(spark, tmp_path):
-    dataset = ShipMonths(spark, str(tmp_path / "months"))
     days = [date(2023, 11, 30), date(2023, 12, 1), date(2023, 12, 31), None]
-    dataset.store(lines_frame(spark, *({"ship_date": day, "total_price": 1.0} for day in days)))
-    return dataset
+    tables = {"order_lines": [{"ship_date": day, "total_price": 1.0} for day in days]}
+    datasets.store_ship_months(spark, write_tables(tmp_path / "data", tables), f"{tmp_path}/months")
+    return ShipMonths(spark, f"{tmp_path}/months")
 
 
 def test_a_backfill_touches_only_its_month(spark, tmp_path, months):
