@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from orderloom import plans
@@ -57,11 +58,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    result = job(build_session(master, hive), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    try:
+        result = job(build_session(master, hive), **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)
+    except (AnalysisException, ValueError) as mistake:
+        parser.exit(1, f"{parser.prog}: error: {mistake}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

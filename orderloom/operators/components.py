@@ -9,7 +9,8 @@ from collections.abc import Set
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import heavy_keys, least_heavy_rows, lookup_join
+from orderloom.operators.skew import heavy_keys, lookup_join
+from orderloom.session import HEAVY_KEY_ROWS
 from orderloom.workspace import checkpointed
 
 
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _hubs(edges: DataFrame, size: int) -> list[set[int]]:
     """The heavy nodes among the low ends and among the high ends of ``size`` edges."""
-    if size < least_heavy_rows(edges.sparkSession):
+    if size < HEAVY_KEY_ROWS.of(edges.sparkSession):
         return [set(), set()]
     return heavy_keys(["node"], *(edges.select(F.col(end).alias("node")) for end in ("low", "high")))
 

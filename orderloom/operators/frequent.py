@@ -34,6 +34,6 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float, by
             F.sum("size").alias("size"),
         )
         .select(*by, "size", F.inline("top"))
-        .where(F.col("count") >= F.col("size") * share)
+        .where(F.col("count") / F.col("size") >= share)
         .select(*by, F.col("item").alias(column), F.col("count").alias("occurrences"))
     )

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import balanced_join, fits_broadcast, heavy_keys, lookup_join
+from orderloom.operators.skew import balanced_join, heavy_keys, lookup_join
+from orderloom.session import BROADCAST_ROWS
 from orderloom.workspace import checkpointed, stored
 
 _STEPS_PER_CHECKPOINT = 5
@@ -53,7 +54,7 @@ class Graph:
         scores = checkpointed(self._strengths())
         nodes = max(scores.count(), 1)
         scores = scores.withColumn("score", F.lit(1 / nodes))
-        spread = _Spreader(self, broadcast=fits_broadcast(scores.sparkSession, nodes))
+        spread = _Spreader(self, broadcast=nodes <= BROADCAST_ROWS.of(scores.sparkSession))
         for step in range(1, steps + 1):
             shares = scores.select("node", (F.col("score") / F.col("strength")).alias("share"))
             # Links are symmetric, so the weight that comes in is also the node's strength for the next step.

@@ -7,29 +7,18 @@ from an aggregation, and it judges by compressed bytes, in which a million copie
 from collections.abc import Sequence, Set
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frequent import frequent_values
-from orderloom.session import shuffle_width
+from orderloom.session import BROADCAST_ROWS, HEAVY_KEY_ROWS, shuffle_width
 
-# A key is heavy if it holds this share of its table and at least as many rows as the setting says.
+# A key is heavy if it holds this share of its table, and enough rows to be worth splitting.
 HEAVY_SHARE = 0.002
-HEAVY_ROWS_SETTING = "spark.orderloom.heavyKeyRows"
-DEFAULT_HEAVY_ROWS = 5_000
-
-# A lookup of up to this many rows of a few numbers, some tens of megabytes, may be broadcast.
-BROADCAST_ROWS_SETTING = "spark.orderloom.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 _SALT = "_salt"
 
 
-def least_heavy_rows(spark: SparkSession) -> int:
-    """The number of rows below which no key is worth splitting."""
-    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-
-
 def heavy_keys(keys: Sequence[str], *tables: DataFrame) -> list[set[int]]:
     """For each table, the hashes of its heavy keys: at most 800, whatever the size of the table.
 
@@ -41,7 +30,7 @@ def heavy_keys(keys: Sequence[str], *tables: DataFrame) -> list[set[int]]:
         for position, table in enumerate(tables)
     )
     found = frequent_values(reduce(DataFrame.union, hashes), "key", HEAVY_SHARE, error=0.00075, by=["position"])
-    heavy = found.where(F.col("occurrences") >= least_heavy_rows(found.sparkSession)).collect()
+    heavy = found.where(F.col("occurrences") >= HEAVY_KEY_ROWS.of(found.sparkSession)).collect()
     return [{row.key for row in heavy if row.position == position} for position in range(len(tables))]
 
 
@@ -50,6 +39,19 @@ def is_among(keys: Sequence[str], hashes: Set[int]) -> Column:
     return F.xxhash64(*keys).isin(sorted(hashes))
 
 
+def salt_for(rows: DataFrame, keys: Sequence[str], heavy: Set[int]) -> Column:
+    """A number that scatters the rows of ``heavy`` keys over all shuffle partitions, and is 0 for other rows.
+
+    It depends on the row's values and on the partition it comes from. That separates even exact copies,
+    and unlike a random salt it comes out the same when a lost task is run again.
+    """
+    if not heavy:
+        return F.lit(0)
+    hashable = [rows[name] for name, kind in rows.dtypes if "map<" not in kind]
+    scattered = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(shuffle_width(rows.sparkSession)))
+    return F.when(is_among(keys, heavy), scattered).otherwise(0)
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: Sequence[Set[int]] | None = None
 ) -> DataFrame:
@@ -73,17 +75,12 @@ def lookup_join(
     return _salted_join(rows, _with_keys(lookup, keys), keys, how, heavy, set())
 
 
-def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
-    """Whether that many narrow rows of fixed width may be sent to every executor."""
-    return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-
-
 def counted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """:func:`lookup_join` for a stored lookup of a few numeric columns, which is counted first.
 
     If it is small it is broadcast, and ``rows`` are neither searched for heavy keys nor shuffled.
     """
-    if fits_broadcast(lookup.sparkSession, lookup.count()):
+    if lookup.count() <= BROADCAST_ROWS.of(lookup.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return lookup_join(rows, lookup, keys, how)
 
@@ -105,16 +102,9 @@ def _salted_join(
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], split: Set[int], copied: Set[int]) -> DataFrame:
-    """Give rows of ``split`` keys one salt of many, rows of ``copied`` keys every salt, and others 0.
-
-    The salt depends on the row's values and on the partition it comes from. That separates even exact
-    copies, and unlike a random salt it comes out the same when a lost task is run again.
-    """
-    salts = shuffle_width(rows.sparkSession)
-    hashable = [rows[name] for name, kind in rows.dtypes if "map<" not in kind]
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
-    own = F.when(is_among(keys, split), scattered).otherwise(0) if split else F.lit(0)
+    """Give rows of ``split`` keys one salt of many, rows of ``copied`` keys every salt, and others 0."""
+    own = salt_for(rows, keys, split)
     if not copied:
         return rows.withColumn(_SALT, own)
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    every = F.sequence(F.lit(0), F.lit(shuffle_width(rows.sparkSession) - 1))
     return rows.withColumn(_SALT, F.explode(F.when(is_among(keys, copied), every).otherwise(F.array(own))))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import rounded_total, to_ticks
-from orderloom.operators.order_join import pair_rows
+from orderloom.operators.skew import balanced_join, heavy_keys, salt_for
 from orderloom.plans import definitions as sql
 from orderloom.plans.revenue import LOADED_CITY_REVENUE_SQL
 from orderloom.reports import revenue
@@ -51,10 +51,13 @@ EXPORT_CITY_REVENUE_SQL = f"SELECT nullif(City, '') AS City, TotalPrice FROM ({L
 def export_lines_by_city(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The order lines themselves as CSV, in one folder per city. Empty and null cities share one."""
     path = output_dir or scratch_path(spark, "lines-by-city")
-    cities = read_orders(spark, data_dir).select("order_id", "city")
-    lines = pair_rows(read_lines(spark, data_dir), cities).select(*ORDER_LINES.names, "city")
-    write_csv_by(lines, path, "city")
-    return read_csv_by(spark, path, lines.schema)
+    key = ["order_id"]
+    lines = read_lines(spark, data_dir).dropna(subset=key)
+    cities = read_orders(spark, data_dir).dropna(subset=key).select("order_id", "city")
+    long_orders, repeated_orders = heavy_keys(key, lines, cities)
+    pairs = balanced_join(lines, cities, key, (long_orders, repeated_orders)).select(*lines.columns, "city")
+    write_csv_by(pairs, path, "city", salt_for(pairs, key, long_orders | repeated_orders))
+    return read_csv_by(spark, path, pairs.schema)
 
 
 EXPORT_LINES_BY_CITY_SQL = f"SELECT l.*, nullif(city, '') AS city FROM {sql.PAIRS}"

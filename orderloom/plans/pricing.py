@@ -9,9 +9,16 @@ from orderloom.functions.money import round_half_away, round_to_cents
 from orderloom.functions.pricing import CURRENT_TARIFF, TAX_RATE, Tariff
 from orderloom.plans import definitions as sql
 from orderloom.reports import pricing
+from orderloom.schemas import ORDER_LINES
+from orderloom.sources.delivered import read_delivered
 from orderloom.sources.tables import read_lines
 
 
+def priced_delivered_lines(spark: SparkSession, path: str, tax_rate: float = TAX_RATE) -> DataFrame:
+    """The price sheet of delivered line files."""
+    return pricing.price_sheet(read_delivered(spark, path, ORDER_LINES), Tariff(tax_rate=tax_rate))
+
+
 def priced_lines(spark: SparkSession, data_dir: str, tax_rate: float = TAX_RATE) -> DataFrame:
     """The price sheet: every line with its discount and its bill."""
     return pricing.price_sheet(read_lines(spark, data_dir), Tariff(tax_rate=tax_rate))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.schemas import ORDER_CHANGES, ORDER_HEADERS, ORDER_LINES
 from orderloom.sources.delivered import stream_delivered
 from orderloom.sources.tables import read_orders
-from orderloom.streaming.job import BATCH_BYTES, watch_parquet
+from orderloom.streaming.job import watch_parquet
 from orderloom.streaming.lines import DistinctLines, OrderShipments, PricedLines
 from orderloom.streaming.orders import OrderCompletion, OrderState
 from orderloom.streaming.totals import CityRevenue, ClosedShipDays, WeeklyProductRevenue
@@ -18,7 +18,7 @@ from orderloom.streaming.totals import CityRevenue, ClosedShipDays, WeeklyProduc
 
 def stream_priced_files(spark: SparkSession, lines_dir: str, output_dir: str, every: str | None = None) -> DataFrame:
     """Append the priced lines of newly delivered tab-separated files to a stored table, exactly once."""
-    return PricedLines(stream_delivered(spark, lines_dir, ORDER_LINES, BATCH_BYTES), output_dir).run(every)
+    return PricedLines(stream_delivered(spark, lines_dir, ORDER_LINES), output_dir).run(every)
 
 
 def stream_city_revenue(

@@ -64,8 +64,13 @@ SELECT 'order_headers', count(*) FROM order_headers
 """
 
 
-def run_sql(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
-    """Run Spark SQL text over the loaded tables, which it knows as the views ``loaded_lines`` and ``loaded_orders``."""
+def run_sql(spark: SparkSession, text: str, data_dir: str | None = None) -> DataFrame:
+    """Run Spark SQL text over the warehouse tables.
+
+    With a data folder, its tables are also known, as the views ``loaded_lines`` and ``loaded_orders``.
+    """
+    if data_dir is None:
+        return spark.sql(text)
     lines, orders = read_lines(spark, data_dir), read_orders(spark, data_dir)
     return query_views(spark, text, loaded_lines=lines, loaded_orders=orders)
 
@@ -76,7 +81,7 @@ def lines_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides come straight from a scan, which is the case in which adaptive execution splits a heavy order.
     """
     text = "SELECT l.*, o.city FROM loaded_lines l INNER JOIN loaded_orders o ON l.order_id = o.order_id"
-    return run_sql(spark, data_dir, text)
+    return run_sql(spark, text, data_dir)
 
 
 LINES_WITH_CITY_SQL = f"SELECT l.*, city FROM {sql.PAIRS}"
@@ -84,7 +89,7 @@ LINES_WITH_CITY_SQL = f"SELECT l.*, city FROM {sql.PAIRS}"
 
 def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded order rows per order date, to hold against the control totals of the remote database."""
-    return run_sql(spark, data_dir, "SELECT order_date, COUNT(*) AS order_rows FROM loaded_orders GROUP BY order_date")
+    return run_sql(spark, "SELECT order_date, COUNT(*) AS order_rows FROM loaded_orders GROUP BY order_date", data_dir)
 
 
 DAILY_ORDERS_SQL = "SELECT order_date, count(*) AS order_rows FROM order_headers GROUP BY 1"

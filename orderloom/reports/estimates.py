@@ -28,8 +28,8 @@ def city_reach(lines: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.hll_sketch_estimate(_sketch("customer_id")).alias("customers"),
-            F.hll_sketch_estimate(_sketch("product_id")).alias("products"),
+            _estimate(_sketch("customer_id")).alias("customers"),
+            _estimate(_sketch("product_id")).alias("products"),
         )
     )
 
@@ -57,13 +57,21 @@ def monthly_customer_sketches(orders: DataFrame) -> DataFrame:
 def trailing_year_customers(sketches: DataFrame) -> DataFrame:
     """From monthly sketches alone: the distinct customers of each month, and of it and the eleven before."""
     year = Window.partitionBy("state").orderBy(month_number("order_month")).rangeBetween(-11, 0)
-    return sketches.select(
+    return sketches.withColumn("year_sketch", F.hll_union_agg("sketch").over(year)).select(
         "state",
         "order_month",
-        F.hll_sketch_estimate("sketch").alias("month_customers"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(year)).alias("year_customers"),
+        _estimate(F.col("sketch")).alias("month_customers"),
+        _estimate(F.col("year_sketch")).alias("year_customers"),
     )
 
 
 def _sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, SKETCH_BITS)
+
+
+def _estimate(sketch: Column) -> Column:
+    """The number of distinct values, the same in whatever order and partitioning they came.
+
+    A sketch that was never merged estimates from its history, which merging it with itself drops.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

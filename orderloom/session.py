@@ -2,10 +2,32 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class Setting:
+    """A number that tunes the library and can be overridden in the session's configuration."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# A key with fewer rows than this is never worth splitting.
+HEAVY_KEY_ROWS = Setting("spark.orderloom.heavyKeyRows", 5_000)
+
+# A lookup of up to this many rows of a few numbers, some tens of megabytes, may be broadcast.
+BROADCAST_ROWS = Setting("spark.orderloom.broadcastRows", 1_000_000)
+
+# A stream works off a backlog of files in batches of about this size.
+BATCH_BYTES = Setting("spark.orderloom.batchBytes", 256 * 2**30)
+
+
 def build_session(master: str | None = None, hive: bool = False, settings: Mapping | None = None) -> SparkSession:
     """A session for the command line. Every job also runs on a session that the caller made.
 

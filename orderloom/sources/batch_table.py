@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderloom.workspace import hadoop_path
+
 Merge = Callable[[DataFrame], DataFrame]
 
 NO_BATCH = -1
@@ -77,8 +79,8 @@ class BatchTable:
 
     def _folders(self, kind: str, as_of: int | None = None) -> dict[int, str]:
         """The complete folders of one kind by batch number."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*-{kind}-*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        system, pattern = hadoop_path(self.spark, f"{self.path}/*-{kind}-*/_SUCCESS")
+        markers = system.globStatus(pattern) or []
         names = sorted(marker.getPath().getParent().getName() for marker in markers)
         folders = {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
         return {batch: path for batch, path in folders.items() if as_of is None or batch <= as_of}

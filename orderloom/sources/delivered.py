@@ -1,7 +1,7 @@
 """Delivered files: tab-separated text with one header line and no quoting.
 
-Fields bind by position, so header names don't matter. Blank lines are skipped. An empty, missing or
-unparsable field becomes null, extra fields are dropped, and the row stays.
+Fields bind by position, so header names don't matter. Blank lines are skipped, also before the header.
+An empty, missing or unparsable field becomes null, extra fields are dropped, and the row stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.functions.fields import parse_field
+from orderloom.session import BATCH_BYTES
+from orderloom.workspace import stored
 
 SEPARATOR = "\t"
 
@@ -20,17 +22,17 @@ def read_delivered(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return _typed(spark.read.options(**_FORMAT).csv(path, schema=_as_text(schema)), schema)
 
 
-def stream_delivered(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int) -> DataFrame:
-    """The typed rows of files as they arrive in ``folder``, about ``batch_bytes`` at most at a time."""
-    reader = spark.readStream.options(**_FORMAT, maxBytesPerTrigger=batch_bytes)
+def stream_delivered(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The typed rows of files as they arrive in ``folder``."""
+    reader = spark.readStream.options(**_FORMAT, maxBytesPerTrigger=BATCH_BYTES.of(spark))
     return _typed(reader.csv(folder, schema=_as_text(schema)), schema)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files, unparsed, as ``file_name``, ``line_no`` and ``raw_line``.
 
-    A large file is still read in many blocks at once. Lines are counted per block, and each block's
-    numbers continue from those of the blocks before it.
+    A large file is still read in many blocks at once. Lines are stored with their position in the
+    block, and each block's numbers continue from those of the blocks before it.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -38,10 +40,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("raw_line"),
     )
+    lines = stored(lines, "delivered-lines")
     blocks = lines.groupBy("file_name", "block").agg(F.max("position").alias("last"), F.count("*").alias("size"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select("file_name", "block", (last_line_no - F.col("last")).alias("shift"))
-    return lines.join(shifts, ["file_name", "block"]).select(
+    return lines.join(stored(shifts, "line-shifts"), ["file_name", "block"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "raw_line"
     )
 

@@ -1,10 +1,14 @@
 """Plain text, ORC, Parquet and folder-per-value datasets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.session import scoped_settings
+from orderloom.workspace import hadoop_path
 
 # Exported CSV has a header and semicolons between fields, and its values keep their outer spaces.
 _CSV_FORMAT = {"sep": ";", "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -20,20 +24,22 @@ def write_columnar(rows: DataFrame, path: str, file_format: str, files: int | No
 
     The rows are spread evenly over ``files`` files. With None each task writes its own, without a shuffle.
     """
+    _check_replaceable(rows, path)
     spread = rows if files is None else rows.repartition(files)
     spread.write.save(path, format=file_format, mode="overwrite")
     return rows.sparkSession.read.load(path, format=file_format, schema=rows.schema)
 
 
-def write_csv_by(rows: DataFrame, path: str, column: str) -> None:
+def write_csv_by(rows: DataFrame, path: str, column: str, salt: Column | None = None) -> None:
     """Replace everything at ``path`` by CSV in one folder per value of ``column``.
 
     The value then stands only in the folder name, and must fit the file system's limit for a name.
     Empty text and null share a folder.
     """
+    _check_replaceable(rows, path)
     # A null in the only column of a file would make a blank line, which readers skip.
     null_text = '""' if len(rows.columns) == 2 else ""
-    _write_folders(rows, path, column, "csv", mode="overwrite", nullValue=null_text, **_CSV_FORMAT)
+    _write_folders(rows, path, column, salt, "csv", mode="overwrite", nullValue=null_text, **_CSV_FORMAT)
 
 
 def read_csv_by(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,9 +47,9 @@ def read_csv_by(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return _read_folders(spark, path, schema, "csv", **_CSV_FORMAT)
 
 
-def write_parquet_by(rows: DataFrame, path: str, column: str) -> None:
+def write_parquet_by(rows: DataFrame, path: str, column: str, salt: Column | None = None) -> None:
     """Write a new Parquet dataset with one folder per value of ``column``."""
-    _write_folders(rows, path, column, "parquet")
+    _write_folders(rows, path, column, salt, "parquet")
 
 
 def read_parquet_by(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -57,12 +63,24 @@ def rows_per_file(dataset: DataFrame) -> DataFrame:
     return dataset.groupBy(part.alias("part")).agg(F.count("*").alias("row_count"))
 
 
-def _write_folders(rows: DataFrame, path: str, column: str, file_format: str, **options) -> None:
+def _check_replaceable(rows: DataFrame, path: str) -> None:
+    """Spark clears a target before it reads anything, so input files that lie inside it would be lost."""
+    system, target = hadoop_path(rows.sparkSession, path)
+    if system.exists(target):
+        folder = urlparse(target.toUri().toString())
+        for source in map(urlparse, rows.inputFiles()):
+            if source[:2] == folder[:2] and PurePosixPath(source.path).is_relative_to(folder.path):
+                raise ValueError(f"{path} cannot be replaced, because the job reads {source.path} from it.")
+
+
+def _write_folders(rows: DataFrame, path: str, column: str, salt: Column | None, file_format: str, **options) -> None:
     """Rebalancing gathers a small folder's rows in one file and splits a large folder over many tasks.
 
-    Opening a folder takes time however few rows go into it, so tiny partitions are not merged further.
+    It goes by compressed size and so overlooks masses of copies, which a ``salt`` can keep apart. Opening
+    a folder takes time however few rows go into it, so tiny partitions are not merged further.
     """
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
+    salted = rows.withColumn("_salt", F.lit(0) if salt is None else salt)
+    writer = salted.hint("rebalance", column, "_salt").drop("_salt").write.partitionBy(column)
     with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b"}):
         writer.save(path, format=file_format, partitionOverwriteMode="static", **options)
 

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderloom.session import BATCH_BYTES
 from orderloom.sources.batch_table import BatchTable, Merge
 
-# A backlog of files is worked off in batches of about this size.
-BATCH_BYTES = 256 * 2**30
 
-
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that arrive in ``folder`` or its subfolders."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES.of(spark))
+    return reader.schema(schema).parquet(folder)
 
 
 def within_range_of(batch: DataFrame, column: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import rounded_total, sum_ticks
+from orderloom.operators.skew import heavy_keys, salt_for
 from orderloom.schemas import ORDER_LINES
 from orderloom.sources.files import read_parquet_by, write_parquet_by
 
@@ -23,7 +24,9 @@ class ShipMonths:
 
     def store(self, lines: DataFrame) -> None:
         """Create the dataset from these lines."""
-        write_parquet_by(lines.withColumn("ship_month", month_start("ship_date")), self._path, "ship_month")
+        shipment = ["order_id", "ship_date"]
+        salt = salt_for(lines, shipment, *heavy_keys(shipment, lines))
+        write_parquet_by(lines.withColumn("ship_month", month_start("ship_date")), self._path, "ship_month", salt)
 
     def replace_month(self, month: date, correction: DataFrame) -> None:
         """Replace one month's lines and leave the files of all other months untouched.

@@ -5,8 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from orderloom.operators.skew import BROADCAST_ROWS_SETTING, HEAVY_ROWS_SETTING
-from orderloom.session import scoped_settings
+from orderloom.session import BROADCAST_ROWS, HEAVY_KEY_ROWS, scoped_settings
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -31,8 +30,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: a few rows make a key heavy, and nothing is broadcast."""
-    settings = {HEAVY_ROWS_SETTING: 20, BROADCAST_ROWS_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with scoped_settings(spark, settings | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    settings = {
+        HEAVY_KEY_ROWS.name: 20,
+        BROADCAST_ROWS.name: -1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with scoped_settings(spark, settings):
         yield
 
 

@@ -33,6 +33,16 @@ def test_lines_by_city_hold_the_city_only_in_folder_names(spark, tmp_path):
     assert written == {"city=A%2FB; C": ";".join(ORDER_LINES.names) + "\n;1;;;;;;1.5\n"}
 
 
+@pytest.mark.parametrize("export", [exports.export_lines_as_parquet, exports.export_lines_by_city])
+def test_an_export_refuses_to_replace_its_own_input(spark, tmp_path, export):
+    tables = {"order_lines": [{"order_id": 1}], "order_headers": [{"order_id": 1}]}
+    data_dir = write_tables(tmp_path / "the data", tables)
+    with pytest.raises(ValueError, match="cannot be replaced"):
+        export(spark, data_dir, data_dir)
+    (tmp_path / "the").mkdir()
+    assert export(spark, data_dir, str(tmp_path / "the")).count() == 1
+
+
 def test_lines_spread_evenly_over_the_given_files(spark):
     data_dir = given_tables("sf0.01")
     sizes = [row.row_count for row in exports.export_lines_in_even_files(spark, data_dir, files=3).collect()]

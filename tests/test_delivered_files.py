@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from orderloom.plans import deliveries, exports, notes, revenue, warehouse
+from orderloom.plans import deliveries, exports, notes, pricing, revenue, warehouse
 from orderloom.schemas import ORDER_HEADERS, ORDER_LINES
 from orderloom.session import scoped_settings
 from orderloom.sources.delivered import read_delivered, read_numbered_lines
@@ -54,6 +54,11 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert_rows(numbered, [(name, *entry) for name, lines in files.items() for entry in enumerate(lines, start=1)])
 
 
+def test_the_price_sheet_shows_cents_but_prices_the_unrounded_amount(spark, tmp_path):
+    lines, _ = deliver(tmp_path, [line(4, "19.996")], [])
+    assert_rows(pricing.priced_delivered_lines(spark, lines), [(4, 1.0, 3, 20.0, "1", 15, 0.0, 0.0, 23.0)])
+
+
 def test_city_revenue_counts_every_pair_and_rounds_last(spark, tmp_path):
     lines = [*[line(1, "0.504")] * 3, line(2, "10.00"), line(3, ""), line(4, "5"), line(9, "1"), line("", "1")]
     orders = [order(1, "Ostby"), *[order(2, "Ostby ")] * 2, order(3, "Holt"), order(4, "")]

@@ -3,10 +3,15 @@
 import bisect
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.plans import definitions as sql
 from orderloom.plans import estimates, notes
-from tests.support import duck, given_tables
+from orderloom.reports.estimates import city_reach, monthly_customer_sketches, trailing_year_customers
+from orderloom.reports.notes import frequent_tokens
+from orderloom.schemas import NOTE_LINES
+from orderloom.sources.tables import read_lines, read_orders
+from tests.support import assert_rows, duck, frame, given_tables
 
 
 @pytest.fixture(params=["given", "odd", "empty"])
@@ -68,3 +73,16 @@ def test_frequent_tokens_miss_none_and_invent_none(spark, data_dir):
     for token, estimate in found.items():
         assert exact[token] >= 0.0045 * total
         assert abs(estimate - exact[token]) <= 0.0005 * total
+
+
+def test_distinct_estimates_ignore_repeats_and_row_order(spark):
+    lines, orders = read_lines(spark, given_tables("sf0.1")), read_orders(spark, given_tables("sf0.1"))
+    repeated = orders.union(orders).repartition(5).sortWithinPartitions(F.desc("customer_id"))
+    assert_rows(city_reach(lines, repeated).drop("line_count"), city_reach(lines, orders).drop("line_count").collect())
+    once, again = (trailing_year_customers(monthly_customer_sketches(rows)) for rows in (orders, repeated))
+    assert_rows(again, once.collect())
+
+
+def test_a_token_exactly_at_the_share_is_reported(spark):
+    text = " ".join(["edge"] * 7 + [f"word{number}" for number in range(1393)])
+    assert_rows(frequent_tokens(frame(spark, NOTE_LINES, [{"line_text": text}])), [("edge", 7)])

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom.plans import streams
 from orderloom.schemas import ORDER_CHANGES, ORDER_HEADERS, ORDER_LINES
+from orderloom.session import BATCH_BYTES, scoped_settings
 from orderloom.sources.batch_table import BatchTable
 from orderloom.streaming.job import watch_parquet
 from orderloom.streaming.lines import DistinctLines
@@ -107,7 +108,8 @@ def test_repeats_are_dropped_however_late_and_corrections_stay(spark, lines, out
 def test_a_running_job_works_off_a_backlog_in_bounded_batches(spark, lines, output):
     for number in (1, 2, 1):
         lines.deliver(dict(order_line=number))
-    job = DistinctLines(watch_parquet(spark, lines.path, ORDER_LINES, batch_bytes=1), output)
+    with scoped_settings(spark, {BATCH_BYTES.name: 1}):
+        job = DistinctLines(watch_parquet(spark, lines.path, ORDER_LINES), output)
     query = job.start(every="100 milliseconds")
     query.processAllAvailable()
     query.stop()
