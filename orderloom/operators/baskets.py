@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import balanced_join, counted_lookup_join, lookup_join
+from orderloom.session import shuffle_width
 from orderloom.workspace import stored
 
 # The most lines that an order may have to be held as one list.
@@ -112,7 +113,9 @@ def _pairs_in_long_baskets(long: DataFrame, short_pairs: DataFrame, min_baskets:
     with_rare = found.where(F.col("recurs") | (F.col("product_id") < F.col("partner")))
 
     recurring = members.where("recurs").drop("recurs")
-    among_recurring = balanced_join(recurring, recurring.withColumnRenamed("product_id", "partner"), ["order_id"])
+    # These rows multiply in the join, so they are spread over all tasks however few they are.
+    spread = recurring.repartition(shuffle_width(long.sparkSession), "order_id", "product_id")
+    among_recurring = balanced_join(spread, recurring.withColumnRenamed("product_id", "partner"), ["order_id"])
     among_recurring = among_recurring.where(F.col("product_id") < F.col("partner"))
 
     return with_rare.drop("recurs").unionByName(among_recurring).select(*as_pair("product_id", "partner"))

@@ -4,13 +4,14 @@ A clique links all its members to one another with weight 1. It is handled throu
 never through its n² links, which keeps one huge group from swamping the graph.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import balanced_join, heavy_keys, lookup_join
-from orderloom.session import BROADCAST_ROWS
+from orderloom.operators.skew import balanced_join, counted_lookup_join, heavy_keys, lookup_join
+from orderloom.session import BROADCAST_ROWS, shuffle_width
 from orderloom.workspace import checkpointed, stored
 
 _STEPS_PER_CHECKPOINT = 5
@@ -26,81 +27,95 @@ class Graph:
     links: DataFrame
     cliques: DataFrame | None = None
 
-    def degrees(self) -> DataFrame:
-        """Each linked ``node`` with its number of distinct ``neighbours``."""
-        if self.cliques is None:
-            return self.links.groupBy("node").agg(F.count("*").alias("neighbours"))
 
-        # Sets of nodes become bitmaps in 64-bit words, and a node's neighbours are the union of its sets.
-        nodes = self.links.select("node").union(self.cliques.select("node")).distinct()
-        positions = stored(nodes.withColumn("number", F.monotonically_increasing_id()), "node-numbers").select(
-            "node", F.shiftright("number", 6).alias("word"), F.expr("shiftleft(1L, int(number % 64))").alias("bits")
-        )
-        linked = lookup_join(self.links.drop("weight"), positions.withColumnRenamed("node", "neighbour"), ["neighbour"])
-        members = lookup_join(self.cliques, positions, ["node"])
-        bitmaps = stored(members.groupBy("clique", "word").agg(F.bit_or("bits").alias("bits")), "clique-bitmaps")
-        through_cliques = balanced_join(self.cliques, bitmaps, ["clique"])
-        with_itself = positions.unionByName(linked.drop("neighbour")).unionByName(through_cliques.drop("clique"))
-        return (
-            with_itself.groupBy("node", "word")
-            .agg(F.bit_count(F.bit_or("bits")).alias("reached"))
-            .groupBy("node")
-            .agg((F.sum("reached") - 1).alias("neighbours"))
-            .where(F.col("neighbours") > 0)
-        )
+def degrees(graph: Graph) -> DataFrame:
+    """Each linked ``node`` with its number of distinct ``neighbours``."""
+    if graph.cliques is None:
+        return graph.links.groupBy("node").agg(F.count("*").alias("neighbours"))
+
+    # A node reaches its largest clique, which is merely counted, and whatever its links and its other
+    # cliques add. Those sets are united as bitmaps, with one row per 64-bit word.
+    places = _bit_places(graph)
+    members = counted_lookup_join(graph.cliques, places, ["node"])
+    bitmaps = stored(members.groupBy("clique", "word").agg(F.bit_or("bits").alias("bits")), "clique-bitmaps")
+    largest = _with_sizes(graph.cliques).groupBy("node").agg(F.max(F.struct("size", "clique")).alias("largest"))
+    largest = stored(largest.select("node", "largest.*"), "largest-cliques")
+
+    smaller = graph.cliques.join(largest, ["node", "clique"], "anti")
+    smaller = checkpointed(smaller.repartition(shuffle_width(smaller.sparkSession), "node"))
+    linked = counted_lookup_join(graph.links, places.withColumnRenamed("node", "neighbour"), ["neighbour"])
+    reached = (
+        places.union(linked.select(places.columns))
+        .union(balanced_join(smaller, bitmaps, ["clique"]).select(places.columns))
+        .groupBy("node", "word")
+        .agg(F.bit_or("bits").alias("reached"))
+    )
+    reached = checkpointed(counted_lookup_join(reached, largest, ["node"], "left"))
+    beyond_largest = F.col("reached").bitwiseAND(F.bitwise_not(F.zeroifnull("bits")))
+    return (
+        lookup_join(reached, bitmaps, ["clique", "word"], "left")
+        .groupBy("node")
+        .agg((F.zeroifnull(F.max("size")) + F.sum(F.bit_count(beyond_largest)) - 1).alias("neighbours"))
+        .where(F.col("neighbours") > 0)
+    )
+
+
+def pagerank(graph: Graph, steps: int, damping: float) -> DataFrame:
+    """Each linked ``node`` with its ``score`` after exactly ``steps`` updates from equal scores."""
+    strengths = checkpointed(_strengths(graph))
+    nodes = max(strengths.count(), 1)
+    spread = _spreader(graph, broadcast=nodes <= BROADCAST_ROWS.of(strengths.sparkSession))
+    scores = strengths.withColumn("score", F.lit(1 / nodes))
+    share = (F.col("score") / F.col("strength")).alias("share")
+    score = ((1 - damping) / nodes + damping * F.sum("received")).alias("score")
+    # Links are symmetric, so the weight that comes in is also the node's strength for the next step.
+    strength = F.sum("weight").alias("strength")
+    for step in range(1, steps + 1):
+        scores = spread(scores.select("node", share)).groupBy("node").agg(strength, score)
+        # With cliques a step uses the scores three times, so the plan would triple at every step.
+        if graph.cliques is not None or step % _STEPS_PER_CHECKPOINT == 0:
+            scores = checkpointed(scores)
+    return scores.select("node", "score")
+
+
+def _bit_places(graph: Graph) -> DataFrame:
+    """Each ``node`` as a bitmap of itself: its ``word``, and ``bits`` with only its own bit set."""
+    nodes = graph.links.select("node").union(graph.cliques.select("node")).distinct()
+    numbered = stored(nodes.withColumn("number", F.monotonically_increasing_id()), "node-numbers")
+    return numbered.selectExpr("node", "number div 64 AS word", "shiftleft(1L, int(number % 64)) AS bits")
+
+
+def _with_sizes(cliques: DataFrame) -> DataFrame:
+    return lookup_join(cliques, cliques.groupBy("clique").agg(F.count("*").alias("size")), ["clique"])
+
+
+def _strengths(graph: Graph) -> DataFrame:
+    """The total link weight of each linked node."""
+    weights = graph.links.select("node", "weight")
+    if graph.cliques is not None:
+        weights = weights.union(_with_sizes(graph.cliques).select("node", F.col("size") - 1))
+    return weights.groupBy("node").agg(F.sum("weight").alias("strength")).where(F.col("strength") > 0)
+
+
+def _spreader(graph: Graph, broadcast: bool) -> Callable[[DataFrame], DataFrame]:
+    """A function that sends each node's ``share`` along its links, giving ``node``, ``weight`` and ``received``.
+
+    The graph's heavy keys are found once, here, for all steps.
+    """
+    tables = [graph.links] if graph.cliques is None else [graph.links, graph.cliques]
+    heavy_nodes = set() if broadcast else set().union(*heavy_keys(["node"], *tables))
+    heavy_cliques = set() if graph.cliques is None else heavy_keys(["clique"], graph.cliques)[0]
 
-    def pagerank(self, steps: int, damping: float) -> DataFrame:
-        """Each linked ``node`` with its ``score`` after exactly ``steps`` updates from equal scores."""
-        scores = checkpointed(self._strengths())
-        nodes = max(scores.count(), 1)
-        scores = scores.withColumn("score", F.lit(1 / nodes))
-        spread = _Spreader(self, broadcast=nodes <= BROADCAST_ROWS.of(scores.sparkSession))
-        for step in range(1, steps + 1):
-            shares = scores.select("node", (F.col("score") / F.col("strength")).alias("share"))
-            # Links are symmetric, so the weight that comes in is also the node's strength for the next step.
-            scores = (
-                spread(shares)
-                .groupBy("node")
-                .agg(
-                    F.sum("weight").alias("strength"),
-                    ((1 - damping) / nodes + damping * F.sum("received")).alias("score"),
-                )
-            )
-            if self.cliques is not None or step % _STEPS_PER_CHECKPOINT == 0:
-                scores = checkpointed(scores)
-        return scores.select("node", "score")
-
-    def _strengths(self) -> DataFrame:
-        """The total link weight of each linked node."""
-        weights = self.links.select("node", "weight")
-        if self.cliques is not None:
-            others = self.cliques.groupBy("clique").agg((F.count("*") - 1).alias("weight"))
-            weights = weights.unionByName(lookup_join(self.cliques, others, ["clique"]).drop("clique"))
-        return weights.groupBy("node").agg(F.sum("weight").alias("strength")).where(F.col("strength") > 0)
-
-
-class _Spreader:
-    """Sends each node's share along its links. The graph's heavy keys are found once for all steps."""
-
-    def __init__(self, graph: Graph, broadcast: bool):
-        self._graph = graph
-        self._broadcast = broadcast
-        tables = [graph.links] if graph.cliques is None else [graph.links, graph.cliques]
-        self._heavy_nodes = set() if broadcast else set().union(*heavy_keys(["node"], *tables))
-        self._heavy_cliques = set() if graph.cliques is None else heavy_keys(["clique"], graph.cliques)[0]
-
-    def __call__(self, shares: DataFrame) -> DataFrame:
-        """Rows of ``node``, ``weight`` and ``received``, several per node."""
-        if self._broadcast:
-            shares = F.broadcast(shares)
-        over_links = lookup_join(self._graph.links, shares, ["node"], heavy=self._heavy_nodes).select(
+    def spread(shares: DataFrame) -> DataFrame:
+        shares = F.broadcast(shares) if broadcast else shares
+        over_links = lookup_join(graph.links, shares, ["node"], heavy=heavy_nodes).select(
             F.col("neighbour").alias("node"), "weight", (F.col("weight") * F.col("share")).alias("received")
         )
-        if self._graph.cliques is None:
+        if graph.cliques is None:
             return over_links
-        members = lookup_join(self._graph.cliques, shares, ["node"], heavy=self._heavy_nodes)
+        members = lookup_join(graph.cliques, shares, ["node"], heavy=heavy_nodes)
         pools = members.groupBy("clique").agg((F.count("*") - 1).alias("weight"), F.sum("share").alias("pool"))
-        over_cliques = lookup_join(members, pools, ["clique"], heavy=self._heavy_cliques).select(
-            "node", "weight", (F.col("pool") - F.col("share")).alias("received")
-        )
-        return over_links.unionByName(over_cliques)
+        pooled = lookup_join(members, pools, ["clique"], heavy=heavy_cliques)
+        return over_links.union(pooled.select("node", "weight", F.col("pool") - F.col("share")))
+
+    return spread

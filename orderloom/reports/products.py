@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import rounded_total, sum_ticks, to_ticks
 from orderloom.operators.baskets import Baskets, both_directions
-from orderloom.operators.graph import Graph
+from orderloom.operators.graph import Graph, degrees, pagerank
 from orderloom.operators.itemsets import frequent_sets
 from orderloom.operators.order_join import pair_totals
 from orderloom.operators.running import scan_in_order
@@ -115,7 +115,7 @@ def centrality(baskets: Baskets, steps: int = 20, damping: float = 0.85) -> Data
     links = both_directions(baskets.short_pairs()).toDF("node", "neighbour", "weight")
     cliques = None if baskets.long is None else baskets.long.select("order_id", "product_id").toDF("clique", "node")
     graph = Graph(links, cliques)
-    return graph.degrees().join(graph.pagerank(steps, damping), "node").withColumnRenamed("node", "product_id")
+    return degrees(graph).join(pagerank(graph, steps, damping), "node").withColumnRenamed("node", "product_id")
 
 
 def bundle_candidates(lines: DataFrame, min_baskets: int = 5, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:

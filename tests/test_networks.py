@@ -91,7 +91,10 @@ def test_centrality_without_baskets_is_empty(spark, empty_dir):
 def test_one_huge_order_counts_without_forming_its_five_billion_pairs(spark):
     huge = spark.range(100_000).select(F.lit(-5).cast("long").alias("order_id"), F.col("id").alias("product_id"))
     lines = huge.union(as_lines(spark, [[1, 2], [1, 2], [3, 4]]).select(huge.columns))
-    assert_rows(Baskets.of(lines).frequent_pairs(3), [(1, 2, 3)])
+    baskets = Baskets.of(lines)
+    assert_rows(baskets.frequent_pairs(3), [(1, 2, 3)])
+    scores = products.centrality(baskets, steps=1).groupBy("neighbours").agg(F.count("*"), F.sum("score"))
+    assert_rows(scores, [(99_999, 100_000, 1.0)])
 
 
 def plain_components(links):
