@@ -2,12 +2,12 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.session import BATCH_BYTES
+from orderloom.session import BATCH_BYTES, BROADCAST_ROWS
 from orderloom.sources.batch_table import BatchTable, Merge
 
 
@@ -17,15 +17,27 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataF
     return reader.schema(schema).parquet(folder)
 
 
-def within_range_of(batch: DataFrame, column: str) -> Column:
-    """A filter for stored rows that may match the batch in ``column``.
+class BatchKeys:
+    """The values that a batch has in one numeric column, for reading only the stored rows that can matter to it."""
 
-    Its bounds are literals, so Parquet statistics skip the batches that lie wholly outside them.
-    """
-    value = F.col(column)
-    lowest, highest, has_nulls = batch.agg(F.min(value), F.max(value), F.bool_or(value.isNull())).first()
-    within = value.between(F.lit(lowest), F.lit(highest))
-    return within | value.isNull() if has_nulls else within
+    def __init__(self, batch: DataFrame, column: str):
+        self._key = key = F.col(column)
+        size, filled, lowest, highest = batch.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
+        self._in_range = key.between(F.lit(lowest), F.lit(highest))
+        if filled < size:
+            self._in_range |= key.isNull()
+        self._few = batch.select(key.alias("_wanted")) if size <= BROADCAST_ROWS.of(batch.sparkSession) else None
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """At least all the rows that share a value with the batch, null included.
+
+        Parquet statistics skip the files outside the batch's range. The keys of a small batch are also
+        broadcast, so that what is shuffled afterwards grows with the batch and not with the history.
+        """
+        rows = table.where(self._in_range)
+        if self._few is None:
+            return rows
+        return rows.join(F.broadcast(self._few), self._key.eqNullSafe(F.col("_wanted")), "semi")
 
 
 class StreamJob(ABC):

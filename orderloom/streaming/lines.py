@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from orderloom.functions.pricing import CURRENT_TARIFF, Tariff
 from orderloom.operators.order_join import pair_rows
 from orderloom.schemas import ORDER_HEADERS, ORDER_LINES, narrowed
-from orderloom.streaming.job import StreamJob, within_range_of
+from orderloom.streaming.job import BatchKeys, StreamJob
 
 
 class PricedLines(StreamJob):
@@ -36,7 +36,7 @@ class PricedLines(StreamJob):
 class DistinctLines(StreamJob):
     """Appends each distinct row the first time it comes, however much later it is delivered again.
 
-    The output table is also the memory: a batch is compared with the stored rows of its shipping dates.
+    The output table is also the memory: a batch is compared with the stored rows of its line ids.
     Rows that share a line id but differ in any column are corrections, and all stay.
     """
 
@@ -57,7 +57,7 @@ class DistinctLines(StreamJob):
         key = (F.col(name).alias(f"key_{name}") if name in amounts else name for name in ORDER_LINES.names)
         new = lines.groupBy(*key).agg(*(F.min(name).alias(name) for name in amounts))
         if batch > 0:
-            seen = self._passed_on.read(as_of=batch - 1).where(within_range_of(lines, "ship_date"))
+            seen = BatchKeys(lines, "order_line").narrow(self._passed_on.read(as_of=batch - 1))
             new = new.join(seen, [new[name].eqNullSafe(seen[name]) for name in ORDER_LINES.names], "anti")
         self._passed_on.add(batch, new)
 
@@ -66,7 +66,7 @@ class OrderShipments(StreamJob):
     """Matches a stream of orders with a stream of lines shipped 0 to ``within_days`` days later.
 
     A pair is appended in the batch that brings its second half, however late that is. Rows of both
-    streams are kept in one table, of which a batch reads only the dates that it can match.
+    streams are kept in one table, of which a batch reads only the orders that it concerns.
     """
 
     _LINE = narrowed(ORDER_LINES, "order_id", "order_line", "ship_date", "total_price")
@@ -93,20 +93,11 @@ class OrderShipments(StreamJob):
     def _process(self, rows: DataFrame, batch: int) -> None:
         self._arrived.add(batch, rows)
         new = self._arrived.read_added(batch, batch)
-        day = F.coalesce("ship_date", "order_date")
-        first, last = new.agg(F.min(day), F.max(day)).first()
-        near = (F.date_sub(F.lit(first), self._within_days), F.date_add(F.lit(last), self._within_days))
-        earlier = self._arrived.read(as_of=batch - 1).where(
-            F.col("ship_date").between(*near) | F.col("order_date").between(*near)
-        )
-        matches = self._match(lines_from=new, orders_from=new.union(earlier))
-        if batch > 0:
-            matches = matches.union(self._match(lines_from=earlier, orders_from=new))
-        self._matches.add(batch, matches)
-
-    def _match(self, lines_from: DataFrame, orders_from: DataFrame) -> DataFrame:
+        earlier = BatchKeys(new, "order_id").narrow(self._arrived.read(as_of=batch - 1))
+        known = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
         pairs = pair_rows(
-            lines_from.where(F.col("ship_date").isNotNull()).select(self._LINE.names),
-            orders_from.where(F.col("order_date").isNotNull()).select(self._ORDER.names),
+            known.where(F.col("ship_date").isNotNull()).select(*self._LINE.names, F.col("is_new").alias("new_line")),
+            known.where(F.col("order_date").isNotNull()).select(*self._ORDER.names, F.col("is_new").alias("new_order")),
         )
-        return pairs.where(F.datediff("ship_date", "order_date").between(0, self._within_days))
+        in_time = F.datediff("ship_date", "order_date").between(0, self._within_days)
+        self._matches.add(batch, pairs.where(in_time & (F.col("new_line") | F.col("new_order"))))

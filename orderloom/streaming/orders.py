@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType
 
 from orderloom.operators.changes import is_delete, winning_changes
 from orderloom.schemas import ORDER_CHANGES, narrowed, record
-from orderloom.streaming.job import StreamJob, within_range_of
+from orderloom.streaming.job import BatchKeys, StreamJob
 
 
 class OrderState(StreamJob):
@@ -61,8 +61,8 @@ class OrderCompletion(StreamJob):
 
     def _process(self, lines: DataFrame, batch: int) -> None:
         line_key = ["order_id", "order_line"]
-        concerned = within_range_of(lines, "order_id")
-        seen = self._shipped.read(as_of=batch - 1).where(F.col("is_new") & concerned)
+        concerned = BatchKeys(lines, "order_id")
+        seen = concerned.narrow(self._shipped.read(as_of=batch - 1).where("is_new"))
         arrived = lines.groupBy(line_key).agg(F.max("ship_date").alias("ship_date"))
         compared = arrived.join(seen.select(*line_key, F.lit(True).alias("seen")), line_key, "left")
         self._shipped.add(batch, compared.withColumn("is_new", F.col("seen").isNull()))
@@ -72,8 +72,8 @@ class OrderCompletion(StreamJob):
             .groupBy("order_id")
             .agg(F.count_if("is_new").alias("shipped_lines"), F.max("ship_date").alias("last_ship_date"))
         )
-        expected = self._announced.where(concerned).groupBy("order_id")
-        expected = expected.agg(F.max("num_order_lines").alias("expected_lines"))
+        announced = concerned.narrow(self._announced)
+        expected = announced.groupBy("order_id").agg(F.max("num_order_lines").alias("expected_lines"))
         self._progress.add(batch, gained.join(expected, "order_id"))
 
     @staticmethod

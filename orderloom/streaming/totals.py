@@ -12,7 +12,7 @@ from orderloom.functions.money import rounded_total, sum_ticks, to_ticks
 from orderloom.operators.order_join import pair_totals
 from orderloom.schemas import CITY_TOTALS, ORDER_LINES, record
 from orderloom.session import scoped_settings
-from orderloom.streaming.job import StreamJob, within_range_of
+from orderloom.streaming.job import BatchKeys, StreamJob
 from orderloom.upkeep.city_report import add_city_totals
 from orderloom.workspace import checkpointed
 
@@ -36,7 +36,7 @@ class CityRevenue(StreamJob):
         return self._lines.writeStream.foreachBatch(self._process)
 
     def _process(self, lines: DataFrame, batch: int) -> None:
-        orders = self._orders.where(within_range_of(lines, "order_id"))
+        orders = BatchKeys(lines, "order_id").narrow(self._orders)
         pairs = pair_totals(lines, orders, ["city"], sums={"ticks": F.sum(to_ticks(F.col("total_price")))})
         self._totals.replace(batch, add_city_totals(self._totals.read(as_of=batch - 1), pairs))
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import rounded_total
 from orderloom.operators.changes import VERSION, is_delete, winning_changes
 from orderloom.operators.order_join import count_copies, pair_totals, weigh_by_copies
-from orderloom.operators.skew import lookup_join
+from orderloom.operators.skew import counted_lookup_join
 from orderloom.schemas import CITY_TOTALS, ORDER_CHANGES, narrowed
 from orderloom.sources.batch_table import NO_BATCH, BatchTable
-from orderloom.workspace import stored
+from orderloom.workspace import checkpointed
 
 _MOVES = narrowed(ORDER_CHANGES, "order_id", *VERSION, "change_type", "city")
 
@@ -53,26 +53,29 @@ class CityReport:
         batch = max(self._moves.last_batch(), 0) + 1
         self._moves.add(batch, winning_changes(changes.select(_MOVES.names)))
 
-        arrived = self._moves.read_added(seen + 1, batch)
-        changed_ids = arrived.select("order_id").distinct()
+        corrections = self._corrections(self._moves.read(as_of=seen), self._moves.read_added(seen + 1, batch))
+        self._totals.replace(batch, add_city_totals(self._totals.read(), corrections))
 
-        def of_changed_orders(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, changed_ids, ["order_id"], "semi")
+    def read(self, version: int | None = None) -> DataFrame:
+        """``city`` and ``revenue`` as they are now, or as they were in an earlier version."""
+        return self._totals.read(as_of=version).select("city", rounded_total(F.col("ticks")).alias("revenue"))
 
-        before = stored(self._moves.read(as_of=seen).join(changed_ids, "order_id", "semi"), "earlier-moves")
+    def _corrections(self, applied: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The pairs of the orders with new changes: negative as they were counted, positive as they are now."""
+        changed_ids = checkpointed(arrived.select("order_id").distinct())
+        lines, loaded, before = (
+            counted_lookup_join(rows, changed_ids, ["order_id"], "semi")
+            for rows in (self._lines, self._orders, applied)
+        )
+        before = checkpointed(before)
         after = winning_changes(before.unionByName(arrived))
-        as_loaded = count_copies(of_changed_orders(self._orders), ["city"]).join(before, "order_id", "anti")
-        corrections = (
+        never_changed = count_copies(loaded, ["city"]).join(before, "order_id", "anti")
+        signed_orders = (
             _counted(after.where(~is_delete()), F.lit(1))
             .union(_counted(before.where(~is_delete()), F.lit(-1)))
-            .union(_counted(as_loaded, -F.col("copies")))
+            .union(_counted(never_changed, -F.col("copies")))
         )
-        pairs = weigh_by_copies(of_changed_orders(self._lines), corrections)
-        self._totals.replace(batch, add_city_totals(self._totals.read(), pairs))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """``city`` and ``revenue`` as they are now, or as they were in an earlier version."""
-        return self._totals.read(as_of=version).select("city", rounded_total(F.col("ticks")).alias("revenue"))
+        return weigh_by_copies(lines, signed_orders)
 
 
 def _counted(orders: DataFrame, copies: Column) -> DataFrame:

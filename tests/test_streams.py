@@ -30,6 +30,13 @@ class Inbox:
         write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.schema, rows)
 
 
+@pytest.fixture(params=["small batch", "large batch"])
+def any_batch_size(request):
+    """Stored rows are narrowed by broadcast keys for a small batch, and by range alone for a large one."""
+    if request.param == "large batch":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def lines(tmp_path):
     return Inbox(tmp_path / "lines", ORDER_LINES)
@@ -96,7 +103,7 @@ def test_late_lines_correct_their_own_week(spark, lines, output, despite_crashes
     assert_rows(result, [(MONDAY, 1, 3, 1.0), (day(700), None, 1, 0.0)])
 
 
-def test_repeats_are_dropped_however_late_and_corrections_stay(spark, lines, output, despite_crashes):
+def test_repeats_are_dropped_however_late_and_corrections_stay(spark, any_batch_size, lines, output, despite_crashes):
     first, correction = dict(order_line=1, ship_date=day(0)), dict(order_line=1, ship_date=day(0), num_units=2)
     lines.deliver(first, first, {}, dict(order_line=2, ship_date=day(900)))
     streams.stream_distinct_lines(spark, lines.path, output)
@@ -117,7 +124,7 @@ def test_a_running_job_works_off_a_backlog_in_bounded_batches(spark, lines, outp
     assert_rows(job.result().select("order_line"), [(1,), (2,)])
 
 
-def test_shipments_match_whichever_side_comes_first(spark, tmp_path, lines, output, despite_crashes):
+def test_shipments_match_whichever_side_comes_first(spark, any_batch_size, tmp_path, lines, output, despite_crashes):
     orders = Inbox(tmp_path / "orders", ORDER_HEADERS)
     job = (spark, lines.path, orders.path, output)
     orders.deliver(dict(order_id=1, order_date=day(0)), dict(order_id=3), dict(order_date=day(0)))
