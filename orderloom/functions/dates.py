@@ -1,9 +1,16 @@
-"""Calendar periods of a date column."""
+"""Dates and their calendar periods."""
+
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date | None) -> Column:
+    """A date taken from the data as a column. ``F.lit`` rejects placeholder dates such as 0001-01-01."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

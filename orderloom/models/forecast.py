@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import date_literal
 from orderloom.workspace import checkpointed
 
 # The current level is measured over these whole weeks before the forecast starts.
@@ -53,7 +54,7 @@ def _evidence(first_day: date, start: date, days: int) -> list[Column]:
     # The anniversary of ``start`` whose lead-in or period the day can belong to.
     years_back = F.floor((F.datediff(F.lit(start), day) + days) / 365.25)
     anniversary = F.date_sub(F.lit(start), F.round(years_back * 365.25).cast("int"))
-    comparable = (years_back > 0) & (F.date_sub(anniversary, _LEAD_IN_DAYS) >= F.lit(first_day))
+    comparable = (years_back > 0) & (F.date_sub(anniversary, _LEAD_IN_DAYS) >= date_literal(first_day))
     offset = F.datediff(day, anniversary)
     stretches = {
         "ever": F.lit(True),

@@ -1,105 +1,93 @@
-"""Recommending products from association rules of the form "who buys this goes on to buy that"."""
+"""Recommending products from association rules of the form "who buys this also buys that"."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
-from orderloom.operators.baskets import as_pair, both_directions
+from orderloom.operators.baskets import Baskets, both_directions
 from orderloom.operators.running import scan_in_order
 from orderloom.operators.skew import counted_lookup_join, heavy_keys, lookup_join
 from orderloom.session import shuffle_width
-from orderloom.workspace import stored
+from orderloom.workspace import checkpointed
 
+# Confidences are added as whole points, which give the same sum in any order and so keep ties repeatable.
+POINTS = 1e9
 
-def first_purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per ``customer_id`` and ``product_id`` bought, with the ``order_date`` of the first time."""
-    buyers = orders.select("order_id", "customer_id", "order_date").dropna()
+
+def purchases_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per ``customer_id`` and ``product_id`` that the customer has bought."""
+    buyers = orders.select("order_id", "customer_id").dropna()
     (repeated_orders,) = heavy_keys(["order_id"], buyers)
     products = lines.select("order_id", "product_id").dropna().distinct()
-    pairs = lookup_join(buyers.distinct(), products, ["order_id"], heavy=repeated_orders)
-    return pairs.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("order_date"))
+    return lookup_join(buyers.distinct(), products, ["order_id"], heavy=repeated_orders).drop("order_id").distinct()
 
 
-def learn_rules(purchases: DataFrame, span: int = 20, min_gain: float = 0.003) -> DataFrame:
-    """Rules from a ``product_id`` to a ``partner`` that customers buy within ``span`` purchases of it.
+def learn_rules(purchases: DataFrame, min_buyers: int = 3, min_gain: float = 0.1) -> DataFrame:
+    """Rules from a ``product_id`` to a ``partner``, with the share of its buyers who have both as ``confidence``.
 
-    Learning from neighbours in time takes work in proportion to the purchases, also for a reseller who
-    buys everything. A rule's ``confidence`` is the partner's share of the product's neighbours. It must
-    rest on more than one case and exceed the partner's share of all neighbours by ``min_gain``. As
-    confidences add up to 1, a product has fewer than ``1 / min_gain`` rules.
+    A rule needs ``min_buyers`` of both, and a confidence that exceeds the partner's share of all customers
+    by ``min_gain``. The counts are exact; all that a customer has bought is taken as one basket.
     """
-    following = F.array(*(F.lead("product_id", step).over(_purchase_order()) for step in range(1, span + 1)))
-    neighbours = (
-        _by_customer(purchases)
-        .select("product_id", following.alias("following"))
-        .select("product_id", F.explode("following").alias("partner"))
-        .where(F.col("partner").isNotNull())
-        .groupBy(*as_pair("product_id", "partner"))
-        .agg(F.count("*").alias("seen"))
-    )
-    counts = both_directions(stored(neighbours, "neighbour-counts"))
-    totals = stored(counts.groupBy("product_id").agg(F.sum("seen").cast("double").alias("total")), "neighbour-totals")
-    grand_total = totals.agg(F.sum("total")).first()[0]
-
-    counts = counted_lookup_join(counts.where(F.col("seen") > 1), totals, ["product_id"])
-    counts = counted_lookup_join(counts, totals.toDF("partner", "partner_total"), ["partner"])
-    confidence = F.col("seen") / F.col("total")
-    by_chance = F.col("partner_total") / F.lit(grand_total)
-    rules = counts.where(confidence - by_chance >= min_gain)
+    baskets = Baskets.of(purchases.withColumnRenamed("customer_id", "order_id"))
+    buyers = checkpointed(baskets.product_counts())
+    pairs = both_directions(baskets.frequent_pairs(min_buyers))
+    pairs = counted_lookup_join(pairs, buyers.toDF("product_id", "buyers"), ["product_id"])
+    pairs = counted_lookup_join(pairs, buyers.toDF("partner", "partner_buyers"), ["partner"])
+    confidence = F.col("baskets") / F.col("buyers")
+    rules = pairs.where(confidence - F.col("partner_buyers") / baskets.count >= min_gain)
     return rules.select("product_id", "partner", confidence.alias("confidence"))
 
 
 def recommend(purchases: DataFrame, rules: DataFrame, count: int = 10) -> DataFrame:
     """For each customer, the ``count`` best products that only others have bought, with ``rank`` from 1.
 
-    A product scores the confidences of the rules that lead to it from the customer's purchases. Equal scores,
-    those of products without any rule too, go to the product with more buyers. This ranks the whole
-    catalogue exactly: a customer with n purchases cannot need more than the n + ``count`` best sellers.
+    A product scores the confidences of the rules that lead to it from the customer's purchases. Equal
+    scores, those of products without any rule too, go to the product with more buyers. This ranks the whole
+    catalogue exactly, since a customer with n purchases cannot need more than the n + ``count`` best sellers.
     """
-    best_sellers = stored(_best_sellers(purchases), "best-sellers")
-    # A purchase is a cue twice over. By its product it calls up that product's rules, among them one that
-    # marks the product as owned. By its number among the customer's purchases it calls up one more best seller.
-    # Whole points add up the same in any order, which keeps ties and ranks repeatable.
-    by_rule = counted_lookup_join(rules, best_sellers, ["partner"]).select(
-        F.lit(True).alias("by_product"),
-        F.col("product_id").alias("cue"),
-        "partner",
-        "sales_rank",
-        F.rint(F.col("confidence") * 1e9).alias("points"),
-    )
-    owned = best_sellers.select(F.lit(True), "partner", "partner", "sales_rank", F.lit(float("-inf")))
-    by_sales = best_sellers.select(
-        F.lit(False), F.greatest(F.col("sales_rank") - count, F.lit(1)), "partner", "sales_rank", F.lit(0.0)
-    )
-    offers = stored(by_rule.union(owned).union(by_sales), "offers")
-
-    cues = F.array(
-        F.struct(F.lit(True).alias("by_product"), F.col("product_id").alias("cue")),
-        F.struct(F.lit(False).alias("by_product"), F.col("number").cast("long").alias("cue")),
-    )
-    numbered = _by_customer(purchases).withColumn("number", F.row_number().over(_purchase_order()))
     scores = (
-        counted_lookup_join(numbered.select("customer_id", F.inline(cues)), offers, ["by_product", "cue"])
+        counted_lookup_join(_cues(purchases), checkpointed(_offers(purchases, rules, count)), ["by_product", "cue"])
         .groupBy("customer_id", F.col("partner").alias("product_id"), "sales_rank")
-        .agg(F.sum("points").alias("points"))
-        .where(F.col("points") >= 0)
+        .agg(F.sum("points").alias("points"), F.bool_or("owned").alias("owned"))
+        .where(~F.col("owned"))
     )
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("points"), "sales_rank"))
     return scores.select("customer_id", rank.alias("rank"), "product_id").where(F.col("rank") <= count)
 
 
-def _best_sellers(purchases: DataFrame) -> DataFrame:
-    """Each product as ``partner``, with its ``sales_rank`` by number of buyers and then by the smaller id."""
-    buyers = purchases.groupBy("product_id").agg((-F.count("*")).alias("most_first"), F.lit(1).alias("one"))
-    ranked = scan_in_order(buyers, [], ["most_first", "product_id"], sums=["one"])
-    return ranked.select(F.col("product_id").alias("partner"), F.col("running_one").alias("sales_rank"))
+def _cues(purchases: DataFrame) -> DataFrame:
+    """Each purchase twice: as its product, and as its number among the customer's purchases.
+
+    A customer has at most one purchase per product of the catalogue. Cues multiply into offers, but only
+    after this shuffle, and with broadcast offers each customer is then scored and ranked in place.
+    """
+    by_customer = purchases.repartition(shuffle_width(purchases.sparkSession), "customer_id")
+    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("product_id"))
+    both = F.array(_cue(F.col("product_id"), by_product=True), _cue(F.col("number"), by_product=False))
+    return by_customer.withColumn("number", number).select("customer_id", F.inline(both))
 
 
-def _by_customer(purchases: DataFrame) -> DataFrame:
-    """Purchases multiply after this shuffle, so its partitions are not left to be merged by their size."""
-    return purchases.repartition(shuffle_width(purchases.sparkSession), "customer_id")
+def _offers(purchases: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """What each cue calls up: a ``partner`` with its ``sales_rank``, ``points``, and whether it is ``owned``.
+
+    A product calls up its rules and marks itself as owned. The first purchase calls up the ``count`` + 1
+    best sellers, and every further purchase the next one.
+    """
+    buyers = purchases.groupBy("product_id").agg((-F.count("*")).alias("most_first"), F.lit(1).alias("one"))
+    ranked = scan_in_order(buyers, [], ["most_first", "product_id"], sums=["one"])
+    best_sellers = checkpointed(ranked.select("product_id", "running_one").toDF("partner", "sales_rank"))
+
+    def offer(rows: DataFrame, cue: Column, points: Column, owned: bool) -> DataFrame:
+        offered = rows.withColumns({"key": cue, "points": points, "owned": F.lit(owned)})
+        return offered.select("key.*", "partner", "sales_rank", "points", "owned")
+
+    ruled = counted_lookup_join(rules, best_sellers, ["partner"])
+    needed_from = F.greatest(F.col("sales_rank") - count, F.lit(1))
+    return (
+        offer(ruled, _cue(F.col("product_id"), by_product=True), F.rint(F.col("confidence") * POINTS), owned=False)
+        .union(offer(best_sellers, _cue(F.col("partner"), by_product=True), F.lit(0.0), owned=True))
+        .union(offer(best_sellers, _cue(needed_from, by_product=False), F.lit(0.0), owned=False))
+    )
 
 
-def _purchase_order() -> WindowSpec:
-    """A customer has at most one row per product of the catalogue. Those of one day come in hashed order."""
-    return Window.partitionBy("customer_id").orderBy("order_date", F.xxhash64("customer_id", "product_id"))
+def _cue(value: Column, by_product: bool) -> Column:
+    return F.struct(F.lit(by_product).alias("by_product"), value.cast("long").alias("cue"))

@@ -38,7 +38,7 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     cell = F.array(*(F.rint(coordinate / _CELL) * _CELL for coordinate in point))
     cells = customers.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
     grid = checkpointed(cells).select(array_to_vector(F.col("cell")).alias("features"), "count")
-    centres = KMeans(k=segments, seed=seed, weightCol="count", maxIter=40, tol=0.005).fit(grid).clusterCenters()
+    centres = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=0.002).fit(grid).clusterCenters()
 
     distances = (
         F.struct(

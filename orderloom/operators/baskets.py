@@ -8,7 +8,7 @@ row per product and is never gathered in a task. Results are exact and cover bot
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import balanced_join, counted_lookup_join, lookup_join
@@ -36,7 +36,9 @@ class Baskets:
         if not long_orders.isEmpty():
             long = stored(counted_lookup_join(items, long_orders, ["order_id"], "semi").distinct(), "long-baskets")
             items = counted_lookup_join(items, long_orders, ["order_id"], "anti")
-        short = items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        # Rows multiply into pairs after this shuffle, so its partitions are not left to be merged by their size.
+        by_order = items.repartition(shuffle_width(lines.sparkSession), "order_id")
+        short = by_order.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
         return cls(short.select("products"), long)
 
     @cached_property
@@ -81,11 +83,6 @@ class Baskets:
         )
 
 
-def as_pair(one: str, other: str) -> list[Column]:
-    """Two product columns as ``product_a``, the smaller, and ``product_b``."""
-    return [F.least(one, other).alias("product_a"), F.greatest(one, other).alias("product_b")]
-
-
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair twice, as ``product_id`` and ``partner``, with its other columns."""
     others = [name for name in pairs.columns if name not in ("product_a", "product_b")]
@@ -118,4 +115,5 @@ def _pairs_in_long_baskets(long: DataFrame, short_pairs: DataFrame, min_baskets:
     among_recurring = balanced_join(spread, recurring.withColumnRenamed("product_id", "partner"), ["order_id"])
     among_recurring = among_recurring.where(F.col("product_id") < F.col("partner"))
 
-    return with_rare.drop("recurs").unionByName(among_recurring).select(*as_pair("product_id", "partner"))
+    pairs = with_rare.drop("recurs").unionByName(among_recurring)
+    return pairs.selectExpr("least(product_id, partner) AS product_a", "greatest(product_id, partner) AS product_b")

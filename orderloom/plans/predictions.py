@@ -46,7 +46,7 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, see
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, count: int = 10) -> DataFrame:
     """For each customer, products they had not bought by the cut-off, learned from all customers' purchases."""
     history = read_orders(spark, data_dir).where(F.col("order_date") < cutoff)
-    purchases = stored(recommendations.first_purchases(read_lines(spark, data_dir), history), "purchases")
+    purchases = stored(recommendations.purchases_of(read_lines(spark, data_dir), history), "purchases")
     return recommendations.recommend(purchases, recommendations.learn_rules(purchases), count)
 
 

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_number, month_start
+from orderloom.functions.dates import date_literal, month_number, month_start
 from orderloom.functions.money import rounded_total, sum_ticks
 from orderloom.operators.components import connected_components
 from orderloom.operators.quantiles import exact_quantiles
@@ -25,7 +25,7 @@ def customer_orders(orders: DataFrame) -> DataFrame:
 def with_recency(customers: DataFrame) -> DataFrame:
     """Add ``recency_days``, from each customer's ``last_order`` to the latest of all."""
     latest = customers.agg(F.max("last_order")).first()[0]
-    return customers.withColumn("recency_days", F.datediff(F.lit(latest).cast("date"), "last_order"))
+    return customers.withColumn("recency_days", F.datediff(date_literal(latest), "last_order"))
 
 
 def campaign_performance(orders: DataFrame) -> DataFrame:

@@ -14,7 +14,15 @@ from orderloom.workspace import stored
 
 SEPARATOR = "\t"
 
-_FORMAT = {"sep": SEPARATOR, "header": True, "quote": "", "mode": "PERMISSIVE", "recursiveFileLookup": True}
+_FORMAT = {
+    "sep": SEPARATOR,
+    "header": True,
+    "quote": "",
+    "mode": "PERMISSIVE",
+    "recursiveFileLookup": True,
+    # The parser needs a limit. More fields than this mean that a file lost its line breaks, and fail the job.
+    "maxColumns": 250_000,
+}
 
 
 def read_delivered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

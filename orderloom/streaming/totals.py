@@ -1,13 +1,11 @@
 """Streams that keep revenue totals: per city, per product and week, and per closed shipping day."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
-from orderloom.functions.dates import week_start
+from orderloom.functions.dates import date_literal, week_start
 from orderloom.functions.money import rounded_total, sum_ticks, to_ticks
 from orderloom.operators.order_join import pair_totals
 from orderloom.schemas import CITY_TOTALS, ORDER_LINES, record
@@ -140,8 +138,8 @@ class ClosedShipDays(StreamJob):
 
     def _is_closed(self, days: DataFrame) -> Column:
         """The newest day seen is always still open, so the open days tell how far the stream has come."""
-        newest: date | None = days.agg(F.max("ship_date")).first()[0]
-        return F.lit(False) if newest is None else F.datediff(F.lit(newest), "ship_date") > self._grace_days
+        newest = days.agg(F.max("ship_date")).first()[0]
+        return F.lit(False) if newest is None else F.datediff(date_literal(newest), "ship_date") > self._grace_days
 
 
 def _totals(lines: DataFrame, *keys: Column | str) -> DataFrame:

@@ -28,7 +28,7 @@ class CityReport:
     """Revenue per city of fixed ``lines`` and ``orders``, corrected by batches of order changes.
 
     A refresh takes each changed order's revenue away from where it was counted and adds it where the
-    order is now. Totals are kept in ticks, so the result equals a full recomputation exactly.
+    order is now. Totals are kept in ticks, so no rounding error builds up from refresh to refresh.
     """
 
     def __init__(self, lines: DataFrame, orders: DataFrame, path: str):

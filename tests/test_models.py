@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import chain, islice, permutations
 
 import numpy as np
 import pandas as pd
@@ -109,11 +109,13 @@ def test_recommendations_beat_the_best_sellers(spark):
 
 
 def test_recommendations_equal_ranking_the_whole_catalogue(spark, as_if_large, odd_dir):
-    bought = recommendations.first_purchases(read_lines(spark, odd_dir), read_orders(spark, odd_dir))
-    rules = recommendations.learn_rules(bought, span=2)
-    votes = {(product, partner): round(confidence * 1e9) for product, partner, confidence in rules.collect()}
-    owned = purchases(odd_dir, "order_date IS NOT NULL")
+    owned = purchases(odd_dir, "true")
     buyers = Counter(product for products in owned.values() for product in products)
+    votes = {
+        (product, partner): round(both / buyers[product] * recommendations.POINTS)
+        for (product, partner), both in Counter(chain(*(permutations(each, 2) for each in owned.values()))).items()
+        if both >= 3 and both / buyers[product] - buyers[partner] / len(owned) >= 0.1
+    }
 
     def ranking(products):
         points = {other: sum(votes.get((product, other), 0) for product in products) for other in buyers}
@@ -121,7 +123,8 @@ def test_recommendations_equal_ranking_the_whole_catalogue(spark, as_if_large, o
 
     expected = [(customer, *entry) for customer, products in owned.items() for entry in enumerate(ranking(products), 1)]
     assert votes
-    assert_rows(recommendations.recommend(bought, rules, count=4), expected)
+    bought = recommendations.purchases_of(read_lines(spark, odd_dir), read_orders(spark, odd_dir))
+    assert_rows(recommendations.recommend(bought, recommendations.learn_rules(bought), count=4), expected)
 
 
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark):
@@ -155,6 +158,11 @@ def test_a_steady_history_gives_a_steady_forecast(spark, days_of_history):
     assert forecasts == pytest.approx([2] * 10, rel=0.02)
 
 
+def test_a_placeholder_date_does_not_stop_the_forecast(spark):
+    orders = orders_frame(spark, {"state": "QK", "order_date": date.min})
+    assert_rows(forecast_orders(orders, FORECAST_START, 1), [("QK", FORECAST_START, 0, 0.0)])
+
+
 def test_planted_oddities_head_the_queue_for_their_own_reasons(spark):
     usual = {"city": "Ostby", "state": "QK", "payment_type": "CARD", "num_units": 2, "order_date": date(2024, 1, 1)}
     orders = [
