@@ -1,5 +1,7 @@
 """Clustering customers by recency, frequency and spend."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -22,9 +24,10 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     weighted grid whose size levels off as they grow in number. Each then goes to the nearest centre.
     Segments are numbered by their centre's spend, lowest first.
     """
-    totals = customer_orders(orders).groupBy("customer_id")
     totals = checkpointed(
-        totals.agg(
+        customer_orders(orders)
+        .groupBy("customer_id")
+        .agg(
             F.max("order_date").alias("last_order"),
             F.count("*").alias("order_rows"),
             F.greatest(rounded_total(sum_ticks(F.col("total_price"))), F.lit(0.0)).alias("spend"),
@@ -35,11 +38,7 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
         return customers.withColumn("segment", F.lit(0))
 
     point = _standardised(customers)
-    cell = F.array(*(F.rint(coordinate / _CELL) * _CELL for coordinate in point))
-    cells = customers.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
-    grid = checkpointed(cells).select(array_to_vector(F.col("cell")).alias("features"), "count")
-    centres = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=0.002).fit(grid).clusterCenters()
-
+    centres = _centres(customers, point, segments, seed)
     distances = (
         F.struct(
             sum((coordinate - float(middle)) ** 2 for coordinate, middle in zip(point, centre)).alias("distance"),
@@ -54,3 +53,13 @@ def _standardised(customers: DataFrame) -> list[Column]:
     logs = [F.log1p(name) for name in _MEASURES]
     moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     return [(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, moments)]
+
+
+def _centres(customers: DataFrame, point: list[Column], segments: int, seed: int) -> list[Sequence[float]]:
+    """With no more occupied cells than segments there is nothing to cluster, and each cell is a centre."""
+    cell = F.array(*(F.rint(coordinate / _CELL) * _CELL for coordinate in point))
+    grid = checkpointed(customers.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell"))
+    if grid.count() <= segments:
+        return [row.cell for row in grid.collect()]
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=0.002)
+    return k_means.fit(grid.withColumn("features", array_to_vector(F.col("cell")))).clusterCenters()

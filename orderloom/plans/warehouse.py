@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.plans import definitions as sql
 from orderloom.plans.pricing import PRICED_LINES_SQL
 from orderloom.reports.pricing import is_bulk, price_sheet, ships_on
+from orderloom.reports.revenue import by_city
 from orderloom.schemas import ORDER_HEADERS, ORDER_LINES
 from orderloom.sources.catalog import create_table, query_views, replace_contents, warehouse_schema
 from orderloom.sources.delivered import read_delivered
@@ -19,15 +20,27 @@ _log = logging.getLogger(__name__)
 
 
 def load_order_lines_table(
-    spark: SparkSession, path: str, table: str = "order_lines", location: str | None = None
+    spark: SparkSession, path: str, table: str = "order_lines", location: str | None = None, buckets: int | None = None
 ) -> DataFrame:
-    """Create the warehouse table of order lines if need be, and replace its contents from delivered files."""
-    return _load(read_delivered(spark, path, ORDER_LINES), table, location)
+    """Create the warehouse table of order lines if need be, and replace its contents from delivered files.
+
+    Given the same number of ``buckets`` at their creation, lines and orders later join without a shuffle.
+    """
+    return _load(read_delivered(spark, path, ORDER_LINES), table, location, buckets)
 
 
-def load_orders_table(spark: SparkSession, path: str, table: str = "orders", location: str | None = None) -> DataFrame:
+def load_orders_table(
+    spark: SparkSession, path: str, table: str = "orders", location: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Create the warehouse table of orders if need be, and replace its contents from delivered files."""
-    return _load(read_delivered(spark, path, ORDER_HEADERS), table, location)
+    return _load(read_delivered(spark, path, ORDER_HEADERS), table, location, buckets)
+
+
+def warehouse_city_revenue(
+    spark: SparkSession, lines_table: str = "order_lines", orders_table: str = "orders"
+) -> DataFrame:
+    """Revenue per city from the warehouse tables."""
+    return by_city(spark.table(lines_table), spark.table(orders_table))
 
 
 def publish_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -106,13 +119,13 @@ PRICE_SHEET_VIEW_SQL = f"{PRICED_LINES_SQL} WHERE num_units > 2 AND day(ship_dat
 
 def _publish(rows: DataFrame, table: str | None) -> DataFrame:
     if table:
-        return _load(rows, table, None)
+        return _load(rows, table)
     return _load(rows, f"scratch_{uuid.uuid4().hex}", scratch_path(rows.sparkSession, "table"))
 
 
-def _load(rows: DataFrame, table: str, location: str | None) -> DataFrame:
+def _load(rows: DataFrame, table: str, location: str | None = None, buckets: int | None = None) -> DataFrame:
     """Creates the table if need be, logs its row count after the load, and returns it."""
-    create_table(rows.sparkSession, table, warehouse_schema(rows.schema), location)
+    create_table(rows.sparkSession, table, warehouse_schema(rows.schema), location, buckets)
     row_count = replace_contents(rows, table)
     _log.info("Table %s holds %d rows after the load.", table, row_count)
     return rows.sparkSession.table(table)

@@ -1,9 +1,14 @@
 """Named tables and views in the session's catalog."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
+from orderloom.sources.files import check_replaceable
+from orderloom.workspace import hadoop_path
+
 
 def warehouse_schema(schema: StructType) -> StructType:
     """The schema as the warehouse declares it, where a date is a timestamp at midnight."""
@@ -12,17 +17,34 @@ def warehouse_schema(schema: StructType) -> StructType:
     )
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType, location: str | None = None) -> None:
-    """Create a persistent Parquet table unless it exists, at ``location`` or in the warehouse folder."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+def create_table(
+    spark: SparkSession, name: str, schema: StructType, location: str | None = None, buckets: int | None = None
+) -> None:
+    """Create an empty persistent Parquet table unless it exists, at ``location`` or in the warehouse folder.
+
+    Lines and orders that are stored in equally many ``buckets`` by order id join without a shuffle. All rows
+    of an order are then in one task, so leave it off where a single order can be a large part of a table.
+    """
+    clauses = [f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING parquet"]
+    if buckets:
+        clauses.append(f"CLUSTERED BY (order_id) INTO {buckets:d} BUCKETS")
+    if location:
+        clauses.append("LOCATION :location")
+        location = hadoop_path(spark, location)[1].toString()
+    spark.sql(" ".join(clauses), {"name": name, "location": location})
 
 
 def replace_contents(rows: DataFrame, name: str) -> int:
     """Replace all rows of a table, converting to its declared types, and return its new row count."""
     spark = rows.sparkSession
-    declared = [F.col(field.name).cast(field.dataType) for field in spark.table(name).schema]
-    rows.select(declared).write.insertInto(name, overwrite=True)
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
+    layout = json.loads(described.first()[0])
+    check_replaceable(rows, layout["location"])
+    rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in spark.table(name).schema))
+    if "num_buckets" in layout:
+        # Otherwise every task would write a file for every bucket.
+        rows = rows.repartition(layout["num_buckets"], *layout["bucket_columns"])
+    rows.write.insertInto(name, overwrite=True)
     return spark.table(name).count()
 
 

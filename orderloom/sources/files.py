@@ -24,7 +24,7 @@ def write_columnar(rows: DataFrame, path: str, file_format: str, files: int | No
 
     The rows are spread evenly over ``files`` files. With None each task writes its own, without a shuffle.
     """
-    _check_replaceable(rows, path)
+    check_replaceable(rows, path)
     spread = rows if files is None else rows.repartition(files)
     spread.write.save(path, format=file_format, mode="overwrite")
     return rows.sparkSession.read.load(path, format=file_format, schema=rows.schema)
@@ -36,7 +36,7 @@ def write_csv_by(rows: DataFrame, path: str, column: str, salt: Column | None =
     The value then stands only in the folder name, and must fit the file system's limit for a name.
     Empty text and null share a folder.
     """
-    _check_replaceable(rows, path)
+    check_replaceable(rows, path)
     # A null in the only column of a file would make a blank line, which readers skip.
     null_text = '""' if len(rows.columns) == 2 else ""
     _write_folders(rows, path, column, salt, "csv", mode="overwrite", nullValue=null_text, **_CSV_FORMAT)
@@ -63,8 +63,8 @@ def rows_per_file(dataset: DataFrame) -> DataFrame:
     return dataset.groupBy(part.alias("part")).agg(F.count("*").alias("row_count"))
 
 
-def _check_replaceable(rows: DataFrame, path: str) -> None:
-    """Spark clears a target before it reads anything, so input files that lie inside it would be lost."""
+def check_replaceable(rows: DataFrame, path: str) -> None:
+    """Refuse a target that holds input files of the rows, since Spark clears it before it reads anything."""
     system, target = hadoop_path(rows.sparkSession, path)
     if system.exists(target):
         folder = urlparse(target.toUri().toString())

@@ -111,6 +111,13 @@ def test_a_load_replaces_the_table_and_reports_its_rows(spark, tmp_path, caplog)
     assert_rows(spark.table("reloaded_lines"), [loaded] * 3)
 
 
+def test_a_table_is_not_loaded_over_its_own_delivery(spark, tmp_path):
+    lines, _ = deliver(tmp_path, [line(1, "1")], [])
+    with pytest.raises(ValueError, match="cannot be replaced"):
+        warehouse.load_order_lines_table(spark, lines, "misplaced_lines", location=lines)
+    assert read_delivered(spark, lines, ORDER_LINES).count() == 1
+
+
 def test_loaded_orders_keep_their_text_as_it_is(spark, tmp_path):
     _, orders = deliver(tmp_path, [], [order(1, ' "Ré" '), ORDER_HEADER])
     table = warehouse.load_orders_table(spark, orders, "text_orders", str(tmp_path / "table"))

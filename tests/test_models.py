@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.models import late_shipments, recommendations
 from orderloom.models.forecast import forecast_orders
 from orderloom.models.repeat_purchases import repeat_probabilities
+from orderloom.models.segments import segment_customers
 from orderloom.models.unusual_orders import score_orders
 from orderloom.plans import definitions as sql
 from orderloom.plans import predictions
@@ -94,6 +95,11 @@ def test_segments_describe_every_customer_of_odd_rows(spark, odd_dir):
     assert_matches_sql(result, odd_dir, described, expect_rows=True)
 
 
+def test_customers_who_are_all_alike_share_one_segment(spark):
+    orders = orders_frame(spark, *({"customer_id": customer, "order_date": CUTOFF} for customer in (1, 2)))
+    assert_rows(segment_customers(orders), [(1, 0, 1, 0.0, 0), (2, 0, 1, 0.0, 0)])
+
+
 def test_recommendations_beat_the_best_sellers(spark):
     data_dir = given_tables("sf0.1")
     earlier, later = purchases(data_dir, f"order_date < '{CUTOFF}'"), purchases(data_dir, f"order_date >= '{CUTOFF}'")

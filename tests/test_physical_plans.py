@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from orderloom.plans import extracts, invoices, pricing, products, quality, revenue
-from tests.support import write_text
+from orderloom.plans import extracts, invoices, pricing, products, quality, revenue, warehouse
+from tests.support import assert_rows, write_text
 
 
 @pytest.fixture
@@ -50,6 +50,17 @@ def test_the_rollup_adds_only_a_shuffle_of_subtotals_to_the_plain_city_report(sp
     assert steps(plain, "Exchange") == steps(rollup, "Exchange") - 1 == 4
 
 
+def test_bucketed_warehouse_tables_join_without_a_shuffle(spark, as_if_large, tmp_path, plan_of):
+    lines = write_text(tmp_path / "lines.txt", "header", *(f"1\t{order}\t\t\t\t\t\t1.5" for order in range(20)))
+    orders = write_text(tmp_path / "orders.txt", "header", *(f"{order}\t\t\t\tOstby" for order in range(20)))
+    warehouse.load_order_lines_table(spark, lines, "bucketed_lines", str(tmp_path / "it's here"), buckets=4)
+    warehouse.load_orders_table(spark, orders, "bucketed_orders", buckets=4)
+    result = warehouse.warehouse_city_revenue(spark, "bucketed_lines", "bucketed_orders")
+    assert re.findall(r"hashpartitioning\((\w+)", plan_of(result)) == ["city"]
+    assert_rows(result, [("Ostby", 30.0)])
+    assert len(list(tmp_path.glob("it's here/*.parquet"))) == 4
+
+
 def test_all_scenarios_are_priced_in_one_scan(spark, odd_dir, plan_of):
     assert read_schemas(plan_of(pricing.pricing_what_if(spark, odd_dir))) == ["total_price:double"]
 
