@@ -10,7 +10,7 @@ from orderloom.operators.order_join import pair_rows
 from orderloom.reports.shipping import LATE_AFTER_DAYS
 
 # Levels are hashed to this many coefficients, which fixes the model's size and lets it score unseen ones.
-_COEFFICIENTS = 2**17
+_COEFFICIENTS = 2**16
 
 
 def shipped_lines(lines: DataFrame, orders: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:

@@ -37,12 +37,12 @@ def score_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
         "customer_id",
         "order_date",
         *_MEASURED.values(),
-        *(F.round(surprises[name], 4).alias(f"{name}_surprise") for name in ASPECTS),
+        *(_four_decimals(surprises[name]).alias(f"{name}_surprise") for name in ASPECTS),
     )
     ranked = (F.struct(F.col(f"{name}_surprise").alias("surprise"), F.lit(name).alias("aspect")) for name in ASPECTS)
     return scored.withColumns(
         {
-            "score": F.round(sum(F.col(f"{name}_surprise") for name in ASPECTS), 4),
+            "score": _four_decimals(sum(F.col(f"{name}_surprise") for name in ASPECTS)),
             "main_reason": F.greatest(*ranked)["aspect"],
         }
     )
@@ -90,6 +90,11 @@ def _habits(described: DataFrame) -> DataFrame:
     )
 
 
+def _four_decimals(surprise: Column) -> Column:
+    """Hides float error that depends on the order of rows, at a fraction of the cost of ``round``."""
+    return F.rint(surprise * 10_000) / 10_000
+
+
 def _numeric_surprise(name: str, others: Column, overall_mean: float | None, overall_variance: float | None) -> Column:
     if not overall_variance:
         return F.lit(0.0)

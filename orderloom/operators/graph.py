@@ -4,7 +4,8 @@ A clique links all its members to one another with weight 1. It is handled throu
 never through its n² links, which keeps one huge group from swamping the graph.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from orderloom.operators.skew import balanced_join, counted_lookup_join, heavy_k
 from orderloom.session import BROADCAST_ROWS, shuffle_width
 from orderloom.workspace import checkpointed, stored
 
-_STEPS_PER_CHECKPOINT = 5
+_LEAST_LINKS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,17 +65,14 @@ def pagerank(graph: Graph, steps: int, damping: float) -> DataFrame:
     """Each linked ``node`` with its ``score`` after exactly ``steps`` updates from equal scores."""
     strengths = checkpointed(_strengths(graph))
     nodes = max(strengths.count(), 1)
-    spread = _spreader(graph, broadcast=nodes <= BROADCAST_ROWS.of(strengths.sparkSession))
     scores = strengths.withColumn("score", F.lit(1 / nodes))
     share = (F.col("score") / F.col("strength")).alias("share")
     score = ((1 - damping) / nodes + damping * F.sum("received")).alias("score")
     # Links are symmetric, so the weight that comes in is also the node's strength for the next step.
     strength = F.sum("weight").alias("strength")
-    for step in range(1, steps + 1):
-        scores = spread(scores.select("node", share)).groupBy("node").agg(strength, score)
-        # With cliques a step uses the scores three times, so the plan would triple at every step.
-        if graph.cliques is not None or step % _STEPS_PER_CHECKPOINT == 0:
-            scores = checkpointed(scores)
+    with _spreading(graph, broadcast=nodes <= BROADCAST_ROWS.of(scores.sparkSession)) as spread:
+        for _ in range(steps):
+            scores = checkpointed(spread(scores.select("node", share)).groupBy("node").agg(strength, score))
     return scores.select("node", "score")
 
 
@@ -97,18 +95,24 @@ def _strengths(graph: Graph) -> DataFrame:
     return weights.groupBy("node").agg(F.sum("weight").alias("strength")).where(F.col("strength") > 0)
 
 
-def _spreader(graph: Graph, broadcast: bool) -> Callable[[DataFrame], DataFrame]:
+@contextmanager
+def _spreading(graph: Graph, broadcast: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that sends each node's ``share`` along its links, giving ``node``, ``weight`` and ``received``.
 
-    The graph's heavy keys are found once, here, for all steps.
+    If the shares are few enough to ``broadcast``, no node has more links than that. The links are then
+    cached by receiver, and a step adds them up in place. Otherwise heavy nodes are found once for all steps.
     """
-    tables = [graph.links] if graph.cliques is None else [graph.links, graph.cliques]
-    heavy_nodes = set() if broadcast else set().union(*heavy_keys(["node"], *tables))
+    links, heavy_nodes = graph.links, set()
+    if broadcast:
+        tasks = min(links.count() // _LEAST_LINKS_PER_TASK + 1, shuffle_width(links.sparkSession))
+        links = links.repartition(tasks, "neighbour")
+    else:
+        heavy_nodes.update(*heavy_keys(["node"], *(rows for rows in (links, graph.cliques) if rows is not None)))
     heavy_cliques = set() if graph.cliques is None else heavy_keys(["clique"], graph.cliques)[0]
 
     def spread(shares: DataFrame) -> DataFrame:
         shares = F.broadcast(shares) if broadcast else shares
-        over_links = lookup_join(graph.links, shares, ["node"], heavy=heavy_nodes).select(
+        over_links = lookup_join(links, shares, ["node"], heavy=heavy_nodes).select(
             F.col("neighbour").alias("node"), "weight", (F.col("weight") * F.col("share")).alias("received")
         )
         if graph.cliques is None:
@@ -118,4 +122,8 @@ def _spreader(graph: Graph, broadcast: bool) -> Callable[[DataFrame], DataFrame]
         pooled = lookup_join(members, pools, ["clique"], heavy=heavy_cliques)
         return over_links.union(pooled.select("node", "weight", F.col("pool") - F.col("share")))
 
-    return spread
+    links.persist()
+    try:
+        yield spread
+    finally:
+        links.unpersist()

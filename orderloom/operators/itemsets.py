@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import counted_lookup_join, lookup_join
-from orderloom.workspace import stored
+from orderloom.session import BROADCAST_ROWS
+from orderloom.workspace import checkpointed, stored
 
 
 def frequent_sets(lines: DataFrame, frequent_pairs: DataFrame, min_baskets: int) -> DataFrame:
@@ -19,21 +20,18 @@ def frequent_sets(lines: DataFrame, frequent_pairs: DataFrame, min_baskets: int)
 
     ``frequent_pairs`` is what :meth:`Baskets.frequent_pairs` returns for the same threshold.
     """
-    level = stored(
-        frequent_pairs.select(F.array("product_a").alias("prefix"), F.col("product_b").alias("last"), "baskets"),
-        "frequent-sets",
-    )
+    level = checkpointed(frequent_pairs.selectExpr("array(product_a) AS prefix", "product_b AS last", "baskets"))
     levels = [level]
     projected = _baskets_within(lines, level)
-    while not level.isEmpty():
-        projected = stored(_keep_extensions(_advance(projected), level), "projected-baskets")
+    while sets := level.count():
+        projected = stored(_keep_extensions(_advance(projected), level, sets), "projected-baskets")
         counts = (
             _advance(projected)
             .select("prefix", F.explode("tail").alias("last"), "weight")
             .groupBy("prefix", "last")
             .agg(F.sum("weight").alias("baskets"))
         )
-        level = stored(counts.where(F.col("baskets") >= min_baskets), "frequent-sets")
+        level = checkpointed(counts.where(F.col("baskets") >= min_baskets))
         levels.append(level)
     return reduce(DataFrame.union, levels).select(F.array_append("prefix", F.col("last")).alias("products"), "baskets")
 
@@ -56,12 +54,16 @@ def _advance(projected: DataFrame) -> DataFrame:
     )
 
 
-def _keep_extensions(projected: DataFrame, level: DataFrame) -> DataFrame:
-    """Keep in each tail the products that are frequent together with its prefix. The next level needs two."""
+def _keep_extensions(projected: DataFrame, level: DataFrame, sets: int) -> DataFrame:
+    """Keep in each tail the products that form one of the level's ``sets`` with its prefix. Two are needed to go on."""
+    projected = projected.where(F.size("tail") >= 2)
     extensions = level.groupBy("prefix").agg(F.collect_list("last").alias("extensions"))
+    if sets <= BROADCAST_ROWS.of(level.sparkSession):
+        extensible = projected.join(F.broadcast(extensions), "prefix")
+    else:
+        extensible = lookup_join(projected, extensions, ["prefix"])
     return (
-        lookup_join(projected.where(F.size("tail") >= 2), extensions.where(F.size("extensions") >= 2), ["prefix"])
-        .select("prefix", F.array_intersect("tail", "extensions").alias("tail"), "weight")
+        extensible.select("prefix", F.array_intersect("tail", "extensions").alias("tail"), "weight")
         .where(F.size("tail") >= 2)
         .groupBy("prefix", "tail")
         .agg(F.sum("weight").alias("weight"))

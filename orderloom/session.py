@@ -1,7 +1,7 @@
 """Creating a Spark session and reading or briefly changing its settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -33,13 +33,8 @@ def build_session(master: str | None = None, hive: bool = False, settings: Mappi
 
     With ``hive``, warehouse tables are kept in the Hive metastore and outlive the application.
     """
-    builder = SparkSession.builder.appName("orderloom").config(
-        map={
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    settings = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
+    builder = SparkSession.builder.appName("orderloom").config(map=settings)
     if master:
         builder = builder.master(master)
     if hive:
@@ -66,3 +61,9 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have subfolders listed by one task per core. Spark's one task per folder costs more than the listing."""
+    cores = spark.sparkContext.defaultParallelism
+    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.functions.fields import parse_field
-from orderloom.session import BATCH_BYTES
+from orderloom.session import BATCH_BYTES, few_listing_tasks
 from orderloom.workspace import stored
 
 SEPARATOR = "\t"
@@ -27,7 +27,8 @@ _FORMAT = {
 
 def read_delivered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of the files at ``path``: a file, a pattern, or a folder with any subfolders."""
-    return _typed(spark.read.options(**_FORMAT).csv(path, schema=_as_text(schema)), schema)
+    with few_listing_tasks(spark):
+        return _typed(spark.read.options(**_FORMAT).csv(path, schema=_as_text(schema)), schema)
 
 
 def stream_delivered(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

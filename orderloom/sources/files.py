@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.session import scoped_settings
+from orderloom.session import few_listing_tasks, scoped_settings
 from orderloom.workspace import hadoop_path
 
 # Exported CSV has a header and semicolons between fields, and its values keep their outer spaces.
@@ -86,7 +86,5 @@ def _write_folders(rows: DataFrame, path: str, column: str, salt: Column | None,
 
 
 def _read_folders(spark: SparkSession, path: str, schema: StructType, file_format: str, **options) -> DataFrame:
-    """Folders are listed by one task per core instead of one task per folder."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with scoped_settings(spark, listing):
+    with few_listing_tasks(spark):
         return spark.read.load(path, format=file_format, schema=schema, **options).select(schema.names)
