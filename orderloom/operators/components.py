@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
-edges never grows, and the number of passes grows with the logarithm of the longest chain.
+edges never grows, and in practice the number of passes grows with the logarithm of the longest chain.
 """
 
 from collections.abc import Set

@@ -1,7 +1,7 @@
 """Finding keys that are too heavy for one task, and joining with their rows spread over all tasks.
 
 Adaptive execution alone is not enough here. It leaves a join unsplit when one side comes straight
-from an aggregation, and it judges by compressed bytes, in which a million copies of a row look small.
+from an aggregation, and it goes by compressed bytes, in which a million copies of a row look small.
 """
 
 from collections.abc import Sequence, Set
@@ -16,7 +16,7 @@ from orderloom.session import BROADCAST_ROWS, HEAVY_KEY_ROWS, shuffle_width
 # A key is heavy if it holds this share of its table, and enough rows to be worth splitting.
 HEAVY_SHARE = 0.002
 
-_SALT = "_salt"
+SALT = "_salt"
 
 
 def heavy_keys(keys: Sequence[str], *tables: DataFrame) -> list[set[int]]:
@@ -52,13 +52,23 @@ def salt_for(rows: DataFrame, keys: Sequence[str], heavy: Set[int]) -> Column:
     return F.when(is_among(keys, heavy), scattered).otherwise(0)
 
 
+def salted_sides(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy_left: Set[int], heavy_right: Set[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``SALT`` column. Joined on it as well as on the keys, they give the same pairs, spread out."""
+    if any(left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString() for key in keys):
+        raise TypeError("Join keys must have the same types on both sides, or equal keys hash differently.")
+    only_right = heavy_right - heavy_left
+    return _salted(left, keys, heavy_left, copied=only_right), _salted(right, keys, only_right, copied=heavy_left)
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: Sequence[Set[int]] | None = None
 ) -> DataFrame:
     """An inner join in which either side may have heavy keys. Pass ``heavy`` if those of both are already known."""
     left, right = _with_keys(left, keys), _with_keys(right, keys)
     heavy_left, heavy_right = heavy or heavy_keys(keys, left, right)
-    return _salted_join(left, right, keys, "inner", heavy_left, heavy_right - heavy_left)
+    return _salted_join(left, right, keys, "inner", heavy_left, heavy_right)
 
 
 def lookup_join(
@@ -90,21 +100,18 @@ def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, split_left: Set[int], split_right: Set[int]
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, heavy_left: Set[int], heavy_right: Set[int]
 ) -> DataFrame:
-    if any(left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString() for key in keys):
-        raise TypeError("Join keys must have the same types on both sides, or equal keys hash differently.")
-    if not split_left and not split_right:
-        return left.join(right, list(keys), how)
-    left = _salted(left, keys, split=split_left, copied=split_right)
-    right = _salted(right, keys, split=split_right, copied=split_left)
-    return left.join(right, [*keys, _SALT], how).drop(_SALT)
+    salted_left, salted_right = salted_sides(left, right, keys, heavy_left, heavy_right)
+    if heavy_left or heavy_right:
+        return salted_left.join(salted_right, [*keys, SALT], how).drop(SALT)
+    return left.join(right, list(keys), how)
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], split: Set[int], copied: Set[int]) -> DataFrame:
     """Give rows of ``split`` keys one salt of many, rows of ``copied`` keys every salt, and others 0."""
     own = salt_for(rows, keys, split)
     if not copied:
-        return rows.withColumn(_SALT, own)
+        return rows.withColumn(SALT, own)
     every = F.sequence(F.lit(0), F.lit(shuffle_width(rows.sparkSession) - 1))
-    return rows.withColumn(_SALT, F.explode(F.when(is_among(keys, copied), every).otherwise(F.array(own))))
+    return rows.withColumn(SALT, F.explode(F.when(is_among(keys, copied), every).otherwise(F.array(own))))

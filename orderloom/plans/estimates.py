@@ -1,4 +1,4 @@
-"""Jobs that trade a bounded error for a shuffle that doesn't grow with the data."""
+"""Jobs that accept a small error in return for summaries whose size doesn't grow with the data."""
 
 from collections.abc import Sequence
 

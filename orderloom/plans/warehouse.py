@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.skew import SALT, heavy_keys, salted_sides
 from orderloom.plans import definitions as sql
 from orderloom.plans.pricing import PRICED_LINES_SQL
 from orderloom.reports.pricing import is_bulk, price_sheet, ships_on
@@ -89,12 +90,16 @@ def run_sql(spark: SparkSession, text: str, data_dir: str | None = None) -> Data
 
 
 def lines_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line, once with the city of each matching order row.
-
-    Both sides come straight from a scan, which is the case in which adaptive execution splits a heavy order.
+    """Every line, once with the city of each matching order row, joined in SQL with heavy orders spread out."""
+    key = ["order_id"]
+    lines = read_lines(spark, data_dir).dropna(subset=key)
+    cities = read_orders(spark, data_dir).dropna(subset=key).select("order_id", "city")
+    lines, cities = salted_sides(lines, cities, key, *heavy_keys(key, lines, cities))
+    text = f"""
+        SELECT l.* EXCEPT ({SALT}), o.city
+        FROM salted_lines l INNER JOIN salted_cities o ON l.order_id = o.order_id AND l.{SALT} = o.{SALT}
     """
-    text = "SELECT l.*, o.city FROM loaded_lines l INNER JOIN loaded_orders o ON l.order_id = o.order_id"
-    return run_sql(spark, text, data_dir)
+    return query_views(spark, text, salted_lines=lines, salted_cities=cities)
 
 
 LINES_WITH_CITY_SQL = f"SELECT l.*, city FROM {sql.PAIRS}"

@@ -30,7 +30,9 @@ def create_table(
         clauses.append(f"CLUSTERED BY (order_id) INTO {buckets:d} BUCKETS")
     if location:
         clauses.append("LOCATION :location")
-        location = hadoop_path(spark, location)[1].toString()
+        system, folder = hadoop_path(spark, location)
+        system.mkdirs(folder)
+        location = folder.toString()
     spark.sql(" ".join(clauses), {"name": name, "location": location})
 
 

@@ -124,11 +124,11 @@ class ClosedShipDays(StreamJob):
         open_days = self._open.read(as_of=batch - 1)
         day = F.col("ship_date")
         reason = F.when(day.isNull(), "undated").when(day > F.col("arrived_on"), "future")
-        judged = lines.withColumn("reason", reason.when(self._is_closed(open_days), "late"))
-        self._set_aside.add(batch, judged.where(F.col("reason").isNotNull()))
+        sorted_out = lines.withColumn("reason", reason.when(self._is_closed(open_days), "late"))
+        self._set_aside.add(batch, sorted_out.where(F.col("reason").isNotNull()))
 
         days = checkpointed(
-            open_days.union(_totals(judged.where(F.col("reason").isNull()), "ship_date"))
+            open_days.union(_totals(sorted_out.where(F.col("reason").isNull()), "ship_date"))
             .groupBy("ship_date")
             .agg(F.sum("line_count").alias("line_count"), F.sum("ticks").alias("ticks"))
         )
