@@ -61,9 +61,12 @@ class BatchTable:
         self._write(batch, _WHOLE, rows)
 
     def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
+        if batch in self._folders(kind):
+            return
+        writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{batch:010d}-{kind}-{uuid.uuid4().hex}")
         if batch not in self._folders(kind):
-            writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.path}/{batch:010d}-{kind}-{uuid.uuid4().hex}")
+            raise OSError(f"Batch {batch} was written to {self.path}, but readers cannot find its _SUCCESS file.")
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:

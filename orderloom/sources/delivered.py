@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.functions.fields import parse_field
-from orderloom.session import BATCH_BYTES, few_listing_tasks
+from orderloom.session import few_listing_tasks
+from orderloom.sources.files import arriving_files
 from orderloom.workspace import stored
 
 SEPARATOR = "\t"
@@ -33,8 +34,7 @@ def read_delivered(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def stream_delivered(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The typed rows of files as they arrive in ``folder``."""
-    reader = spark.readStream.options(**_FORMAT, maxBytesPerTrigger=BATCH_BYTES.of(spark))
-    return _typed(reader.csv(folder, schema=_as_text(schema)), schema)
+    return _typed(arriving_files(spark).options(**_FORMAT).csv(folder, schema=_as_text(schema)), schema)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -5,9 +5,10 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from orderloom.session import few_listing_tasks, scoped_settings
+from orderloom.session import BATCH_BYTES, few_listing_tasks, scoped_settings
 from orderloom.workspace import hadoop_path
 
 # Exported CSV has a header and semicolons between fields, and its values keep their outer spaces.
@@ -19,6 +20,16 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of files as they arrive in a folder or its subfolders, in batches of bounded size.
+
+    By default Spark would skip a file that is moved in with a timestamp over a week older than the newest.
+    """
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES.of(spark), maxFileAge="36500d"
+    )
+
+
 def write_columnar(rows: DataFrame, path: str, file_format: str, files: int | None = None) -> DataFrame:
     """Replace everything at ``path`` by 'orc' or 'parquet' files, and return the written dataset.
 

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.session import BATCH_BYTES, BROADCAST_ROWS
+from orderloom.session import BROADCAST_ROWS
 from orderloom.sources.batch_table import BatchTable, Merge
+from orderloom.sources.files import arriving_files
+from orderloom.workspace import hadoop_path
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that arrive in ``folder`` or its subfolders."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES.of(spark))
-    return reader.schema(schema).parquet(folder)
+    return arriving_files(spark).schema(schema).parquet(folder)
 
 
 class BatchKeys:
@@ -52,6 +53,10 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as '5 minutes', or with None process what is there and stop."""
+        system, folder = hadoop_path(self.spark, self.folder)
+        if system.exists(folder) and system.listStatus(folder) and not system.exists(folder.suffix("/checkpoint")):
+            # Batch numbers would start again from 0, and new batches would be taken for repeats.
+            raise ValueError(f"{self.folder} holds files but no checkpoint. Use a new folder.")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return self._writer().option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 

@@ -1,5 +1,6 @@
 """The jobs that start from delivered files. The corrupted lines are made up for the tests."""
 
+import gzip
 import logging
 from datetime import date, datetime
 
@@ -45,6 +46,12 @@ def test_bad_fields_become_null_and_the_row_stays(spark, tmp_path):
     )
 
 
+def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
+    (tmp_path / "lines.txt.gz").write_bytes(gzip.compress(f"{LINE_HEADER}\r\n{line(1, '2.50')}\r\n".encode()))
+    assert_rows(read_delivered(spark, str(tmp_path), ORDER_LINES).select("order_id", "total_price"), [(1, 2.5)])
+    assert_rows(read_numbered_lines(spark, str(tmp_path)).drop("file_name"), [(1, LINE_HEADER), (2, line(1, "2.50"))])
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {name: [f"{name} {number}" if number % 7 else "" for number in range(900)] for name in ("a", "b")}
     for name, lines in files.items():

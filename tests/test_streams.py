@@ -1,5 +1,7 @@
 """The streaming jobs, stopped after every delivery and made to fail in the middle of batches."""
 
+import os
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -112,6 +114,26 @@ def test_repeats_are_dropped_however_late_and_corrections_stay(spark, any_batch_
     assert_rows(result.select("order_line", "num_units"), [(1, None), (1, 2), (2, None), (None, None)])
 
 
+def test_a_file_counts_even_if_it_arrives_with_an_old_timestamp(spark, tmp_path, lines, output):
+    for number in range(2):
+        lines.deliver(dict(order_line=number))
+        text_file = write_text(tmp_path / "texts" / f"{number}.txt", "header", str(number))
+        if number:
+            os.utime(lines.folder / "1.parquet", (1e9, 1e9))
+            os.utime(text_file, (1e9, 1e9))
+        distinct = streams.stream_distinct_lines(spark, lines.path, output)
+        priced = streams.stream_priced_files(spark, str(tmp_path / "texts"), str(tmp_path / "priced"))
+    assert (distinct.count(), priced.count()) == (2, 2)
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, lines, output):
+    lines.deliver(dict(order_line=1))
+    streams.stream_distinct_lines(spark, lines.path, output)
+    copy = shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ValueError, match="no checkpoint"):
+        streams.stream_distinct_lines(spark, lines.path, str(copy))
+
+
 def test_a_running_job_works_off_a_backlog_in_bounded_batches(spark, lines, output):
     for number in (1, 2, 1):
         lines.deliver(dict(order_line=number))

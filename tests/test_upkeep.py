@@ -47,6 +47,12 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,), (5,)])
 
 
+def test_a_batch_that_readers_would_not_find_is_an_error(spark, tmp_path):
+    path_read_as_a_pattern = str(tmp_path / "table[1]")
+    with pytest.raises(OSError, match="cannot find"):
+        BatchTable(spark, path_read_as_a_pattern, record(id=LongType())).add(0, spark.range(1))
+
+
 def test_compaction_bounds_what_readers_merge_and_keeps_earlier_versions(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), record(id=LongType()), lambda rows: rows.agg(F.sum("id").alias("id")), 2)
     for batch in range(5):
