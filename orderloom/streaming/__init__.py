@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-No row is ever too late here, so no watermark can expire state. What is bounded by the calendar and the
-catalogue lives in Spark's state store. What has to be remembered for ever, such as every line seen so
-far, lives in Parquet tables, where it costs storage and not executor memory.
+No row is dropped for being late, so no watermark can expire state. Running totals are bounded by the
+calendar, the catalogue or the map, and live in Spark's state store or in a small stored table. What has to
+be remembered for ever, such as every line seen so far, lives in Parquet tables, where it costs storage and
+not executor memory.
 """
