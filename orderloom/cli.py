@@ -6,8 +6,9 @@ import inspect
 import logging
 import os
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -19,7 +20,10 @@ from orderloom.session import build_session
 # A password on the command line would show in process listings and shell history.
 PASSWORD_VARIABLE = "ORDERLOOM_DB_PASSWORD"
 
+Job = Callable[..., DataFrame]
+
 _OPTION_TYPES = {
+    bool: {"action": argparse.BooleanOptionalAction},
     str: {"type": str},
     str | None: {"type": str},
     int: {"type": int},
@@ -31,10 +35,14 @@ _OPTION_TYPES = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all modules in ``orderloom.plans``, by name."""
+def jobs() -> dict[str, Job]:
+    """The jobs of all modules in ``orderloom.plans``, by name."""
     found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
-    modules = (importlib.import_module(module.name) for module in found)
+    return jobs_in(importlib.import_module(module.name) for module in found)
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The modules' public functions that take a session, by name."""
     return {
         name: function
         for module in modules
@@ -45,9 +53,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show the first rows of its result or save all of it."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``commands``, by default of :func:`jobs`, and show the first rows of its result or save all of it."""
+    parser = _parser(commands or jobs())
     options = vars(parser.parse_args(arguments))
     job = options.pop("job")
     master, hive, show, save = (options.pop(name) for name in ("master", "hive", "show", "save"))
@@ -68,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: error: {mistake}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     general = common.add_argument_group("general options")
     general.add_argument("--master", help="Spark master, unless spark-submit or spark-defaults.conf names one")
@@ -78,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="orderloom", description="Order analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name.replace("_", "-"),
