@@ -4,12 +4,10 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 edges never grows, and in practice the number of passes grows with the logarithm of the longest chain.
 """
 
-from collections.abc import Set
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import heavy_keys, lookup_join
+from orderloom.operators.skew import Heavy, heavy_keys, lookup_join
 from orderloom.session import HEAVY_KEY_ROWS
 from orderloom.workspace import checkpointed
 
@@ -32,10 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return checkpointed(roots.union(followers.select("high", F.coalesce("root", "low"))))
 
 
-def _hubs(edges: DataFrame, size: int) -> list[set[int]]:
+def _hubs(edges: DataFrame, size: int) -> list[Heavy]:
     """The heavy nodes among the low ends and among the high ends of ``size`` edges."""
     if size < HEAVY_KEY_ROWS.of(edges.sparkSession):
-        return [set(), set()]
+        return [{}, {}]
     return heavy_keys(["node"], *(edges.select(F.col(end).alias("node")) for end in ("low", "high")))
 
 
@@ -57,7 +55,7 @@ def _roots(edges: DataFrame) -> DataFrame:
         edges = checkpointed(_small_star(_large_star(edges, heavy_low), heavy_high))
 
 
-def _large_star(edges: DataFrame, heavy: Set[int]) -> DataFrame:
+def _large_star(edges: DataFrame, heavy: Heavy) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
     return lookup_join(edges.select("high", "low"), lowest, ["low"], "left", heavy).select(
@@ -65,7 +63,7 @@ def _large_star(edges: DataFrame, heavy: Set[int]) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, heavy: Set[int]) -> DataFrame:
+def _small_star(edges: DataFrame, heavy: Heavy) -> DataFrame:
     """Leave each node with only its lowest neighbour, and hand its other lower neighbours to that one."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     handed_over = F.col("low") != F.col("lowest")

@@ -13,8 +13,8 @@ _MERGE_GROUPS = 256
 def frequent_values(rows: DataFrame, column: str, share: float, error: float, by: Sequence[str] = ()) -> DataFrame:
     """The non-null values estimated to make up at least ``share`` of their ``by`` group.
 
-    Returns the ``by`` columns, ``column`` and ``occurrences``. An estimate is never too low, and too
-    high by at most ``error`` times the size of the group, so no value above ``share`` is missed.
+    Returns the ``by`` columns, ``column``, ``occurrences`` and ``share``. An estimate is never too low, and
+    too high by at most ``error`` times the size of the group, so no value above ``share`` is missed.
     """
     if not 0 < 2 * error < share <= 1:
         raise ValueError("share must be at most 1 and more than twice the error, which must be positive.")
@@ -34,6 +34,7 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float, by
             F.sum("size").alias("size"),
         )
         .select(*by, "size", F.inline("top"))
-        .where(F.col("count") / F.col("size") >= share)
-        .select(*by, F.col("item").alias(column), F.col("count").alias("occurrences"))
+        .withColumn("share", F.col("count") / F.col("size"))
+        .where(F.col("share") >= share)
+        .select(*by, F.col("item").alias(column), F.col("count").alias("occurrences"), "share")
     )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import balanced_join, counted_lookup_join, heavy_keys, lookup_join
+from orderloom.operators.skew import balanced_join, counted_lookup_join, heavy_in_any, heavy_keys, lookup_join
 from orderloom.session import BROADCAST_ROWS, shuffle_width
 from orderloom.workspace import checkpointed, stored
 
@@ -102,13 +102,14 @@ def _spreading(graph: Graph, broadcast: bool) -> Iterator[Callable[[DataFrame],
     If the shares are few enough to ``broadcast``, no node has more links than that. The links are then
     cached by receiver, and a step adds them up in place. Otherwise heavy nodes are found once for all steps.
     """
-    links, heavy_nodes = graph.links, set()
+    links, heavy_nodes = graph.links, {}
     if broadcast:
         tasks = min(links.count() // _LEAST_LINKS_PER_TASK + 1, shuffle_width(links.sparkSession))
         links = links.repartition(tasks, "neighbour")
     else:
-        heavy_nodes.update(*heavy_keys(["node"], *(rows for rows in (links, graph.cliques) if rows is not None)))
-    heavy_cliques = set() if graph.cliques is None else heavy_keys(["clique"], graph.cliques)[0]
+        tables = (rows for rows in (links, graph.cliques) if rows is not None)
+        heavy_nodes = heavy_in_any(*heavy_keys(["node"], *tables))
+    heavy_cliques = {} if graph.cliques is None else heavy_keys(["clique"], graph.cliques)[0]
 
     def spread(shares: DataFrame) -> DataFrame:
         shares = F.broadcast(shares) if broadcast else shares

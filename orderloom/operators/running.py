@@ -5,12 +5,12 @@ the sort order. Every range is scanned on its own, and one summary row per range
 and the following value across the cuts.
 """
 
-from collections.abc import Sequence, Set
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import heavy_keys, is_among
+from orderloom.operators.skew import Heavy, heavy_keys, is_among
 from orderloom.workspace import checkpointed
 
 
@@ -20,7 +20,7 @@ def scan_in_order(
     order: Sequence[str],
     sums: Sequence[str] = (),
     leads: Sequence[str] = (),
-    heavy: Set[int] | None = None,
+    heavy: Heavy | None = None,
 ) -> DataFrame:
     """Go through each ``group`` in ascending ``order`` and add columns to its rows.
 

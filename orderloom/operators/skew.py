@@ -4,7 +4,8 @@ Adaptive execution alone is not enough here. It leaves a join unsplit when one s
 from an aggregation, and it goes by compressed bytes, in which a million copies of a row look small.
 """
 
-from collections.abc import Sequence, Set
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,34 +14,58 @@ from pyspark.sql import functions as F
 from orderloom.operators.frequent import frequent_values
 from orderloom.session import BROADCAST_ROWS, HEAVY_KEY_ROWS, shuffle_width
 
-# A key is heavy if it holds this share of its table, and enough rows to be worth splitting.
-HEAVY_SHARE = 0.002
+# The hashes of heavy keys, each with the number of tasks to spread it over.
+Heavy = Mapping[int, int]
 
 SALT = "_salt"
 
+# A narrower shuffle is searched as finely as one of this width, which costs no more.
+_LEAST_WIDTH = 250
 
-def heavy_keys(keys: Sequence[str], *tables: DataFrame) -> list[set[int]]:
-    """For each table, the hashes of its heavy keys: at most 800, whatever the size of the table.
+# The smallest share of a table that Spark's largest sketch can tell.
+_LEAST_SHARE = 1e-5
+
+
+def heavy_keys(keys: Sequence[str], *tables: DataFrame) -> list[Heavy]:
+    """For each table, the keys that would fill half a shuffle partition: at most four per partition, or 800.
 
     Runs one job, which reads only the key columns. The answer steers where rows are processed and
     never which rows come out, so neither a hash collision nor a rough estimate can do harm.
     """
+    spark = tables[0].sparkSession
+    width = shuffle_width(spark)
+    fineness = max(width, _LEAST_WIDTH)
+    share = max(0.5 / fineness, _LEAST_SHARE)
     hashes = (
         table.select(F.lit(position).alias("position"), F.xxhash64(*keys).alias("key"))
         for position, table in enumerate(tables)
     )
-    found = frequent_values(reduce(DataFrame.union, hashes), "key", HEAVY_SHARE, error=0.00075, by=["position"])
-    heavy = found.where(F.col("occurrences") >= HEAVY_KEY_ROWS.of(found.sparkSession)).collect()
-    return [{row.key for row in heavy if row.position == position} for position in range(len(tables))]
+    # Finer sketches are fed fewer rows, so that what each task sends stays small.
+    fed = _LEAST_WIDTH / fineness
+    hashes = reduce(DataFrame.union, hashes).sample(fed, seed=0)
+    found = frequent_values(hashes, "key", share, error=0.375 * share, by=["position"])
+    heavy = found.where(F.col("occurrences") >= fed * HEAVY_KEY_ROWS.of(spark)).collect()
+
+    def tasks(held: float) -> int:
+        return min(width, 4 ** math.ceil(1 + math.log(held / share, 4)))
+
+    return [{row.key: tasks(row.share) for row in heavy if row.position == position} for position in range(len(tables))]
 
 
-def is_among(keys: Sequence[str], hashes: Set[int]) -> Column:
+def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     """Whether the row's key is one of those that :func:`heavy_keys` returned."""
-    return F.xxhash64(*keys).isin(sorted(hashes))
+    # As SQL text, since ``isin`` would call into the JVM once per value.
+    columns, listed = ", ".join(f"`{key}`" for key in keys), ", ".join(f"{value}L" for value in sorted(hashes))
+    return F.expr(f"xxhash64({columns}) IN ({listed})") if listed else F.lit(False)
 
 
-def salt_for(rows: DataFrame, keys: Sequence[str], heavy: Set[int]) -> Column:
-    """A number that scatters the rows of ``heavy`` keys over all shuffle partitions, and is 0 for other rows.
+def heavy_in_any(*found: Heavy) -> Heavy:
+    """The keys that are heavy in any of several tables, each with its widest spread."""
+    return {key: max(heavy.get(key, 0) for heavy in found) for heavy in found for key in heavy}
+
+
+def salt_for(rows: DataFrame, keys: Sequence[str], heavy: Heavy) -> Column:
+    """A number that scatters the rows of each ``heavy`` key over its tasks, and is 0 for other rows.
 
     It depends on the row's values and on the partition it comes from. That separates even exact copies,
     and unlike a random salt it comes out the same when a lost task is run again.
@@ -48,22 +73,25 @@ def salt_for(rows: DataFrame, keys: Sequence[str], heavy: Set[int]) -> Column:
     if not heavy:
         return F.lit(0)
     hashable = [rows[name] for name, kind in rows.dtypes if "map<" not in kind]
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(shuffle_width(rows.sparkSession)))
+    scattered = F.pmod(F.hash(F.spark_partition_id(), *hashable), _tasks(keys, heavy))
     return F.when(is_among(keys, heavy), scattered).otherwise(0)
 
 
 def salted_sides(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy_left: Set[int], heavy_right: Set[int]
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy_left: Heavy, heavy_right: Heavy
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables with a ``SALT`` column. Joined on it as well as on the keys, they give the same pairs, spread out."""
     if any(left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString() for key in keys):
         raise TypeError("Join keys must have the same types on both sides, or equal keys hash differently.")
-    only_right = heavy_right - heavy_left
-    return _salted(left, keys, heavy_left, copied=only_right), _salted(right, keys, only_right, copied=heavy_left)
+    # The rows of a key that is heavy on both sides multiply, so it gets all tasks.
+    width = shuffle_width(left.sparkSession)
+    on_left = {key: width if key in heavy_right else tasks for key, tasks in heavy_left.items()}
+    on_right = {key: tasks for key, tasks in heavy_right.items() if key not in heavy_left}
+    return _salted(left, keys, on_left, copied=on_right), _salted(right, keys, on_right, copied=on_left)
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: Sequence[Set[int]] | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: Sequence[Heavy] | None = None
 ) -> DataFrame:
     """An inner join in which either side may have heavy keys. Pass ``heavy`` if those of both are already known."""
     left, right = _with_keys(left, keys), _with_keys(right, keys)
@@ -72,7 +100,7 @@ def balanced_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: Set[int] | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: Heavy | None = None
 ) -> DataFrame:
     """Join rows that may have heavy keys, null included, to a table with one or a few rows per key.
 
@@ -82,7 +110,7 @@ def lookup_join(
         raise ValueError(f"A lookup cannot be a {how!r} join.")
     if heavy is None:
         (heavy,) = heavy_keys(keys, rows)
-    return _salted_join(rows, _with_keys(lookup, keys), keys, how, heavy, set())
+    return _salted_join(rows, _with_keys(lookup, keys), keys, how, heavy, {})
 
 
 def counted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -100,7 +128,7 @@ def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, heavy_left: Set[int], heavy_right: Set[int]
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, heavy_left: Heavy, heavy_right: Heavy
 ) -> DataFrame:
     salted_left, salted_right = salted_sides(left, right, keys, heavy_left, heavy_right)
     if heavy_left or heavy_right:
@@ -108,10 +136,16 @@ def _salted_join(
     return left.join(right, list(keys), how)
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], split: Set[int], copied: Set[int]) -> DataFrame:
+def _salted(rows: DataFrame, keys: Sequence[str], split: Heavy, copied: Heavy) -> DataFrame:
     """Give rows of ``split`` keys one salt of many, rows of ``copied`` keys every salt, and others 0."""
     own = salt_for(rows, keys, split)
     if not copied:
         return rows.withColumn(SALT, own)
-    every = F.sequence(F.lit(0), F.lit(shuffle_width(rows.sparkSession) - 1))
+    every = F.sequence(F.lit(0), _tasks(keys, copied) - 1)
     return rows.withColumn(SALT, F.explode(F.when(is_among(keys, copied), every).otherwise(F.array(own))))
+
+
+def _tasks(keys: Sequence[str], heavy: Heavy) -> Column:
+    """The number of tasks for a heavy key. Only a handful of different numbers occur."""
+    tiers = {tasks: [key for key in heavy if heavy[key] == tasks] for tasks in set(heavy.values())}
+    return F.coalesce(*(F.when(is_among(keys, hashes), tasks) for tasks, hashes in tiers.items()))

@@ -15,8 +15,9 @@ from orderloom.operators.order_join import pair_totals
 from orderloom.operators.quantiles import exact_medians, exact_quantiles
 from orderloom.operators.ranges import count_up_to
 from orderloom.operators.running import scan_in_order
-from orderloom.operators.skew import balanced_join, counted_lookup_join, heavy_keys, is_among, lookup_join
+from orderloom.operators.skew import balanced_join, counted_lookup_join, heavy_keys, is_among, lookup_join, salt_for
 from orderloom.schemas import record
+from orderloom.session import scoped_settings
 from tests.support import assert_rows, frame
 
 
@@ -42,6 +43,18 @@ def test_heavy_keys_are_found_per_table(spark, as_if_large):
     assert found == [{1, None}, {2}]
 
 
+def test_the_wider_the_shuffle_the_lighter_the_keys_that_are_spread(spark, as_if_large):
+    rows = spark.range(10**6).selectExpr("CASE WHEN id % 1000 = 0 THEN -1 WHEN id % 3 = 0 THEN -2 ELSE id END key", "id")
+    assert [list(heavy.values()) for heavy in heavy_keys(["key"], rows)] == [[8]]
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 2000}):
+        (heavy,) = heavy_keys(["key"], rows)
+        (evenly,) = heavy_keys(["key"], rows.selectExpr("id % 5000 AS key"))
+    salts = rows.withColumn("salt", salt_for(rows, ["key"], heavy)).groupBy(F.least("key", F.lit(0)))
+    assert_rows(salts.agg(F.count_distinct("salt")), [(-2, 2000), (-1, min(heavy.values())), (0, 1)])
+    assert 16 <= min(heavy.values()) <= 64
+    assert len(evenly) <= 4 * 2000
+
+
 @pytest.mark.parametrize("right_heavy_key", [1, 2])
 def test_balanced_join_equals_the_plain_join(spark, as_if_large, right_heavy_key):
     left, right = skewed(spark, 1, "a").drop("id"), skewed(spark, right_heavy_key, "b", seed=1).drop("id")
@@ -100,7 +113,7 @@ def test_quantiles_are_values_of_the_column(spark, as_if_large):
 def test_frequent_values_stay_within_their_error(spark):
     values = spark.range(0, 200_000, 1, 5).select(F.floor(F.pow(10**6, F.pmod(F.hash("id"), 10**6) / 10**6)).alias("v"))
     exact = Counter(row.v for row in values.collect())
-    found = dict(frequent_values(values, "v", share=0.01, error=0.002).collect())
+    found = dict(frequent_values(values, "v", share=0.01, error=0.002).drop("share").collect())
     assert len(exact) > 50_000
     assert {value for value, count in exact.items() if count >= 2000} <= set(found)
     assert all(1600 <= exact[value] <= estimate <= exact[value] + 400 for value, estimate in found.items())
