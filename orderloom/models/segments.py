@@ -13,16 +13,15 @@ from orderloom.workspace import checkpointed
 
 _MEASURES = ("recency_days", "order_rows", "spend")
 
-# For training, customers are pooled in grid cells of this many standard deviations a side.
-_CELL = 0.02
+Centre = Sequence[float]
 
 
 def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each customer's recency, order rows and spend (at least 0), and a ``segment`` numbered from 0.
 
-    K-means runs on the standardised logarithms of the three. All customers take part, pooled in a fine
-    weighted grid whose size levels off as they grow in number. Each then goes to the nearest centre.
-    Segments are numbered by their centre's spend, lowest first.
+    K-means runs on the standardised logarithms of the three. All customers take part, as distinct points
+    weighted by their number, and each goes to the nearest centre. No segment stays empty unless there are
+    fewer points than segments. Segments are numbered by their centre's spend, lowest first.
     """
     totals = checkpointed(
         customer_orders(orders)
@@ -38,15 +37,8 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
         return customers.withColumn("segment", F.lit(0))
 
     point = _standardised(customers)
-    centres = _centres(customers, point, segments, seed)
-    distances = (
-        F.struct(
-            sum((coordinate - float(middle)) ** 2 for coordinate, middle in zip(point, centre)).alias("distance"),
-            F.lit(number).alias("segment"),
-        )
-        for number, centre in enumerate(sorted(centres, key=lambda centre: centre[-1]))
-    )
-    return customers.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    centres = sorted(_centres(customers, point, segments, seed), key=lambda centre: centre[-1])
+    return customers.withColumn("segment", _nearest(point, centres)["segment"])
 
 
 def _standardised(customers: DataFrame) -> list[Column]:
@@ -55,11 +47,30 @@ def _standardised(customers: DataFrame) -> list[Column]:
     return [(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, moments)]
 
 
-def _centres(customers: DataFrame, point: list[Column], segments: int, seed: int) -> list[Sequence[float]]:
-    """With no more occupied cells than segments there is nothing to cluster, and each cell is a centre."""
-    cell = F.array(*(F.rint(coordinate / _CELL) * _CELL for coordinate in point))
-    grid = checkpointed(customers.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell"))
-    if grid.count() <= segments:
-        return [row.cell for row in grid.collect()]
-    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=0.002)
-    return k_means.fit(grid.withColumn("features", array_to_vector(F.col("cell")))).clusterCenters()
+def _centres(customers: DataFrame, point: list[Column], segments: int, seed: int) -> list[Centre]:
+    points = checkpointed(customers.groupBy(F.array(*point).alias("point")).count().sortWithinPartitions("point"))
+    # The default solver fails when there are fewer points than segments.
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=1e-5, solver="row")
+    centres = k_means.fit(points.withColumn("features", array_to_vector(F.col("point")))).clusterCenters()
+
+    # K-means may end with a centre that nobody is nearest to. The point that is served worst takes its place.
+    coordinates = [F.col("point")[axis] for axis in range(len(point))]
+    while True:
+        placed = points.select("point", _nearest(coordinates, centres).alias("nearest")).groupBy("nearest.segment")
+        farthest = dict(placed.agg(F.max(F.struct("nearest.distance", "point"))).collect())
+        centres, worst = [centres[segment] for segment in sorted(farthest)], max(farthest.values())
+        if len(centres) == segments or not worst.distance:
+            return centres
+        centres.append(worst.point)
+
+
+def _nearest(point: list[Column], centres: list[Centre]) -> Column:
+    """The squared ``distance`` to the nearest centre, and its number as ``segment``."""
+    choices = (
+        F.struct(
+            sum((coordinate - float(middle)) ** 2 for coordinate, middle in zip(point, centre)).alias("distance"),
+            F.lit(number).alias("segment"),
+        )
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*choices))

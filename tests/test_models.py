@@ -95,6 +95,15 @@ def test_segments_describe_every_customer_of_odd_rows(spark, odd_dir):
     assert_matches_sql(result, odd_dir, described, expect_rows=True)
 
 
+def test_two_tight_groups_of_customers_still_fill_five_settled_segments(spark):
+    prices = [base + cents / 100 for base in (50, 900) for cents in range(100)]
+    rows = ({"customer_id": number, "order_date": CUTOFF, "total_price": price} for number, price in enumerate(prices))
+    spend, segment = np.array(segment_customers(orders_frame(spark, *rows)).select("spend", "segment").collect()).T
+    assert set(segment) == set(range(5))
+    means = np.array([np.log1p(spend[segment == number]).mean() for number in range(5)])
+    assert (abs(np.log1p(spend)[:, None] - means).argmin(axis=1) == segment).mean() >= 0.95
+
+
 def test_customers_who_are_all_alike_share_one_segment(spark):
     orders = orders_frame(spark, *({"customer_id": customer, "order_date": CUTOFF} for customer in (1, 2)))
     assert_rows(segment_customers(orders), [(1, 0, 1, 0.0, 0), (2, 0, 1, 0.0, 0)])
