@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_number, month_start
 from orderloom.functions.pricing import CURRENT_TARIFF, Tariff
-from orderloom.operators.order_join import pair_totals
-from orderloom.operators.skew import lookup_join
 from orderloom.reports.customers import customer_orders
 
 # A HyperLogLog sketch of 2^14 buckets takes at most 16 kB and has a standard error of 0.8%.
@@ -18,18 +16,18 @@ SKETCH_BITS = 14
 def city_reach(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per city, the exact number of lines and the estimated numbers of distinct customers and products.
 
-    Customers and products are gathered apart, so that an order's customers never multiply its products.
+    Each table is read once and reduced to a count and a sketch per order before the one join. So an order's
+    customers never multiply its products, and the largest order weighs no more than a sketch.
     """
-    line_counts = lines.groupBy("order_id").agg(F.count("*").alias("line_count"))
-    buyers = lookup_join(orders.select("order_id", "city", "customer_id"), line_counts, ["order_id"])
-    bought = pair_totals(lines, orders, ["city"], ["product_id"], sums={}).select("city", "product_id").distinct()
+    bought = lines.groupBy("order_id").agg(F.count("*").alias("lines"), _sketch("product_id").alias("products"))
+    placed = orders.groupBy("order_id", "city").agg(F.count("*").alias("copies"), _sketch("customer_id").alias("buyers"))
     return (
-        buyers.unionByName(bought, allowMissingColumns=True)
+        bought.join(placed, "order_id")
         .groupBy("city")
         .agg(
-            F.sum("line_count").alias("line_count"),
-            _estimate(_sketch("customer_id")).alias("customers"),
-            _estimate(_sketch("product_id")).alias("products"),
+            F.sum(F.col("lines") * F.col("copies")).alias("line_count"),
+            _estimate(F.hll_union_agg("buyers")).alias("customers"),
+            _estimate(F.hll_union_agg("products")).alias("products"),
         )
     )
 

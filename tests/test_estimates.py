@@ -32,6 +32,11 @@ def test_customers_and_products_per_city(spark, data_dir):
     }
 
 
+def test_an_order_with_many_customers_and_products_is_not_multiplied_out(spark):
+    rows = spark.range(300_000).selectExpr("id div 300000 order_id", "id product_id", "id customer_id", "'Ostby' city")
+    assert city_reach(rows, rows).collect() == [("Ostby", 300_000**2, near(300_000), near(300_000))]
+
+
 def test_bill_percentiles_are_bills_near_their_position(spark, data_dir):
     text = f"""
         SELECT {sql.month("bill_date")}, list_sort(list({sql.bill("total_price")}))
