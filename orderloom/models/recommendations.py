@@ -28,7 +28,7 @@ def learn_rules(purchases: DataFrame, min_buyers: int = 3, min_gain: float = 0.1
     by ``min_gain``. The counts are exact; all that a customer has bought is taken as one basket.
     """
     baskets = Baskets.of(purchases.withColumnRenamed("customer_id", "order_id"))
-    buyers = checkpointed(baskets.product_counts())
+    buyers = baskets.product_counts
     pairs = both_directions(baskets.frequent_pairs(min_buyers))
     pairs = counted_lookup_join(pairs, buyers.toDF("product_id", "buyers"), ["product_id"])
     pairs = counted_lookup_join(pairs, buyers.toDF("partner", "partner_buyers"), ["partner"])

@@ -1,11 +1,11 @@
 """Which products are ordered together. A basket is the set of distinct products of one order.
 
-A basket of n products holds n²/2 pairs, so baskets are kept in two forms. A short order becomes one
-list, whose pairs go straight into a running count before anything is shuffled. A long order stays one
-row per product and is never gathered in a task. Results are exact and cover both.
+A basket of n products holds n²/2 pairs, so pairs go straight into a running count before anything is
+shuffled, and products that are too rare to matter are dropped before any is formed. A short order becomes
+one list. A long one is never gathered in a task, and is paired in blocks. Results are exact and cover both.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,74 +13,66 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.skew import balanced_join, counted_lookup_join, lookup_join
 from orderloom.session import shuffle_width
-from orderloom.workspace import stored
+from orderloom.workspace import checkpointed, stored
 
 # The most lines that an order may have to be held as one list.
 SHORT_ORDER_LINES = 500
 
+# A long basket is paired in blocks of about this many products.
+BLOCK_PRODUCTS = 500
+
 
 @dataclass(frozen=True)
 class Baskets:
-    """``short`` has one sorted ``products`` list per basket. ``long`` has ``order_id`` and ``product_id``."""
+    """``count`` baskets as rows of ``order_id`` and ``product_id``, which may repeat in ``short`` only."""
 
     short: DataFrame
     long: DataFrame | None
+    count: int
 
     @classmethod
     def of(cls, lines: DataFrame, short_order_lines: int = SHORT_ORDER_LINES) -> "Baskets":
         """The baskets of the lines. Rows without an order id or a product id belong to none."""
         items = lines.select("order_id", "product_id").dropna()
-        sizes = items.groupBy("order_id").count()
-        long_orders = stored(sizes.where(F.col("count") > short_order_lines).select("order_id"), "long-orders")
-        long = None
-        if not long_orders.isEmpty():
-            long = stored(counted_lookup_join(items, long_orders, ["order_id"], "semi").distinct(), "long-baskets")
-            items = counted_lookup_join(items, long_orders, ["order_id"], "anti")
-        # Rows multiply into pairs after this shuffle, so its partitions are not left to be merged by their size.
-        by_order = items.repartition(shuffle_width(lines.sparkSession), "order_id")
-        short = by_order.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        return cls(short.select("products"), long)
+        # A row for each long order, and one under a null id for all the short ones together.
+        own_row = F.when(F.col("count") > short_order_lines, F.col("order_id")).alias("order_id")
+        orders = checkpointed(items.groupBy("order_id").count().groupBy(own_row).count())
+        count, long_count = orders.agg(F.sum("count"), F.count("order_id")).first()
+        if not long_count:
+            return cls(items, None, count or 0)
+        long_orders = orders.select("order_id")
+        long = stored(counted_lookup_join(items, long_orders, ["order_id"], "semi").distinct(), "long-baskets")
+        return cls(counted_lookup_join(items, long_orders, ["order_id"], "anti"), long, count)
 
     @cached_property
-    def count(self) -> int:
-        """The number of baskets."""
-        short = self._short_counts.agg(F.sum("opened")).first()[0] or 0
-        return short if self.long is None else short + self.long.select("order_id").distinct().count()
-
     def product_counts(self) -> DataFrame:
         """Each ``product_id`` with the number of ``baskets`` that hold it."""
-        alone = self._short_counts.where(F.col("product_a") == F.col("product_b"))
-        counts = alone.select(F.col("product_a").alias("product_id"), "baskets")
-        if self.long is None:
-            return counts
-        counts = counts.unionByName(self.long.select("product_id", F.lit(1).alias("baskets")))
-        return counts.groupBy("product_id").agg(F.sum("baskets").alias("baskets"))
+        members = self.short.distinct() if self.long is None else self.short.distinct().unionByName(self.long)
+        return checkpointed(members.groupBy("product_id").agg(F.count("*").alias("baskets")))
 
     def short_pairs(self) -> DataFrame:
         """``product_a`` < ``product_b`` with the number of short ``baskets`` that they share."""
-        return self._short_counts.where(F.col("product_a") < F.col("product_b")).drop("opened")
+        pairs = _pairs_within(_lists(self.short, "order_id"))
+        return stored(pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("baskets")), "basket-counts")
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """``product_a`` < ``product_b`` that share at least ``min_baskets``, with their number of ``baskets``."""
-        pairs = self.short_pairs()
-        if self.long is not None:
-            in_long = _pairs_in_long_baskets(self.long, pairs, min_baskets)
+        pruned = self.without_rare_products(min_baskets)
+        pairs = pruned.short_pairs()
+        if pruned.long is not None:
+            in_long = _pairs_in_long_baskets(pruned.long, pairs, min_baskets)
             pairs = pairs.unionByName(in_long.withColumn("baskets", F.lit(1)))
             pairs = pairs.groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets"))
         return pairs.where(F.col("baskets") >= min_baskets)
 
-    @cached_property
-    def _short_counts(self) -> DataFrame:
-        """One pass counts pairs, products (as pairs with themselves) and baskets (by the product that opens them)."""
-        members = self.short.select("products", F.posexplode("products").alias("position", "product_a"))
-        from_here_on = F.slice("products", F.col("position") + 1, F.size("products"))
-        opens_basket = (F.col("position") == 0) & (F.col("product_a") == F.col("product_b"))
-        return stored(
-            members.select("position", "product_a", F.explode(from_here_on).alias("product_b"))
-            .groupBy("product_a", "product_b")
-            .agg(F.count("*").alias("baskets"), F.count_if(opens_basket).alias("opened")),
-            "basket-counts",
+    def without_rare_products(self, min_baskets: int) -> "Baskets":
+        """Drop the products that are in fewer than ``min_baskets``, since none of their pairs can be in more."""
+        frequent = self.product_counts.where(F.col("baskets") >= min_baskets).select("product_id")
+        short, long = (
+            None if items is None else counted_lookup_join(items, frequent, ["product_id"], "semi")
+            for items in (self.short, self.long)
         )
+        return replace(self, short=short, long=long)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -93,27 +85,54 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*directions)), *others)
 
 
+def _lists(items: DataFrame, *keys: str) -> DataFrame:
+    """The sorted ``products`` of each group.
+
+    Rows multiply into pairs after this shuffle, so its partitions are not left to be merged by their size.
+    """
+    gathered = items.repartition(shuffle_width(items.sparkSession), *keys).groupBy(*keys)
+    return gathered.agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+
+
+def _pairs_within(lists: DataFrame) -> DataFrame:
+    members = lists.select("products", F.posexplode("products").alias("position", "product_a"))
+    later = F.slice("products", F.col("position") + 2, F.size("products"))
+    return members.select("product_a", F.explode(later).alias("product_b"))
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("least(product_id, partner) AS product_a", "greatest(product_id, partner) AS product_b")
+
+
 def _pairs_in_long_baskets(long: DataFrame, short_pairs: DataFrame, min_baskets: int) -> DataFrame:
     """One row per long basket and pair in it that can still reach ``min_baskets``.
 
     A product that is in fewer long baskets than that needs a short basket as well, so only its
     partners from short baskets are looked up. A single huge order therefore yields no pairs of its own.
     """
-    recurs = long.groupBy("product_id").agg((F.count("*") >= min_baskets).alias("recurs"))
-    members = stored(lookup_join(long, recurs, ["product_id"]), "long-basket-members")
+    recurs = checkpointed(long.groupBy("product_id").agg((F.count("*") >= min_baskets).alias("recurs")))
+    members = checkpointed(counted_lookup_join(long, recurs, ["product_id"]))
+    among_recurring = _pairs_in_blocks(members.where("recurs"))
 
     rare = members.where(~F.col("recurs")).drop("recurs")
+    if rare.isEmpty():
+        return among_recurring
     sought = balanced_join(rare, both_directions(short_pairs.drop("baskets")), ["product_id"])
-    partners = members.withColumnRenamed("product_id", "partner")
-    found = lookup_join(sought, partners, ["order_id", "partner"])
+    found = lookup_join(sought, members.withColumnRenamed("product_id", "partner"), ["order_id", "partner"])
     # Two rare products find each other from both sides; one of the two finds is kept.
-    with_rare = found.where(F.col("recurs") | (F.col("product_id") < F.col("partner")))
-
-    recurring = members.where("recurs").drop("recurs")
-    # These rows multiply in the join, so they are spread over all tasks however few they are.
-    spread = recurring.repartition(shuffle_width(long.sparkSession), "order_id", "product_id")
-    among_recurring = balanced_join(spread, recurring.withColumnRenamed("product_id", "partner"), ["order_id"])
-    among_recurring = among_recurring.where(F.col("product_id") < F.col("partner"))
-
-    pairs = with_rare.drop("recurs").unionByName(among_recurring)
-    return pairs.selectExpr("least(product_id, partner) AS product_a", "greatest(product_id, partner) AS product_b")
+    return among_recurring.union(_in_order(found.where(F.col("recurs") | (F.col("product_id") < F.col("partner")))))
+
+
+def _pairs_in_blocks(members: DataFrame) -> DataFrame:
+    """Every pair of every basket once: within each block, and between each block and those after it."""
+    sizes = checkpointed(members.groupBy("order_id").agg(F.ceil(F.count("*") / BLOCK_PRODUCTS).alias("blocks")))
+    members = counted_lookup_join(members, sizes, ["order_id"])
+    blocked = members.withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks"))
+    blocks = checkpointed(_lists(blocked, "order_id", "blocks", "block"))
+
+    later = F.explode(F.when(F.col("block") + 1 < F.col("blocks"), F.sequence(F.col("block") + 1, F.col("blocks") - 1)))
+    partners = blocks.select("order_id", F.col("block").alias("later"), F.col("products").alias("partners"))
+    tiles = blocks.withColumn("later", later).join(partners, ["order_id", "later"])
+    tiles = tiles.repartition(shuffle_width(members.sparkSession), "order_id", "block", "later")
+    between = tiles.select(F.explode("products").alias("product_id"), "partners")
+    return _pairs_within(blocks).union(_in_order(between.select("product_id", F.explode("partners").alias("partner"))))

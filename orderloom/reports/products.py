@@ -14,7 +14,6 @@ from orderloom.operators.order_join import pair_totals
 from orderloom.operators.running import scan_in_order
 from orderloom.operators.skew import counted_lookup_join
 from orderloom.reports.quality import total_adds_up
-from orderloom.workspace import checkpointed
 
 
 def top_per_city(lines: DataFrame, orders: DataFrame, top: int = 5) -> DataFrame:
@@ -103,7 +102,7 @@ def price_elasticity(lines: DataFrame, min_lines: int = 30) -> DataFrame:
 def bought_together(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_baskets``, with their lift over what chance would give."""
     pairs = baskets.frequent_pairs(min_baskets)
-    counts = checkpointed(baskets.product_counts())
+    counts = baskets.product_counts
     for side in ("a", "b"):
         pairs = counted_lookup_join(pairs, counts.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"])
     lift = F.col("baskets") * float(baskets.count) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))

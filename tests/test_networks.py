@@ -62,6 +62,18 @@ def test_pairs_are_exact_wherever_long_orders_begin(spark, as_if_large, short_or
     assert_rows(result, expected)
 
 
+def test_long_baskets_are_paired_in_blocks_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.baskets.BLOCK_PRODUCTS", 4)
+    baskets = [range(start, start + 25) for start in range(4)]
+    expected = [(*pair, shared) for pair, shared in set_counts(baskets, [2]).items() if shared >= 2]
+    assert_rows(Baskets.of(as_lines(spark, baskets), 5).frequent_pairs(2), expected)
+
+
+def test_rare_products_form_no_pairs(spark):
+    baskets = Baskets.of(as_lines(spark, [[1000, 1001, *range(start, start + 50)] for start in (100, 200, 300)]))
+    assert_rows(baskets.without_rare_products(2).short_pairs(), [(1000, 1001, 3)])
+
+
 def test_frequent_sets_of_every_size_are_found(spark):
     baskets = random_baskets()
     lines = as_lines(spark, baskets)
