@@ -50,3 +50,21 @@ def print_tuple(record: Column, count: int) -> Column:
     """A tuple of ``count`` items as text, such as ``(Ann,null,true)``."""
     shown = (F.coalesce(record[name].cast("string"), F.lit("null")) for name in item_names(count))
     return F.concat(F.lit("("), F.concat_ws(",", *shown), F.lit(")"))
+
+
+def integer_array(values: Sequence[int]) -> Column:
+    """A list of longs that enters the plan as a single literal, however long it is."""
+    if not values:
+        return F.array().cast("array<bigint>")
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
+def count_at_most(borders: Sequence[int], value: Column) -> Column:
+    """How many of the sorted ``borders`` are at most the value, by binary search; 0 for null."""
+    steps = [2**power for power in reversed(range(len(borders).bit_length() + 1))]
+    table = integer_array(borders)
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda found, step: F.when(F.get(table, found + step - 1) <= value, found + step).otherwise(found),
+    )

@@ -8,17 +8,17 @@ such as '5 minutes' it runs until it is stopped. Watched folders hold Parquet fi
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schemas import ORDER_CHANGES, ORDER_HEADERS, ORDER_LINES
-from orderloom.sources.delivered import stream_delivered
 from orderloom.sources.tables import read_orders
 from orderloom.streaming.job import watch_parquet
 from orderloom.streaming.lines import DistinctLines, OrderShipments, PricedLines
 from orderloom.streaming.orders import OrderCompletion, OrderState
-from orderloom.streaming.totals import CityRevenue, ClosedShipDays, WeeklyProductRevenue
+from orderloom.streaming.ship_days import MAX_PAUSE_DAYS, ClosedShipDays
+from orderloom.streaming.totals import CityRevenue, WeeklyProductRevenue
 
 
 def stream_priced_files(spark: SparkSession, lines_dir: str, output_dir: str, every: str | None = None) -> DataFrame:
     """Append the priced lines of newly delivered tab-separated files to a stored table, exactly once."""
-    return PricedLines(stream_delivered(spark, lines_dir, ORDER_LINES), output_dir).run(every)
+    return PricedLines(spark, lines_dir, output_dir).run(every)
 
 
 def stream_city_revenue(
@@ -68,7 +68,16 @@ def stream_order_completion(
 
 
 def stream_closed_ship_days(
-    spark: SparkSession, lines_dir: str, output_dir: str, grace_days: int = 30, every: str | None = None
+    spark: SparkSession,
+    lines_dir: str,
+    output_dir: str,
+    grace_days: int = 30,
+    max_pause_days: int = MAX_PAUSE_DAYS,
+    every: str | None = None,
 ) -> DataFrame:
-    """Publish each shipping day's revenue once after a grace period, and set aside lines that come later."""
-    return ClosedShipDays(watch_parquet(spark, lines_dir, ORDER_LINES), output_dir, grace_days).run(every)
+    """Publish each shipping day's revenue once after a grace period, and set aside lines that come later.
+
+    A stray line dated more than ``max_pause_days`` after all the others is set aside too, and closes no day.
+    """
+    lines = watch_parquet(spark, lines_dir, ORDER_LINES)
+    return ClosedShipDays(lines, output_dir, grace_days, max_pause_days).run(every)

@@ -1,8 +1,10 @@
 """A Parquet table that changes in numbered batches, each of which becomes visible whole or not at all."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,22 +14,29 @@ from orderloom.workspace import hadoop_path
 Merge = Callable[[DataFrame], DataFrame]
 
 NO_BATCH = -1
-COMPACT_AFTER = 16
+COMPACT_AFTER = 8
 
-_ADDED = "added"
-_WHOLE = "whole"
+
+class Run(NamedTuple):
+    """A folder that holds what the batches ``first`` to ``last`` come to."""
+
+    first: int
+    last: int
+    folder: str
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """Each write goes to a folder of its own, which counts once Spark has put ``_SUCCESS`` in it.
 
-    A batch that is already there is not written again, so a job that stopped at any point simply
-    repeats its last batch. Nothing is changed in place or removed. There must be one writer at a time.
+    Batches are numbered from 0 or 1 without gaps. One that is already there is not written again, so a job
+    that stopped at any point simply repeats its last batch. Nothing is changed in place or removed. There
+    must be one writer at a time.
 
-    With ``merge``, added rows update the earlier ones: it reduces rows of several batches to the
-    current rows. A batch then costs only its own size. Readers merge the batches since the last
-    whole copy, and a new whole copy is written after ``compact_after`` of them.
+    Whenever ``compact_after`` runs of equally many batches have piled up, they are rewritten as one. So the
+    folders that a reader lists and reads, and the times that a row is rewritten, grow only with the logarithm
+    of the number of batches. With ``merge``, added rows update the earlier ones: it reduces the rows of any
+    consecutive batches to the current ones.
     """
 
     spark: SparkSession
@@ -38,52 +47,70 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """The number of the newest complete batch, or ``NO_BATCH``."""
-        return max([*self._folders(_ADDED), *self._folders(_WHOLE)], default=NO_BATCH)
+        beyond = 1
+        while self._runs_ending(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda batch: not self._runs_ending(batch)) - 1
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the batch ``as_of``."""
-        whole, added = self._live_folders(as_of)
-        rows = self._load([*whole, *added])
-        return self.merge(rows) if self.merge and added else rows
+        return self._merged(self.runs(as_of))
 
     def read_added(self, first: int, last: int) -> DataFrame:
         """The rows that the batches ``first`` to ``last`` added, as they were given."""
-        return self._load([path for batch, path in self._folders(_ADDED, last).items() if batch >= first])
+        batches = range(first, last + 1)
+        return self.load([run.folder for batch in batches for run in self._runs_ending(batch) if run.first == batch])
 
     def add(self, batch: int, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._write(batch, _ADDED, rows)
-        if self.merge and len(self._live_folders(batch)[1]) >= self.compact_after:
-            self.replace(batch, self.read(as_of=batch))
+        self.write_run(batch, batch, rows)
+        span, base = 1, max(self.compact_after, 2)
+        while (batch + 1) % (span * base) == 0:
+            span *= base
+        if span > 1:
+            runs = self.runs(batch, since=batch + 1 - span)
+            self.write_run(runs[0].first, batch, self._merged(runs))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self._write(batch, _WHOLE, rows)
-
-    def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
-        if batch in self._folders(kind):
-            return
-        writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{batch:010d}-{kind}-{uuid.uuid4().hex}")
-        if batch not in self._folders(kind):
-            raise OSError(f"Batch {batch} was written to {self.path}, but readers cannot find its _SUCCESS file.")
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        self.write_run(0, batch, rows)
+
+    def runs(self, as_of: int | None = None, since: int = 0) -> list[Run]:
+        """The fewest runs that cover the batches from ``since`` up to ``as_of``, oldest first."""
+        runs, batch = [], self.last_batch() if as_of is None else as_of
+        while batch >= since:
+            longest = min(self._runs_ending(batch), default=None)
+            runs += [longest] if longest else []
+            batch = (longest.first if longest else batch) - 1
+        return runs[::-1]
+
+    def write_run(self, first: int, last: int, rows: DataFrame) -> Run:
+        """Store the rows as what the batches ``first`` to ``last`` come to, unless that is stored already."""
+        if not (run := self._run(first, last)):
+            self._write(rows.to(self.schema), f"{self.path}/{last:010d}/{first:010d}-{uuid.uuid4().hex}")
+            if not (run := self._run(first, last)):
+                raise OSError(f"Batch {last} was written to {self.path}, but readers cannot find its _SUCCESS file.")
+        return run
+
+    def load(self, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's folders or files."""
+        if not paths:
             return self.spark.createDataFrame([], self.schema).where("false")
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _live_folders(self, as_of: int | None) -> tuple[list[str], list[str]]:
-        """The newest whole copy, if there is one, and the batches added since."""
-        copies = self._folders(_WHOLE, as_of)
-        base = max(copies, default=NO_BATCH)
-        since = [path for batch, path in self._folders(_ADDED, as_of).items() if batch > base]
-        return [copies[base]] if copies else [], since
-
-    def _folders(self, kind: str, as_of: int | None = None) -> dict[int, str]:
-        """The complete folders of one kind by batch number."""
-        system, pattern = hadoop_path(self.spark, f"{self.path}/*-{kind}-*/_SUCCESS")
-        markers = system.globStatus(pattern) or []
-        names = sorted(marker.getPath().getParent().getName() for marker in markers)
-        folders = {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
-        return {batch: path for batch, path in folders.items() if as_of is None or batch <= as_of}
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+    def _merged(self, runs: list[Run]) -> DataFrame:
+        rows = self.load([run.folder for run in runs])
+        is_settled = len(runs) <= 1 and all(run.first < run.last for run in runs)
+        return rows if self.merge is None or is_settled else self.merge(rows)
+
+    def _run(self, first: int, last: int) -> Run | None:
+        return min((run for run in self._runs_ending(last) if run.first == first), default=None)
+
+    def _runs_ending(self, batch: int) -> list[Run]:
+        folder = f"{self.path}/{batch:010d}"
+        system, pattern = hadoop_path(self.spark, f"{folder}/*/_SUCCESS")
+        names = (marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
+        return [Run(int(name.partition("-")[0]), batch, f"{folder}/{name}") for name in names]

@@ -1,40 +1,59 @@
 """Delivered files: tab-separated text with one header line and no quoting.
 
-Fields bind by position, so header names don't matter. Blank lines are skipped, also before the header.
-An empty, missing or unparsable field becomes null, extra fields are dropped, and the row stays.
+Line 1 is the header whatever it holds, and fields bind by position. Blank lines are skipped. An empty,
+missing or unparsable field becomes null, any number of extra fields is dropped, and the row stays.
+
+Spark's CSV reader would take the first line that isn't blank as the header, and fails on too many fields.
+So the files are read as text, a block per task, and a task that starts a file skips its first row.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderloom.functions.fields import parse_field
-from orderloom.session import few_listing_tasks
-from orderloom.sources.files import arriving_files
+from orderloom.functions.text import is_blank
+from orderloom.session import few_listing_tasks, scoped_settings
+from orderloom.sources.files import arriving_files, read_text
 from orderloom.workspace import stored
 
 SEPARATOR = "\t"
 
-_FORMAT = {
-    "sep": SEPARATOR,
-    "header": True,
-    "quote": "",
-    "mode": "PERMISSIVE",
-    "recursiveFileLookup": True,
-    # The parser needs a limit. More fields than this mean that a file lost its line breaks, and fail the job.
-    "maxColumns": 250_000,
-}
+# Spark's increasing ids count the rows of a task in their low 33 bits.
+_ROWS_PER_TASK = 2**33
 
 
 def read_delivered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of the files at ``path``: a file, a pattern, or a folder with any subfolders."""
-    with few_listing_tasks(spark):
-        return _typed(spark.read.options(**_FORMAT).csv(path, schema=_as_text(schema)), schema)
+    with few_listing_tasks(spark), one_block_per_task(spark):
+        text = read_text(spark, path)
+        lines = _with_tasks_fixed(_marked(text))
+    # This branch opens no file. It keeps them among the plan's input files, which exports refuse to overwrite.
+    listed = _marked(text.where(F.col("_metadata.file_size") < 0))
+    return typed_rows(lines.union(listed), schema)
+
+
+def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of files as they arrive. Start the stream under :func:`one_block_per_task`, and type each batch."""
+    return _marked(arriving_files(spark).text(folder))
+
+
+def one_block_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make opening a file look so dear that Spark gives no task a second one. Large files are still split."""
+    settings = {"spark.sql.files.openCostInBytes": "16g", "spark.sql.files.maxPartitionNum": 2**31 - 1}
+    return scoped_settings(spark, settings)
 
 
-def stream_delivered(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The typed rows of files as they arrive in ``folder``."""
-    return _typed(arriving_files(spark).options(**_FORMAT).csv(folder, schema=_as_text(schema)), schema)
+def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The data rows among lines that are read a block per task."""
+    is_header = F.col("in_first_block") & (F.monotonically_increasing_id() % _ROWS_PER_TASK == 0)
+    # As the output of a generator, the split is not copied into every later filter.
+    split = F.when(~is_blank(F.col("value")), F.array(F.split("value", SEPARATOR, len(schema) + 1)))
+    rows = lines.where(~is_header).select(F.explode(split).alias("fields"))
+    texts = (F.nullif(F.get("fields", position), F.lit("")) for position in range(len(schema)))
+    return rows.select(*(parse_field(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,9 +77,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def _marked(text: DataFrame) -> DataFrame:
+    return text.select("value", (F.col("_metadata.file_block_start") == 0).alias("in_first_block"))
 
 
-def _typed(fields: DataFrame, schema: StructType) -> DataFrame:
-    return fields.select(*(parse_field(F.col(field.name), field.dataType).alias(field.name) for field in schema))
+def _with_tasks_fixed(scan: DataFrame) -> DataFrame:
+    """Deal the files out to tasks now, under the present settings. The rows stay lazy, and stay in the JVM."""
+    session = scan.sparkSession
+    return DataFrame(session._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), session)

@@ -1,15 +1,15 @@
 """What all streaming jobs share: watching a folder, checkpointing, and resuming after a stop."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.session import BROADCAST_ROWS
 from orderloom.sources.batch_table import BatchTable, Merge
 from orderloom.sources.files import arriving_files
+from orderloom.sources.keyed_table import KeyedTable
 from orderloom.workspace import hadoop_path
 
 
@@ -18,27 +18,17 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataF
     return arriving_files(spark).schema(schema).parquet(folder)
 
 
-class BatchKeys:
-    """The values that a batch has in one numeric column, for reading only the stored rows that can matter to it."""
+def for_each_cached(stream: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that hands each batch and its number to ``process``, which may use it often and still reads it once."""
 
-    def __init__(self, batch: DataFrame, column: str):
-        self._key = key = F.col(column)
-        size, filled, lowest, highest = batch.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
-        self._in_range = key.between(F.lit(lowest), F.lit(highest))
-        if filled < size:
-            self._in_range |= key.isNull()
-        self._few = batch.select(key.alias("_wanted")) if size <= BROADCAST_ROWS.of(batch.sparkSession) else None
+    def cached(rows: DataFrame, batch: int) -> None:
+        rows.persist()
+        try:
+            process(rows, batch)
+        finally:
+            rows.unpersist()
 
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """At least all the rows that share a value with the batch, null included.
-
-        Parquet statistics skip the files outside the batch's range. The keys of a small batch are also
-        broadcast, so that what is shuffled afterwards grows with the batch and not with the history.
-        """
-        rows = table.where(self._in_range)
-        if self._few is None:
-            return rows
-        return rows.join(F.broadcast(self._few), self._key.eqNullSafe(F.col("_wanted")), "semi")
+    return stream.writeStream.foreachBatch(cached)
 
 
 class StreamJob(ABC):
@@ -75,3 +65,6 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: StructType, merge: Merge | None = None) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge)
+
+    def _keyed_table(self, name: str, schema: StructType, key: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key=key)

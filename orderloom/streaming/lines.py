@@ -1,36 +1,43 @@
 """Streams that pass order lines on: priced, without repeats, or matched with their orders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DoubleType, StructType
 
 from orderloom.functions.pricing import CURRENT_TARIFF, Tariff
-from orderloom.operators.order_join import pair_rows
-from orderloom.schemas import ORDER_HEADERS, ORDER_LINES, narrowed
-from orderloom.streaming.job import BatchKeys, StreamJob
+from orderloom.operators.skew import balanced_join, heavy_keys
+from orderloom.schemas import ORDER_HEADERS, ORDER_LINES, narrowed, record
+from orderloom.sources.delivered import arriving_lines, one_block_per_task, typed_rows
+from orderloom.streaming.job import StreamJob, for_each_cached
 
 
 class PricedLines(StreamJob):
-    """Appends each arriving line, with its discount rate and bill, to a Parquet table exactly once."""
+    """Appends each line of the files delivered to ``inbox``, with its discount rate and bill, exactly once."""
 
-    def __init__(self, lines: DataFrame, folder: str, tariff: Tariff = CURRENT_TARIFF):
-        super().__init__(lines.sparkSession, folder)
-        price = F.col("total_price")
-        self._priced = lines.select(
-            "order_line",
-            "order_id",
-            "ship_date",
-            price,
-            tariff.promo_rate(price).alias("promo"),
-            tariff.bill(price).alias("total_bill"),
-        )
+    _LINE = narrowed(ORDER_LINES, "order_line", "order_id", "ship_date", "total_price")
+    _PRICED = StructType([*_LINE, *record(promo=DoubleType(), total_bill=DoubleType())])
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, tariff: Tariff = CURRENT_TARIFF):
+        super().__init__(spark, folder)
+        self._text = arriving_lines(spark, inbox)
+        self._tariff = tariff
+        self._priced = self._table("priced", self._PRICED)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        with one_block_per_task(self.spark):
+            return super().start(every)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._priced.schema).parquet(f"{self.folder}/priced")
+        return self._priced.read()
 
     def _writer(self) -> DataStreamWriter:
-        return self._priced.writeStream.format("parquet").option("path", f"{self.folder}/priced")
+        return self._text.writeStream.foreachBatch(self._process)
+
+    def _process(self, text: DataFrame, batch: int) -> None:
+        price = F.col("total_price")
+        charges = {"promo": self._tariff.promo_rate(price), "total_bill": self._tariff.bill(price)}
+        self._priced.add(batch, typed_rows(text, ORDER_LINES).withColumns(charges))
 
 
 class DistinctLines(StreamJob):
@@ -43,13 +50,13 @@ class DistinctLines(StreamJob):
     def __init__(self, lines: DataFrame, folder: str):
         super().__init__(lines.sparkSession, folder)
         self._lines = lines
-        self._passed_on = self._table("lines", ORDER_LINES)
+        self._passed_on = self._keyed_table("lines", ORDER_LINES, "order_line")
 
     def result(self) -> DataFrame:
         return self._passed_on.read()
 
     def _writer(self) -> DataStreamWriter:
-        return self._lines.writeStream.foreachBatch(self._process)
+        return for_each_cached(self._lines, self._process)
 
     def _process(self, lines: DataFrame, batch: int) -> None:
         # Grouping turns -0.0 into 0.0, so the amounts are taken from the rows and not from the key.
@@ -57,7 +64,7 @@ class DistinctLines(StreamJob):
         key = (F.col(name).alias(f"key_{name}") if name in amounts else name for name in ORDER_LINES.names)
         new = lines.groupBy(*key).agg(*(F.min(name).alias(name) for name in amounts))
         if batch > 0:
-            seen = BatchKeys(lines, "order_line").narrow(self._passed_on.read(as_of=batch - 1))
+            seen = self._passed_on.matching(lines, as_of=batch - 1)
             new = new.join(seen, [new[name].eqNullSafe(seen[name]) for name in ORDER_LINES.names], "anti")
         self._passed_on.add(batch, new)
 
@@ -66,7 +73,8 @@ class OrderShipments(StreamJob):
     """Matches a stream of orders with a stream of lines shipped 0 to ``within_days`` days later.
 
     A pair is appended in the batch that brings its second half, however late that is. Rows of both
-    streams are kept in one table, of which a batch reads only the orders that it concerns.
+    streams are kept in one table, of which a batch reads only the orders that it concerns. Old lines
+    are never paired with old orders again.
     """
 
     _LINE = narrowed(ORDER_LINES, "order_id", "order_line", "ship_date", "total_price")
@@ -81,23 +89,25 @@ class OrderShipments(StreamJob):
         orders = orders.select(self._ORDER.names).dropna(subset=["order_id", "order_date"])
         self._both = lines.unionByName(orders, allowMissingColumns=True)
         self._within_days = within_days
-        self._arrived = self._table("arrived", self._PAIR)
+        self._arrived = self._keyed_table("arrived", self._PAIR, "order_id")
         self._matches = self._table("matches", self._PAIR)
 
     def result(self) -> DataFrame:
         return self._matches.read()
 
     def _writer(self) -> DataStreamWriter:
-        return self._both.writeStream.foreachBatch(self._process)
+        return for_each_cached(self._both, self._process)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
         self._arrived.add(batch, rows)
-        new = self._arrived.read_added(batch, batch)
-        earlier = BatchKeys(new, "order_id").narrow(self._arrived.read(as_of=batch - 1))
-        known = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
-        pairs = pair_rows(
-            known.where(F.col("ship_date").isNotNull()).select(*self._LINE.names, F.col("is_new").alias("new_line")),
-            known.where(F.col("order_date").isNotNull()).select(*self._ORDER.names, F.col("is_new").alias("new_order")),
-        )
-        in_time = F.datediff("ship_date", "order_date").between(0, self._within_days)
-        self._matches.add(batch, pairs.where(in_time & (F.col("new_line") | F.col("new_order"))))
+        new_lines, new_orders = self._sides(rows)
+        old_lines, old_orders = self._sides(self._arrived.matching(rows, as_of=batch - 1))
+        key, all_orders = ["order_id"], new_orders.union(old_orders)
+        heavy = heavy_keys(key, new_lines, all_orders, old_lines, new_orders)
+        pairs = balanced_join(new_lines, all_orders, key, heavy[:2])
+        pairs = pairs.unionByName(balanced_join(old_lines, new_orders, key, heavy[2:]))
+        self._matches.add(batch, pairs.where(F.datediff("ship_date", "order_date").between(0, self._within_days)))
+
+    def _sides(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_line = F.col("ship_date").isNotNull()
+        return rows.where(is_line).select(self._LINE.names), rows.where(~is_line).select(self._ORDER.names)

@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType
 
 from orderloom.operators.changes import is_delete, winning_changes
 from orderloom.schemas import ORDER_CHANGES, narrowed, record
-from orderloom.streaming.job import BatchKeys, StreamJob
+from orderloom.streaming.job import StreamJob, for_each_cached
 
 
 class OrderState(StreamJob):
@@ -38,9 +38,11 @@ class OrderCompletion(StreamJob):
     """Tracks from a stream of lines which orders have shipped as many distinct lines as they announced.
 
     Shipped line ids are remembered as rows and not as a set per order, so an order of any size spreads
-    over many tasks. An order announces the greatest ``num_order_lines`` among its rows.
+    over many tasks. An order announces the greatest ``num_order_lines`` among its rows. The orders are
+    reduced to that once, with the first batch, and later batches read only those that they concern.
     """
 
+    _ANNOUNCED = record(order_id=LongType(), expected_lines=IntegerType())
     _SHIPPED = record(order_id=LongType(), order_line=LongType(), ship_date=DateType(), is_new=BooleanType())
     _PROGRESS = record(
         order_id=LongType(), expected_lines=IntegerType(), shipped_lines=LongType(), last_ship_date=DateType()
@@ -49,20 +51,20 @@ class OrderCompletion(StreamJob):
     def __init__(self, lines: DataFrame, orders: DataFrame, folder: str):
         super().__init__(lines.sparkSession, folder)
         self._lines = lines.select("order_id", "order_line", "ship_date").dropna()
-        self._announced = orders.select("order_id", "num_order_lines").dropna()
-        self._shipped = self._table("shipped", self._SHIPPED)
+        self._orders = orders.select("order_id", "num_order_lines").dropna()
+        self._announced = self._keyed_table("announced", self._ANNOUNCED, "order_id")
+        self._shipped = self._keyed_table("shipped", self._SHIPPED, "order_id")
         self._progress = self._table("progress", self._PROGRESS, merge=self._add_up)
 
     def result(self) -> DataFrame:
         return self._progress.read().withColumn("is_complete", F.col("shipped_lines") >= F.col("expected_lines"))
 
     def _writer(self) -> DataStreamWriter:
-        return self._lines.writeStream.foreachBatch(self._process)
+        return for_each_cached(self._lines, self._process)
 
     def _process(self, lines: DataFrame, batch: int) -> None:
         line_key = ["order_id", "order_line"]
-        concerned = BatchKeys(lines, "order_id")
-        seen = concerned.narrow(self._shipped.read(as_of=batch - 1).where("is_new"))
+        seen = self._shipped.matching(lines, as_of=batch - 1).where("is_new")
         arrived = lines.groupBy(line_key).agg(F.max("ship_date").alias("ship_date"))
         compared = arrived.join(seen.select(*line_key, F.lit(True).alias("seen")), line_key, "left")
         self._shipped.add(batch, compared.withColumn("is_new", F.col("seen").isNull()))
@@ -72,9 +74,8 @@ class OrderCompletion(StreamJob):
             .groupBy("order_id")
             .agg(F.count_if("is_new").alias("shipped_lines"), F.max("ship_date").alias("last_ship_date"))
         )
-        announced = concerned.narrow(self._announced)
-        expected = announced.groupBy("order_id").agg(F.max("num_order_lines").alias("expected_lines"))
-        self._progress.add(batch, gained.join(expected, "order_id"))
+        self._announced.add(0, self._orders.groupBy("order_id").agg(F.max("num_order_lines").alias("expected_lines")))
+        self._progress.add(batch, gained.join(self._announced.matching(lines, as_of=0), "order_id"))
 
     @staticmethod
     def _add_up(progress: DataFrame) -> DataFrame:

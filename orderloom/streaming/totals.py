@@ -1,41 +1,45 @@
-"""Streams that keep revenue totals: per city, per product and week, and per closed shipping day."""
+"""Streams that keep revenue totals: per city, and per product and week."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from orderloom.functions.dates import date_literal, week_start
+from orderloom.functions.dates import week_start
 from orderloom.functions.money import rounded_total, sum_ticks, to_ticks
-from orderloom.operators.order_join import pair_totals
-from orderloom.schemas import CITY_TOTALS, ORDER_LINES, record
+from orderloom.operators.order_join import count_copies, weigh_by_copies
+from orderloom.schemas import CITY_TOTALS, record
 from orderloom.session import scoped_settings
-from orderloom.streaming.job import BatchKeys, StreamJob
+from orderloom.streaming.job import StreamJob, for_each_cached
 from orderloom.upkeep.city_report import add_city_totals
-from orderloom.workspace import checkpointed
 
 
 class CityRevenue(StreamJob):
     """Keeps lines and revenue per city for a stream of lines and a fixed table of orders.
 
     Each batch's unrounded totals are added to the stored ones. Revenue is null while no line has a price.
+    The orders are reduced to their cities once, with the first batch, and a batch reads only those it concerns.
     """
 
+    _CITIES = record(order_id=LongType(), city=StringType(), copies=LongType())
+
     def __init__(self, lines: DataFrame, orders: DataFrame, folder: str):
         super().__init__(lines.sparkSession, folder)
         self._lines = lines.select("order_id", "total_price").dropna(subset="order_id")
         self._orders = orders.select("order_id", "city")
+        self._cities = self._keyed_table("cities", self._CITIES, "order_id")
         self._totals = self._table("totals", CITY_TOTALS)
 
     def result(self) -> DataFrame:
-        return self._totals.read().select("city", "line_count", _revenue())
+        return self._totals.read().select("city", "line_count", rounded_revenue())
 
     def _writer(self) -> DataStreamWriter:
-        return self._lines.writeStream.foreachBatch(self._process)
+        return for_each_cached(self._lines, self._process)
 
     def _process(self, lines: DataFrame, batch: int) -> None:
-        orders = BatchKeys(lines, "order_id").narrow(self._orders)
-        pairs = pair_totals(lines, orders, ["city"], sums={"ticks": F.sum(to_ticks(F.col("total_price")))})
+        self._cities.add(0, count_copies(self._orders, ["city"]))
+        cities = self._cities.matching(lines, as_of=0)
+        pairs = weigh_by_copies(lines, cities, sums={"ticks": F.sum(to_ticks(F.col("total_price")))})
         self._totals.replace(batch, add_city_totals(self._totals.read(as_of=batch - 1), pairs))
 
 
@@ -51,7 +55,7 @@ class WeeklyProductRevenue(StreamJob):
     def __init__(self, lines: DataFrame, folder: str, state_partitions: int | None = None):
         super().__init__(lines.sparkSession, folder)
         shipped = lines.where(F.col("ship_date").isNotNull())
-        self._running = _totals(shipped, week_start("ship_date").alias("week_start"), "product_id")
+        self._running = line_totals(shipped, week_start("ship_date").alias("week_start"), "product_id")
         self._state_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
         self._weeks = self._table("weeks", self._WEEKS, merge=self._newest)
 
@@ -60,7 +64,7 @@ class WeeklyProductRevenue(StreamJob):
             return super().start(every)
 
     def result(self) -> DataFrame:
-        return self._weeks.read().select("week_start", "product_id", "line_count", _revenue())
+        return self._weeks.read().select("week_start", "product_id", "line_count", rounded_revenue())
 
     def _writer(self) -> DataStreamWriter:
         return self._running.writeStream.outputMode("update").foreachBatch(self._process)
@@ -80,71 +84,11 @@ class WeeklyProductRevenue(StreamJob):
         )
 
 
-class ClosedShipDays(StreamJob):
-    """Publishes each shipping day's revenue once, forgets the day, and sets aside lines that come later.
-
-    A day closes when a line shipped more than ``grace_days`` after it has been seen. Only the open days
-    are carried from batch to batch. A watermark would close days the same way, but it drops late rows
-    silently, and one mistyped year would close every day for good; here such a line is set aside too.
-    """
-
-    _DAYS = record(ship_date=DateType(), line_count=LongType(), ticks=DoubleType())
-    _ASIDE = StructType([*ORDER_LINES, *record(reason=StringType())])
-
-    def __init__(self, lines: DataFrame, folder: str, grace_days: int = 30):
-        super().__init__(lines.sparkSession, folder)
-        # In a stream the current date is that of the batch, and stays the same when the batch is repeated.
-        self._lines = lines.withColumn("arrived_on", F.current_date())
-        self._grace_days = grace_days
-        self._set_aside = self._table("set_aside", self._ASIDE)
-        self._published = self._table("published", self._DAYS)
-        self._open = self._table("open", self._DAYS)
-
-    def published(self) -> DataFrame:
-        """The lines and revenue of each closed day. A published row never changes."""
-        return self._published.read(as_of=self._open.last_batch()).select("ship_date", "line_count", _revenue())
-
-    def set_aside(self) -> DataFrame:
-        """The lines that count in no day, with the ``reason`` 'late', 'undated' or 'future'."""
-        return self._set_aside.read(as_of=self._open.last_batch())
-
-    def result(self) -> DataFrame:
-        """Where every line went: totals per day and ``status``, which is 'published', 'open' or a reason."""
-        batch = self._open.last_batch()
-        aside = _totals(self._set_aside.read(as_of=batch), "ship_date", F.col("reason").alias("status"))
-        published = self._published.read(as_of=batch).withColumn("status", F.lit("published"))
-        still_open = self._open.read(as_of=batch).withColumn("status", F.lit("open"))
-        ledger = published.unionByName(still_open).unionByName(aside)
-        return ledger.select("ship_date", "status", "line_count", _revenue())
-
-    def _writer(self) -> DataStreamWriter:
-        return self._lines.writeStream.foreachBatch(self._process)
-
-    def _process(self, lines: DataFrame, batch: int) -> None:
-        open_days = self._open.read(as_of=batch - 1)
-        day = F.col("ship_date")
-        reason = F.when(day.isNull(), "undated").when(day > F.col("arrived_on"), "future")
-        sorted_out = lines.withColumn("reason", reason.when(self._is_closed(open_days), "late"))
-        self._set_aside.add(batch, sorted_out.where(F.col("reason").isNotNull()))
-
-        days = checkpointed(
-            open_days.union(_totals(sorted_out.where(F.col("reason").isNull()), "ship_date"))
-            .groupBy("ship_date")
-            .agg(F.sum("line_count").alias("line_count"), F.sum("ticks").alias("ticks"))
-        )
-        closes = self._is_closed(days)
-        self._published.add(batch, days.where(closes))
-        self._open.replace(batch, days.where(~closes))
-
-    def _is_closed(self, days: DataFrame) -> Column:
-        """The newest day seen is always still open, so the open days tell how far the stream has come."""
-        newest = days.agg(F.max("ship_date")).first()[0]
-        return F.lit(False) if newest is None else F.datediff(date_literal(newest), "ship_date") > self._grace_days
-
-
-def _totals(lines: DataFrame, *keys: Column | str) -> DataFrame:
+def line_totals(lines: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``line_count`` and the unrounded revenue in ``ticks`` of each group."""
     return lines.groupBy(*keys).agg(F.count("*").alias("line_count"), sum_ticks(F.col("total_price")).alias("ticks"))
 
 
-def _revenue() -> Column:
+def rounded_revenue() -> Column:
+    """The column ``ticks`` as ``revenue`` in cents."""
     return rounded_total(F.col("ticks")).alias("revenue")

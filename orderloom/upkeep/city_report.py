@@ -49,12 +49,11 @@ class CityReport:
         The report catches up from whichever batch it last saw, so a stop between the two steps is harmless.
         """
         self.build()
-        seen = self._totals.last_batch()
-        batch = max(self._moves.last_batch(), 0) + 1
-        self._moves.add(batch, winning_changes(changes.select(_MOVES.names)))
-
-        corrections = self._corrections(self._moves.read(as_of=seen), self._moves.read_added(seen + 1, batch))
-        self._totals.replace(batch, add_city_totals(self._totals.read(), corrections))
+        newest = max(self._moves.last_batch(), 0) + 1
+        self._moves.add(newest, winning_changes(changes.select(_MOVES.names)))
+        for batch in range(self._totals.last_batch() + 1, newest + 1):
+            corrections = self._corrections(self._moves.read(as_of=batch - 1), self._moves.read_added(batch, batch))
+            self._totals.replace(batch, add_city_totals(self._totals.read(as_of=batch - 1), corrections))
 
     def read(self, version: int | None = None) -> DataFrame:
         """``city`` and ``revenue`` as they are now, or as they were in an earlier version."""

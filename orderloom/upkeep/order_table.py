@@ -1,10 +1,12 @@
 """The stored order table, kept current from the order system's change log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.operators.changes import is_delete, supersede_loaded_rows, winning_changes
+from orderloom.operators.changes import VERSION, is_delete, supersede_loaded_rows, winning_changes
 from orderloom.schemas import ORDER_CHANGES, ORDER_HEADERS
 from orderloom.sources.batch_table import COMPACT_AFTER, BatchTable
+from orderloom.workspace import checkpointed
 
 
 class OrderTable:
@@ -22,8 +24,14 @@ class OrderTable:
         self._table.replace(0, orders)
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply one batch of changes. Only the changed orders are written, and readers see all or none."""
-        self._table.add(max(self._table.last_batch(), 0) + 1, winning_changes(changes))
+        """Apply one batch of changes. Only those newer than their order are written, and readers see all or none."""
+        last = max(self._table.last_batch(), 0)
+        history = self._table.load([run.folder for run in self._table.runs(last)]).dropna(subset="change_id")
+        standing = history.groupBy("order_id").agg(F.max(F.struct(*VERSION)).alias("standing"))
+        is_newer = F.isnull("standing") | (F.struct(*VERSION) > F.col("standing"))
+        newer = checkpointed(winning_changes(changes).join(standing, "order_id", "left").where(is_newer))
+        if not newer.isEmpty():
+            self._table.add(last + 1, newer)
 
     def read(self) -> DataFrame:
         """The orders as they stand: one row per changed order, and all loaded rows of the others."""

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from orderloom.plans import extracts, invoices, pricing, products, quality, revenue, warehouse
+from orderloom.plans import estimates, extracts, invoices, pricing, products, quality, revenue, warehouse
 from tests.support import assert_rows, write_text
 
 
@@ -29,7 +29,8 @@ def steps(plan, name):
 def test_city_revenue_parses_only_the_fields_it_needs(spark, tmp_path, plan_of):
     path = write_text(tmp_path / "delivery.txt", "header")
     plan = plan_of(revenue.city_revenue(spark, path, path))
-    assert read_schemas(plan) == ["order_id:string,city:string", "order_id:string,total_price:string"]
+    assert set(re.findall(r"fields#\d+\[(\d+)\]", plan)) == {"0", "1", "4", "7"}
+    assert plan.count("split(") == 2
     assert "Python" not in plan
 
 
@@ -61,6 +62,11 @@ def test_bucketed_warehouse_tables_join_without_a_shuffle(spark, as_if_large, tm
     assert len(list(tmp_path.glob("it's here/*.parquet"))) == 4
 
 
+def test_city_estimates_take_one_scan_per_table_and_one_join(spark, as_if_large, odd_dir, plan_of):
+    plan = plan_of(estimates.approx_city_customers(spark, odd_dir))
+    assert [steps(plan, name) for name in ("Scan parquet", r"\w+Join", "Exchange")] == [2, 1, 4]
+
+
 def test_all_scenarios_are_priced_in_one_scan(spark, odd_dir, plan_of):
     assert read_schemas(plan_of(pricing.pricing_what_if(spark, odd_dir))) == ["total_price:double"]
 

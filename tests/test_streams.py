@@ -6,14 +6,15 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderloom.plans import streams
 from orderloom.schemas import ORDER_CHANGES, ORDER_HEADERS, ORDER_LINES
 from orderloom.session import BATCH_BYTES, scoped_settings
 from orderloom.sources.batch_table import BatchTable
 from orderloom.streaming.job import watch_parquet
-from orderloom.streaming.lines import DistinctLines
-from orderloom.streaming.totals import ClosedShipDays
+from orderloom.streaming.lines import DistinctLines, OrderShipments
+from orderloom.streaming.ship_days import ClosedShipDays, reached_day
 from tests.support import assert_rows, write_parquet, write_tables, write_text
 
 MONDAY = date(2024, 1, 1)
@@ -52,13 +53,11 @@ def output(tmp_path):
 @pytest.fixture
 def despite_crashes(monkeypatch):
     """Runs a job that dies right after each of its writes, restarting it until it gets through."""
-    write, written = BatchTable._write, set()
+    write = BatchTable._write
 
-    def write_and_die(table, batch, kind, rows):
-        write(table, batch, kind, rows)
-        if (table.path, batch, kind) not in written:
-            written.add((table.path, batch, kind))
-            raise OSError("simulated crash")
+    def write_and_die(table, rows, folder):
+        write(table, rows, folder)
+        raise OSError("simulated crash")
 
     def run(job, *arguments, **options):
         for crashes in range(9):
@@ -161,6 +160,21 @@ def test_shipments_match_whichever_side_comes_first(spark, any_batch_size, tmp_p
     assert_rows(result, [(1, 0), (1, 30), (2, 0), (2, 0), (2, 20), (2, 20)])
 
 
+def test_a_small_batch_does_not_pair_the_history_of_its_order_again(spark, output):
+    history = spark.range(400_000).selectExpr(
+        "1L AS order_id",
+        "id AS order_line",
+        "'Ostby' AS city",
+        "if(id % 2 = 0, DATE '2024-06-01', NULL) AS order_date",
+        "if(id % 2 = 1, DATE '2024-01-01', NULL) AS ship_date",
+        "1D AS total_price",
+    )
+    job = OrderShipments(history, history, output)
+    job._arrived.add(0, history)
+    job._process(history.where("order_line = 1").withColumn("ship_date", F.lit(date(2024, 6, 2))), 1)
+    assert job.result().count() == 200_000
+
+
 def test_order_state_follows_the_newest_change(spark, tmp_path, output, despite_crashes):
     def change(change_id, order_id, hour, kind):
         return dict(change_id=change_id, order_id=order_id, change_type=kind, changed_at=datetime(2024, 1, 1, hour))
@@ -205,3 +219,29 @@ def test_a_closed_day_is_published_once_and_later_lines_are_set_aside(spark, lin
     assert_rows(job.set_aside().select("ship_date", "reason"), set_aside)
     assert_rows(result.where("status = 'open'").select("ship_date"), [(day(2),), (day(3),), (day(5),)])
     assert sum(row.line_count for row in result.collect()) == 9
+
+
+def test_a_stray_date_in_a_backlog_is_set_aside_and_closes_nothing(spark, lines, output):
+    lines.deliver(*(dict(ship_date=day(number)) for number in (0, 1, 2, 400)))
+    streams.stream_closed_ship_days(spark, lines.path, output)
+    lines.deliver(dict(ship_date=day(300)))
+    streams.stream_closed_ship_days(spark, lines.path, output)
+    lines.deliver(dict(ship_date=day(3)))
+    result = streams.stream_closed_ship_days(spark, lines.path, output).select("ship_date", "status")
+    assert_rows(result, [*((day(number), "open") for number in range(4)), (day(300), "ahead"), (day(400), "ahead")])
+
+
+@pytest.mark.parametrize(
+    ("before", "lines_by_day", "expected"),
+    [
+        (None, {}, None),
+        (None, {0: 1, 400: 1}, 0),
+        (100, {5: 9}, 100),
+        (100, {130: 1, 160: 1, 191: 1}, 160),
+        (100, {300: 2}, 100),
+        (100, {100: 2, 300: 2}, 100),
+        (100, {100: 1, 300: 2}, 300),
+    ],
+)
+def test_a_long_pause_is_believed_only_from_most_of_a_batch(before, lines_by_day, expected):
+    assert reached_day(before, lines_by_day, 30) == expected
