@@ -7,10 +7,11 @@ from orderloom.operators.changes import batches_by_receipt
 from orderloom.plans import definitions as sql
 from orderloom.reports.history import order_versions
 from orderloom.schemas import ORDER_HEADERS
+from orderloom.sources.files import write_table
 from orderloom.sources.tables import read_lines, read_orders, read_table
 from orderloom.upkeep.city_report import CityReport
 from orderloom.upkeep.order_table import OrderTable
-from orderloom.workspace import scratch_path, stored
+from orderloom.workspace import scratch_path
 
 
 def merge_order_changes(
@@ -36,10 +37,12 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, chang
 """
 
 
-def order_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a new table of order versions, each with the period in which it was valid."""
+def order_version_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Write a table of order versions, each with the period in which it was valid."""
     versions = order_versions(read_table(spark, data_dir, "order_changes"))
-    return stored(versions, "order-versions", output_dir)
+    return write_table(versions, "order-versions", output_dir, overwrite)
 
 
 ORDER_VERSION_HISTORY_SQL = """

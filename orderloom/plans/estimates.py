@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.reports import estimates
+from orderloom.sources.files import write_table
 from orderloom.sources.tables import read_lines, read_orders
-from orderloom.workspace import stored
 
 
 def approx_city_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,9 @@ def approx_bill_quantiles(spark: SparkSession, data_dir: str, percents: Sequence
     return estimates.bill_percentiles(read_lines(spark, data_dir), percents)
 
 
-def approx_rolling_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_rolling_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Store a small customer summary per state and month, and estimate trailing twelve months from those alone."""
     sketches = estimates.monthly_customer_sketches(read_orders(spark, data_dir))
-    return estimates.trailing_year_customers(stored(sketches, "customer-sketches", output_dir))
+    return estimates.trailing_year_customers(write_table(sketches, "customer-sketches", output_dir, overwrite))

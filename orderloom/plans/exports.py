@@ -1,10 +1,13 @@
 """Jobs that hand data out as files. Each replaces everything at its target and returns what reads back."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import rounded_total, to_ticks
-from orderloom.operators.skew import balanced_join, heavy_keys, salt_for
+from orderloom.operators.skew import balanced_join, heavy_in_any, heavy_keys, salt_for
 from orderloom.plans import definitions as sql
 from orderloom.plans.revenue import LOADED_CITY_REVENUE_SQL
 from orderloom.reports import revenue
@@ -23,20 +26,22 @@ def export_datasets(
 
     Returns a control total for each city of ``csv`` and one each for ``orc`` and ``parquet``. The lines
     are spread over ``files`` files, each written by one task, so raise it with the size of the delivery.
-    The text is parsed only once: the other two exports are made from the Parquet one.
+    The text is parsed only once: the other two exports are made from the Parquet one, side by side.
     """
     lines = read_delivered(spark, lines_path, ORDER_LINES)
     orders = read_delivered(spark, orders_path, ORDER_HEADERS)
     as_parquet = write_columnar(lines, f"{output_dir}/parquet", "parquet", files)
-    as_orc = write_columnar(as_parquet, f"{output_dir}/orc", "orc", files)
-    as_csv = _export_city_revenue(as_parquet, orders, f"{output_dir}/csv")
+    with ThreadPoolExecutor() as pool:
+        write = inheritable_thread_target(spark)(write_columnar)
+        as_orc = pool.submit(write, as_parquet, f"{output_dir}/orc", "orc", files)
+        as_csv = _export_city_revenue(as_parquet, orders, f"{output_dir}/csv")
 
     def control_total(dataset: str, written: DataFrame) -> DataFrame:
         total = rounded_total(F.sum(to_ticks(F.col("total_price"))))
         return written.agg(F.lit(dataset), F.lit(None).cast("string"), F.count("*"), total)
 
     cities = as_csv.select(F.lit("csv").alias("dataset"), "City", F.lit(1).alias("row_count"), "TotalPrice")
-    return cities.union(control_total("orc", as_orc)).union(control_total("parquet", as_parquet))
+    return cities.union(control_total("orc", as_orc.result())).union(control_total("parquet", as_parquet))
 
 
 def export_city_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,15 +54,15 @@ EXPORT_CITY_REVENUE_SQL = f"SELECT nullif(City, '') AS City, TotalPrice FROM ({L
 
 
 def export_lines_by_city(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The order lines themselves as CSV, in one folder per city. Empty and null cities share one."""
+    """The order lines themselves as CSV, in one folder per city however long. Empty and null cities share one."""
     path = output_dir or scratch_path(spark, "lines-by-city")
     key = ["order_id"]
     lines = read_lines(spark, data_dir).dropna(subset=key)
     cities = read_orders(spark, data_dir).dropna(subset=key).select("order_id", "city")
     long_orders, repeated_orders = heavy_keys(key, lines, cities)
     pairs = balanced_join(lines, cities, key, (long_orders, repeated_orders)).select(*lines.columns, "city")
-    write_csv_by(pairs, path, "city", salt_for(pairs, key, long_orders | repeated_orders))
-    return read_csv_by(spark, path, pairs.schema)
+    write_csv_by(pairs, path, "city", salt_for(pairs, key, heavy_in_any(long_orders, repeated_orders)))
+    return read_csv_by(spark, path, pairs.schema, "city")
 
 
 EXPORT_LINES_BY_CITY_SQL = f"SELECT l.*, nullif(city, '') AS city FROM {sql.PAIRS}"
@@ -87,4 +92,4 @@ def export_lines_in_even_files(
 def _export_city_revenue(lines: DataFrame, orders: DataFrame, path: str) -> DataFrame:
     report = revenue.by_city(lines, orders)
     write_csv_by(report, path, "City")
-    return read_csv_by(report.sparkSession, path, report.schema)
+    return read_csv_by(report.sparkSession, path, report.schema, "City")

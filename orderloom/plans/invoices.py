@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.pricing import TAX_RATE
 from orderloom.plans import definitions as sql
 from orderloom.reports import invoices
+from orderloom.sources.files import write_table
 from orderloom.sources.tables import read_lines, read_orders, read_table
-from orderloom.workspace import stored
 
 _INVOICE_MONTH = sql.month(
     r"""if(regexp_full_match(invoice.invoice_date, '\d\d/\d\d/\d\d\d\d') AND invoice.invoice_date NOT LIKE '%0000',
@@ -19,11 +19,13 @@ def _taxes(amount: str) -> str:
     return f"(floor({share}) + CAST({share} - floor({share}) >= 0.5 AS INT))"
 
 
-def billing_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def billing_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Store nested invoice records built from the flat orders and lines, and return their fields."""
     profiles = read_table(spark, data_dir, "customer_profiles")
     records = invoices.build_records(read_lines(spark, data_dir), read_orders(spark, data_dir), profiles)
-    return invoices.record_fields(stored(records, "billing-records", output_dir))
+    return invoices.record_fields(write_table(records, "billing-records", output_dir, overwrite))
 
 
 BILLING_RECORDS_SQL = f"""

@@ -16,8 +16,12 @@ def token_count(spark: SparkSession, path: str) -> DataFrame:
     return notes.token_total(read_text(spark, path), "value")
 
 
-def tokens_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All tokens of the notes as a table with the one column ``value``."""
+def tokens_to_table(spark: SparkSession, data_dir: str | None = None, path: str | None = None) -> DataFrame:
+    """All tokens of a data folder's notes, or of the text files at ``path``, as a table with the column ``value``."""
+    if (data_dir is None) == (path is None):
+        raise ValueError("Give either a data folder or the path of text files.")
+    if path is not None:
+        return notes.token_table(read_text(spark, path), "value")
     return notes.token_table(read_table(spark, data_dir, "note_lines"), "line_text")
 
 

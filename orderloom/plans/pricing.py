@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import round_half_away, round_to_cents
 from orderloom.functions.pricing import CURRENT_TARIFF, TAX_RATE, Tariff
+from orderloom.operators.skew import balanced_join
 from orderloom.plans import definitions as sql
 from orderloom.reports import pricing
-from orderloom.schemas import ORDER_LINES
+from orderloom.schemas import ORDER_HEADERS, ORDER_LINES
 from orderloom.sources.delivered import read_delivered
 from orderloom.sources.tables import read_lines
 
@@ -19,6 +20,20 @@ def priced_delivered_lines(spark: SparkSession, path: str, tax_rate: float = TAX
     return pricing.price_sheet(read_delivered(spark, path, ORDER_LINES), Tariff(tax_rate=tax_rate))
 
 
+def selected_price_sheet(
+    spark: SparkSession,
+    lines_path: str,
+    orders_path: str,
+    unit_limit: int = pricing.UNIT_LIMIT,
+    ship_days: Sequence[int] = pricing.SHIP_DAYS,
+) -> DataFrame:
+    """The price sheet of the delivered lines behind the filtered city revenue, each with the ``City`` it counts for."""
+    lines = read_delivered(spark, lines_path, ORDER_LINES)
+    sheet = pricing.price_sheet(lines.where(pricing.is_bulk(unit_limit) & pricing.ships_on(ship_days)))
+    cities = read_delivered(spark, orders_path, ORDER_HEADERS).select("order_id", "city").toDF("OrderId", "City")
+    return balanced_join(sheet, cities, ["OrderId"])
+
+
 def priced_lines(spark: SparkSession, data_dir: str, tax_rate: float = TAX_RATE) -> DataFrame:
     """The price sheet: every line with its discount and its bill."""
     return pricing.price_sheet(read_lines(spark, data_dir), Tariff(tax_rate=tax_rate))

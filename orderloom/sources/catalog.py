@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
-from orderloom.sources.files import check_replaceable
+from orderloom.sources.files import ready_to_replace
 from orderloom.workspace import hadoop_path
 
 
@@ -20,20 +20,37 @@ def warehouse_schema(schema: StructType) -> StructType:
 def create_table(
     spark: SparkSession, name: str, schema: StructType, location: str | None = None, buckets: int | None = None
 ) -> None:
-    """Create an empty persistent Parquet table unless it exists, at ``location`` or in the warehouse folder.
+    """Create a persistent Parquet table unless the session knows it, at ``location`` or in its database's folder.
+
+    Rows that an earlier session left there belong to the table, so it lasts even without a metastore.
 
     Lines and orders that are stored in equally many ``buckets`` by order id join without a shuffle. All rows
     of an order are then in one task, so leave it off where a single order can be a large part of a table.
     """
-    clauses = [f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING parquet"]
-    if buckets:
-        clauses.append(f"CLUSTERED BY (order_id) INTO {buckets:d} BUCKETS")
-    if location:
-        clauses.append("LOCATION :location")
-        system, folder = hadoop_path(spark, location)
-        system.mkdirs(folder)
-        location = folder.toString()
-    spark.sql(" ".join(clauses), {"name": name, "location": location})
+    if spark.catalog.tableExists(name) and not spark.catalog.getTable(name).isTemporary:
+        return
+    system, folder = hadoop_path(spark, location or default_location(spark, name))
+    system.mkdirs(folder)
+    layout = f"CLUSTERED BY (order_id) INTO {buckets:d} BUCKETS" if buckets else ""
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout} LOCATION :folder"
+    spark.sql(statement, {"name": name, "folder": folder.toString()})
+
+
+def default_location(spark: SparkSession, name: str) -> str:
+    """The folder of a table for which none is given, the same in every session that shares the warehouse."""
+    database, _, table = name.lower().replace("`", "").rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{table}"
+
+
+def attach_tables(spark: SparkSession) -> None:
+    """Make the tables that earlier sessions loaded into their default folders known by name."""
+    known = {row.tableName for row in spark.sql("SHOW TABLES").collect()}
+    system, markers = hadoop_path(spark, f"{default_location(spark, '*')}/_SUCCESS")
+    for marker in system.globStatus(markers) or []:
+        folder = marker.getPath().getParent()
+        is_table = folder.getName().isidentifier() and system.globStatus(folder.suffix("/*.parquet"))
+        if is_table and folder.getName() not in known:
+            spark.catalog.createTable(folder.getName(), folder.toString(), "parquet")
 
 
 def replace_contents(rows: DataFrame, name: str) -> int:
@@ -41,12 +58,11 @@ def replace_contents(rows: DataFrame, name: str) -> int:
     spark = rows.sparkSession
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
     layout = json.loads(described.first()[0])
-    check_replaceable(rows, layout["location"])
     rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in spark.table(name).schema))
     if "num_buckets" in layout:
         # Otherwise every task would write a file for every bucket.
         rows = rows.repartition(layout["num_buckets"], *layout["bucket_columns"])
-    rows.write.insertInto(name, overwrite=True)
+    ready_to_replace(rows, layout["location"]).write.insertInto(name, overwrite=True)
     return spark.table(name).count()
 
 

@@ -1,19 +1,30 @@
 """Plain text, ORC, Parquet and folder-per-value datasets."""
 
+from contextlib import AbstractContextManager
 from pathlib import PurePosixPath
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from orderloom.operators.skew import lookup_join
+from orderloom.schemas import record
 from orderloom.session import BATCH_BYTES, few_listing_tasks, scoped_settings
-from orderloom.workspace import hadoop_path
+from orderloom.workspace import checkpointed, exists, hadoop_path, stored
 
 # Exported CSV has a header and semicolons between fields, and its values keep their outer spaces.
 _CSV_FORMAT = {"sep": ";", "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# The limit of common file systems, the characters that Spark writes as three, and its folder name for null.
+_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+_STAND_IN = "~sha256-"
+_FULL_NAMES = "_full_names"
+
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files at ``path``, in the column ``value``."""
@@ -35,32 +46,51 @@ def write_columnar(rows: DataFrame, path: str, file_format: str, files: int | No
 
     The rows are spread evenly over ``files`` files. With None each task writes its own, without a shuffle.
     """
-    check_replaceable(rows, path)
     spread = rows if files is None else rows.repartition(files)
-    spread.write.save(path, format=file_format, mode="overwrite")
+    ready_to_replace(spread, path).write.save(path, format=file_format, mode="overwrite")
     return rows.sparkSession.read.load(path, format=file_format, schema=rows.schema)
 
 
+def write_table(rows: DataFrame, label: str, path: str | None, overwrite: bool) -> DataFrame:
+    """Write and return a Parquet table: at ``path``, which must be new unless ``overwrite`` is set, or as scratch."""
+    return write_columnar(rows, path, "parquet") if path and overwrite else stored(rows, label, path)
+
+
 def write_csv_by(rows: DataFrame, path: str, column: str, salt: Column | None = None) -> None:
-    """Replace everything at ``path`` by CSV in one folder per value of ``column``.
+    """Replace everything at ``path`` by CSV in one folder per text in ``column``. Empty text and null share one.
 
-    The value then stands only in the folder name, and must fit the file system's limit for a name.
-    Empty text and null share a folder.
+    The text stands only in the folder name. One that no name can hold gets a folder named by its digest,
+    and is kept in full in the dataset's subfolder ``_full_names``.
     """
-    check_replaceable(rows, path)
+    text, fits, unfit = F.col(column), _fits_folder_name(column), Observation()
+    named = _by_folder(rows, column, salt).withColumn(column, F.when(fits, text).otherwise(_stand_in(text)))
+    arranged = named.observe(unfit, F.count_if(text.startswith(_STAND_IN)).alias("rows"))
     # A null in the only column of a file would make a blank line, which readers skip.
-    null_text = '""' if len(rows.columns) == 2 else ""
-    _write_folders(rows, path, column, salt, "csv", mode="overwrite", nullValue=null_text, **_CSV_FORMAT)
+    options = _CSV_FORMAT | {"nullValue": '""' if len(rows.columns) == 2 else "", "partitionOverwriteMode": "static"}
+    with _small_folders_apart(rows.sparkSession):
+        ready_to_replace(arranged, path).write.save(path, "csv", "overwrite", column, **options)
+    if unfit.get["rows"]:
+        full_names = rows.where(~fits).select(_stand_in(text).alias(column), text.alias("in_full")).distinct()
+        full_names.write.json(f"{path}/{_FULL_NAMES}/{column}")
 
 
-def read_csv_by(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_by(spark: SparkSession, path: str, schema: StructType, column: str) -> DataFrame:
     """Read what :func:`write_csv_by` wrote. The schema keeps a folder such as ``0042`` from becoming a number."""
-    return _read_folders(spark, path, schema, "csv", **_CSV_FORMAT)
+    rows = _read_folders(spark, path, schema, "csv", **_CSV_FORMAT)
+    names_path = f"{path}/{_FULL_NAMES}/{column}"
+    if not exists(spark, names_path):
+        return rows
+    full_names = spark.read.json(names_path, record(**{column: StringType(), "in_full": StringType()}))
+    # The condition picks whole folders, so only the rows under a digest take part in the join.
+    by_digest = F.col(column).startswith(_STAND_IN).eqNullSafe(True)
+    restored = lookup_join(rows.where(by_digest), full_names, [column]).withColumn(column, F.col("in_full"))
+    return rows.where(~by_digest).union(restored.select(schema.names))
 
 
 def write_parquet_by(rows: DataFrame, path: str, column: str, salt: Column | None = None) -> None:
     """Write a new Parquet dataset with one folder per value of ``column``."""
-    _write_folders(rows, path, column, salt, "parquet")
+    with _small_folders_apart(rows.sparkSession):
+        _by_folder(rows, column, salt).write.parquet(path, partitionBy=column)
 
 
 def read_parquet_by(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -74,26 +104,45 @@ def rows_per_file(dataset: DataFrame) -> DataFrame:
     return dataset.groupBy(part.alias("part")).agg(F.count("*").alias("row_count"))
 
 
-def check_replaceable(rows: DataFrame, path: str) -> None:
-    """Refuse a target that holds input files of the rows, since Spark clears it before it reads anything."""
+def ready_to_replace(rows: DataFrame, path: str) -> DataFrame:
+    """The rows in a state in which they can safely take the place of whatever is at ``path``.
+
+    Spark clears a target before it computes anything. So where there is something to lose, the rows are
+    first computed into a checkpoint: a job that fails on its input then leaves the earlier data as it was,
+    and only copying remains. A target that holds the job's own input files is refused.
+    """
     system, target = hadoop_path(rows.sparkSession, path)
-    if system.exists(target):
-        folder = urlparse(target.toUri().toString())
-        for source in map(urlparse, rows.inputFiles()):
-            if source[:2] == folder[:2] and PurePosixPath(source.path).is_relative_to(folder.path):
-                raise ValueError(f"{path} cannot be replaced, because the job reads {source.path} from it.")
+    if not system.exists(target) or not system.listStatusIterator(target).hasNext():
+        return rows
+    folder = urlparse(target.toUri().toString())
+    for source in map(urlparse, rows.inputFiles()):
+        if source[:2] == folder[:2] and PurePosixPath(source.path).is_relative_to(folder.path):
+            raise ValueError(f"{path} cannot be replaced, because the job reads {source.path} from it.")
+    return checkpointed(rows)
 
 
-def _write_folders(rows: DataFrame, path: str, column: str, salt: Column | None, file_format: str, **options) -> None:
+def _fits_folder_name(column: str) -> Column:
+    text = F.col(column)
+    size = len(f"{column}=".encode()) + F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+    is_reserved = (text == _NULL_FOLDER) | text.startswith(_STAND_IN) | text.contains("\0")
+    return text.isNull() | ((size <= _NAME_BYTES) & ~is_reserved)
+
+
+def _stand_in(text: Column) -> Column:
+    return F.concat(F.lit(_STAND_IN), F.sha2(text, 256))
+
+
+def _by_folder(rows: DataFrame, column: str, salt: Column | None) -> DataFrame:
     """Rebalancing gathers a small folder's rows in one file and splits a large folder over many tasks.
 
-    It goes by compressed size and so overlooks masses of copies, which a ``salt`` can keep apart. Opening
-    a folder takes time however few rows go into it, so tiny partitions are not merged further.
+    It goes by compressed size and so overlooks masses of copies, which a ``salt`` can keep apart.
     """
-    salted = rows.withColumn("_salt", F.lit(0) if salt is None else salt)
-    writer = salted.hint("rebalance", column, "_salt").drop("_salt").write.partitionBy(column)
-    with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b"}):
-        writer.save(path, format=file_format, partitionOverwriteMode="static", **options)
+    return rows.withColumn("_salt", F.lit(0) if salt is None else salt).hint("rebalance", column, "_salt").drop("_salt")
+
+
+def _small_folders_apart(spark: SparkSession) -> AbstractContextManager[None]:
+    """Opening a folder takes time however few rows go into it, so tiny partitions are not merged further."""
+    return scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b"})
 
 
 def _read_folders(spark: SparkSession, path: str, schema: StructType, file_format: str, **options) -> DataFrame:

@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
-from orderloom.plans import datasets, exports, extracts, invoices
+from orderloom.plans import changes, datasets, estimates, exports, extracts, invoices
 from orderloom.schemas import BILLING_ORDERS, ORDER_LINES, narrowed
-from orderloom.sources.tables import read_lines, read_orders
+from orderloom.sources.tables import from_values, read_lines, read_orders
 from tests.support import assert_rows, given_tables, write_tables
 
 
@@ -33,6 +33,47 @@ def test_lines_by_city_hold_the_city_only_in_folder_names(spark, tmp_path):
     assert written == {"city=A%2FB; C": ";".join(ORDER_LINES.names) + "\n;1;;;;;;1.5\n"}
 
 
+def test_cities_that_no_folder_name_can_hold_come_back_whole(spark, tmp_path):
+    cities = ["x" * 250, "x" * 251, "x" * 251 + "\n;", "東" * 90, "/" * 84, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
+    cities += ["~sha256-0", "%41", None]
+    orders = [{"order_id": number, "city": city} for number, city in enumerate(cities)]
+    data_dir = write_tables(tmp_path / "data", {"order_lines": orders, "order_headers": orders})
+    for _ in range(2):
+        result = exports.export_lines_by_city(spark, data_dir, str(tmp_path / "export"))
+        assert_rows(result.select("order_id", "city"), enumerate(cities))
+    folders = [path.name for path in tmp_path.glob("export/city=*")]
+    assert len(folders) == len(cities) and f"city={cities[0]}" in folders
+
+
+@pytest.mark.parametrize("export", [exports.export_lines_as_orc, exports.export_city_revenue])
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path, export):
+    tables = {"order_lines": [{"order_id": 1}], "order_headers": [{"order_id": 1}]}
+    data_dir, target = write_tables(tmp_path / "data", tables), tmp_path / "export"
+    export(spark, data_dir, str(target))
+    earlier = set(target.rglob("*"))
+    # A corrupted file, made up for the test.
+    (tmp_path / "data" / "order_lines.parquet" / "1.parquet").write_text("not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        export(spark, data_dir, str(target))
+    assert set(target.rglob("*")) == earlier
+
+
+@pytest.mark.parametrize(
+    "job", [invoices.billing_records, changes.order_version_history, estimates.approx_rolling_customers]
+)
+def test_a_stored_table_is_replaced_only_on_request(spark, odd_dir, tmp_path, job):
+    target = str(tmp_path / "table")
+    first = job(spark, odd_dir, target).collect()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        job(spark, odd_dir, target)
+    assert_rows(job(spark, odd_dir, target, overwrite=True), first)
+
+
+def test_a_list_of_texts_becomes_a_table(spark):
+    values = ["a", "", None, "a", "é 📦"]
+    assert_rows(from_values(spark, values, "string"), zip(values))
+
+
 @pytest.mark.parametrize("export", [exports.export_lines_as_parquet, exports.export_lines_by_city])
 def test_an_export_refuses_to_replace_its_own_input(spark, tmp_path, export):
     tables = {"order_lines": [{"order_id": 1}], "order_headers": [{"order_id": 1}]}

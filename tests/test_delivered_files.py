@@ -46,6 +46,21 @@ def test_bad_fields_become_null_and_the_row_stays(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("block_bytes", [150, 2**27])
+def test_exactly_line_1_is_skipped_even_if_it_is_blank(spark, tmp_path, block_bytes):
+    for number, first in enumerate(["", " \t", LINE_HEADER]):
+        write_text(tmp_path / f"{number}.txt", first, *(line(number, price) for price in range(12)))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.minPartitionNum": 1}):
+        rows = read_delivered(spark, str(tmp_path), ORDER_LINES).select("order_id", "total_price")
+        assert_rows(rows, [(number, price) for number in range(3) for price in range(12)])
+        assert_rows(rows.where("total_price = 5").coalesce(1), [(number, 5) for number in range(3)])
+
+
+def test_any_number_of_extra_fields_is_dropped(spark, tmp_path):
+    lines, _ = deliver(tmp_path, [line(1, "2.50") + "\tx" * 300_000], [])
+    assert_rows(read_delivered(spark, lines, ORDER_LINES).select("order_id", "total_price"), [(1, 2.5)])
+
+
 def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "lines.txt.gz").write_bytes(gzip.compress(f"{LINE_HEADER}\r\n{line(1, '2.50')}\r\n".encode()))
     assert_rows(read_delivered(spark, str(tmp_path), ORDER_LINES).select("order_id", "total_price"), [(1, 2.5)])
@@ -89,6 +104,11 @@ def test_filtered_revenue_rounds_each_selected_line_first(spark, tmp_path):
     assert_rows(revenue.filtered_city_revenue(spark, *paths, unit_limit=1, ship_days=[15, 31]), [("Ostby", 301.5)])
 
 
+def test_the_selected_price_sheet_names_the_city(spark, tmp_path):
+    paths = deliver(tmp_path, [line(1, "100"), line(1, "100", units=2), line(2, "100")], [order(1, "Ostby")])
+    assert_rows(pricing.selected_price_sheet(spark, *paths), [(1, 1.0, 3, 100.0, "1", 15, 0.07, 7.0, 111.0, "Ostby")])
+
+
 def test_exports_have_their_layout_and_replace_earlier_ones(spark, tmp_path):
     target = tmp_path / "exports"
     earlier = deliver(tmp_path / "earlier", [line(1, "9")] * 9, [order(1, "Stale")])
@@ -118,6 +138,14 @@ def test_a_load_replaces_the_table_and_reports_its_rows(spark, tmp_path, caplog)
     assert_rows(spark.table("reloaded_lines"), [loaded] * 3)
 
 
+def test_a_failed_reload_leaves_the_table_as_it_was(spark, tmp_path):
+    lines, _ = deliver(tmp_path, [line(1, "1")], [])
+    warehouse.load_order_lines_table(spark, lines, "kept_lines")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.load_order_lines_table(spark, write_text(tmp_path / "broken.gz", "not compressed"), "kept_lines")
+    assert_rows(spark.table("kept_lines").select("order_id"), [(1,)])
+
+
 def test_a_table_is_not_loaded_over_its_own_delivery(spark, tmp_path):
     lines, _ = deliver(tmp_path, [line(1, "1")], [])
     with pytest.raises(ValueError, match="cannot be replaced"):
@@ -164,6 +192,7 @@ def test_tokens_are_counted_over_all_files(spark, tmp_path):
     write_text(tmp_path / "a.txt", " a  b  ", "", "   ")
     write_text(tmp_path / "b.txt", "a\tb a")
     assert_rows(notes.token_count(spark, str(tmp_path)), [(7,)])
+    assert_rows(notes.tokens_to_table(spark, path=str(tmp_path)), zip(["", "a", "", "b", "", "a\tb", "a"]))
 
 
 def test_a_missing_delivery_fails_instead_of_reporting_nothing(spark, tmp_path):
