@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans import definitions as sql
-from orderloom.reports import quality
+from orderloom.reports import addresses, quality, refunds
 from orderloom.schemas import TABLES
 from orderloom.sources.tables import read_lines, read_orders, read_table
 
@@ -104,3 +104,51 @@ SELECT order_line, product_id, unit_price, median(unit_price) OVER (PARTITION BY
 FROM order_lines WHERE product_id IS NOT NULL AND unit_price > 0
 QUALIFY unit_price > 4 * median_price OR unit_price < median_price / 4
 """
+
+
+def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each refund to the customer's last purchase of that product, and flag those that it doesn't cover."""
+    return refunds.match_refunds(read_lines(spark, data_dir), read_orders(spark, data_dir))
+
+
+MATCH_REFUNDS_SQL = f"""
+WITH pairs AS (
+    SELECT row_number() OVER () AS pair, order_line, customer_id, product_id, order_date, l.num_units, unit_price
+    FROM {sql.PAIRS}
+)
+SELECT r.order_line, r.customer_id, r.product_id, r.order_date, p.order_line AS purchase_line,
+       CAST(r.order_date - p.order_date AS INT) AS days_since,
+       CASE WHEN p.order_date IS NULL THEN 'no_purchase' WHEN r.num_units + p.num_units < 0 THEN 'more_units'
+            WHEN r.unit_price > p.unit_price THEN 'higher_price' ELSE 'ok' END AS status
+FROM pairs r LEFT JOIN (SELECT DISTINCT * EXCLUDE (pair) FROM pairs WHERE num_units > 0) p
+    ON p.customer_id = r.customer_id AND p.product_id = r.product_id AND p.order_date <= r.order_date
+WHERE r.num_units < 0
+QUALIFY row_number() OVER (
+    PARTITION BY r.pair ORDER BY p.order_date DESC, p.order_line DESC, p.num_units DESC, p.unit_price DESC
+) = 1
+"""
+
+
+def repair_order_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in missing cities and states from other orders with the same zip code, so that revenue can be placed."""
+    return addresses.repair_addresses(read_orders(spark, data_dir))
+
+
+REPAIR_ORDER_ADDRESSES_SQL = """
+WITH marked AS (
+    SELECT *, coalesce(trim(state, ' ') <> '', false) AS has_state, coalesce(trim(city, ' ') <> '', false) AS has_city
+    FROM order_headers
+), usual AS (
+    SELECT zip_code, state AS usual_state, city AS usual_city FROM marked
+    WHERE has_state AND has_city AND trim(zip_code, ' ') <> '' GROUP BY zip_code, state, city
+    QUALIFY row_number() OVER (PARTITION BY zip_code ORDER BY count(*) DESC, state, city) = 1
+), judged AS (
+    SELECT *, CASE WHEN has_state AND has_city THEN 'complete' WHEN usual_city IS NULL THEN 'unknown'
+                   WHEN has_state AND state <> usual_state OR has_city AND city <> usual_city THEN 'conflict'
+                   ELSE 'filled' END AS outcome
+    FROM marked LEFT JOIN usual USING (zip_code)
+)
+SELECT order_id, zip_code, if(outcome = 'filled', usual_state, state) AS state,
+       if(outcome = 'filled', usual_city, city) AS city, outcome
+FROM judged
+"""

@@ -82,7 +82,9 @@ DEFINITIONS = {
     quality.dedupe_order_lines: quality.DEDUPE_ORDER_LINES_SQL,
     quality.join_key_audit: quality.JOIN_KEY_AUDIT_SQL,
     quality.line_total_mismatches: quality.LINE_TOTAL_MISMATCHES_SQL,
+    quality.match_refunds: quality.MATCH_REFUNDS_SQL,
     quality.reconcile_order_totals: quality.RECONCILE_ORDER_TOTALS_SQL,
+    quality.repair_order_addresses: quality.REPAIR_ORDER_ADDRESSES_SQL,
     quality.unit_price_outliers: quality.UNIT_PRICE_OUTLIERS_SQL,
     revenue.city_order_value: revenue.CITY_ORDER_VALUE_SQL,
     revenue.city_revenue_cleaned: revenue.CITY_REVENUE_CLEANED_SQL,
