@@ -37,3 +37,10 @@ def replace_ship_month(spark: SparkSession, dataset_dir: str, month: date, corre
     dataset = ShipMonths(spark, dataset_dir)
     dataset.replace_month(month, spark.read.schema(ORDER_LINES).parquet(correction_path))
     return dataset.totals()
+
+
+def compact_line_dataset(spark: SparkSession, dataset_dir: str, max_rows: int = 1_000_000) -> DataFrame:
+    """Merge the small files of a dataset of shipping months in place, and return each month's totals and files."""
+    dataset = ShipMonths(spark, dataset_dir)
+    dataset.compact(max_rows)
+    return dataset.layout()

@@ -12,9 +12,10 @@ from orderloom.plans.pricing import PRICED_LINES_SQL
 from orderloom.reports.pricing import is_bulk, price_sheet, ships_on
 from orderloom.reports.revenue import by_city
 from orderloom.schemas import ORDER_HEADERS, ORDER_LINES
-from orderloom.sources.catalog import create_table, query_views, replace_contents, warehouse_schema
+from orderloom.sources.catalog import attach_tables, create_table, query_views, replace_contents, warehouse_schema
 from orderloom.sources.delivered import read_delivered
 from orderloom.sources.tables import read_lines, read_orders, read_table
+from orderloom.upkeep.sales_mart import SalesMart
 from orderloom.workspace import scratch_path
 
 _log = logging.getLogger(__name__)
@@ -41,6 +42,7 @@ def warehouse_city_revenue(
     spark: SparkSession, lines_table: str = "order_lines", orders_table: str = "orders"
 ) -> DataFrame:
     """Revenue per city from the warehouse tables."""
+    attach_tables(spark)
     return by_city(spark.table(lines_table), spark.table(orders_table))
 
 
@@ -62,6 +64,28 @@ def publish_orders(spark: SparkSession, data_dir: str, table: str | None = None)
 PUBLISH_ORDERS_SQL = "SELECT * REPLACE (CAST(order_date AS TIMESTAMP) AS order_date) FROM order_headers"
 
 
+def build_sales_mart(spark: SparkSession, data_dir: str, name: str = "sales") -> DataFrame:
+    """Rebuild the warehouse's star schema of sales, and return its facts with their customers and places.
+
+    The tables are ``<name>_facts``, ``<name>_customers`` and ``<name>_places``. Keys once given stay the same.
+    """
+    mart = SalesMart(spark, name)
+    profiles = read_table(spark, data_dir, "customer_profiles")
+    mart.rebuild(read_lines(spark, data_dir), read_orders(spark, data_dir), profiles)
+    return mart.read()
+
+
+# The mart's rows without their surrogate keys, whose values depend on earlier builds.
+SALES_WITHOUT_KEYS_SQL = """
+SELECT order_line, order_id, product_id, l.total_price, order_date, customer_id, account_kind, state, city, zip_code
+FROM order_lines l LEFT JOIN (
+    FROM order_headers QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY order_date DESC, customer_id DESC, state DESC, city DESC, zip_code DESC
+    ) = 1
+) USING (order_id) LEFT JOIN customer_profiles USING (customer_id)
+"""
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in the loaded lines and orders."""
     lines, orders = (
@@ -83,6 +107,7 @@ def run_sql(spark: SparkSession, text: str, data_dir: str | None = None) -> Data
 
     With a data folder, its tables are also known, as the views ``loaded_lines`` and ``loaded_orders``.
     """
+    attach_tables(spark)
     if data_dir is None:
         return spark.sql(text)
     lines, orders = read_lines(spark, data_dir), read_orders(spark, data_dir)
@@ -107,7 +132,8 @@ LINES_WITH_CITY_SQL = f"SELECT l.*, city FROM {sql.PAIRS}"
 
 def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded order rows per order date, to hold against the control totals of the remote database."""
-    return run_sql(spark, "SELECT order_date, COUNT(*) AS order_rows FROM loaded_orders GROUP BY order_date", data_dir)
+    text = "SELECT order_date, COUNT(*) AS order_rows FROM loaded_orders GROUP BY order_date"
+    return query_views(spark, text, loaded_orders=read_orders(spark, data_dir))
 
 
 DAILY_ORDERS_SQL = "SELECT order_date, count(*) AS order_rows FROM order_headers GROUP BY 1"

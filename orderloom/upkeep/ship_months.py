@@ -1,26 +1,31 @@
-"""Order lines stored in one Parquet folder per shipping month, so that a month can be replaced alone."""
+"""Order lines stored in one Parquet folder per shipping month, so that a month can be replaced or compacted alone."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import rounded_total, sum_ticks
 from orderloom.operators.skew import heavy_keys, salt_for
 from orderloom.schemas import ORDER_LINES
+from orderloom.session import shuffle_width
 from orderloom.sources.files import read_parquet_by, write_parquet_by
+from orderloom.sources.journal import Entry, Journal
 
 _SCHEMA = StructType([*ORDER_LINES, StructField("ship_month", DateType())])
+_WITH_FILE = StructType([*_SCHEMA, StructField("file", StringType())])
 
 
 class ShipMonths:
-    """The dataset at ``path``. Unshipped lines form a month of their own, whose ``ship_month`` is null."""
+    """The dataset at ``path``, for one writer at a time. Unshipped lines form a month whose ``ship_month`` is null."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._journal = Journal(spark, f"{path}/_compactions", _WITH_FILE)
 
     def store(self, lines: DataFrame) -> None:
         """Create the dataset from these lines."""
@@ -34,6 +39,8 @@ class ShipMonths:
         The new files take the place of the old only once all are written. A correction that holds a
         line of another month fails before that, and an empty correction empties the month.
         """
+        if self._journal.unfinished():
+            raise ValueError(f"A compaction of {self._path} was stopped. Run it again first.")
         month = month.replace(day=1)
         correction = correction.select(ORDER_LINES.names)
         if correction.isEmpty():
@@ -44,11 +51,73 @@ class ShipMonths:
         writer = checked.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path, mode="overwrite", partitionBy="ship_month")
 
+    def compact(self, max_rows: int) -> None:
+        """Rewrite the months that have a file of over ``max_rows`` rows, or more files than half-full ones would be.
+
+        Spark swaps a month's folder in two steps, so the rows are first saved in a journal. If the job stops
+        in between, :meth:`read` still sees every row once, and the next compaction puts them back.
+        """
+        if max_rows < 1:
+            raise ValueError("max_rows must be positive.")
+        lines, damaged = self._lines_with_files()
+        rows = F.col("line_count")
+        untidy = (F.col("file_count") > 1 + F.floor(2 * rows / max_rows)) | (F.col("largest_file_rows") > max_rows)
+        due = dict(_layout(lines).where(untidy | _month_name().isin(damaged)).select(_month_name(), rows).collect())
+        if due:
+            with self._journal.entry(lines.where(_month_name().isin(list(due)))) as entry:
+                self._swap_in(entry, due, max_rows)
+        self._journal.finish()
+
     def read(self) -> DataFrame:
         """All stored lines, with their ``ship_month``."""
-        return read_parquet_by(self._spark, self._path, _SCHEMA)
+        return self._lines_with_files()[0].drop("file")
 
     def totals(self) -> DataFrame:
         """The stored lines and revenue per month."""
-        revenue = rounded_total(sum_ticks(F.col("total_price")))
-        return self.read().groupBy("ship_month").agg(F.count("*").alias("line_count"), revenue.alias("revenue"))
+        return self.layout().select("ship_month", "line_count", "revenue")
+
+    def layout(self) -> DataFrame:
+        """The totals with each month's ``file_count`` and ``largest_file_rows``."""
+        return _layout(self._lines_with_files()[0])
+
+    def _swap_in(self, entry: Entry, sizes: Mapping[str, int], max_rows: int) -> None:
+        """With one writer per ``max_rows`` rows, a month stays within its bound however its rows fall to them."""
+        writers = F.create_map(*(F.lit(part) for month in sizes for part in (month, sizes[month] // max_rows or 1)))
+        writer = F.pmod(F.hash(F.spark_partition_id(), *_WITH_FILE.names), writers[_month_name()])
+        dealt = entry.rows.withColumn("writer", writer).repartition(shuffle_width(self._spark), "ship_month", "writer")
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            "maxRecordsPerFile": max_rows,
+            "mapreduce.output.basename": f"part-{entry.name}",
+        }
+        dealt.select(_SCHEMA.names).write.save(self._path, "parquet", "overwrite", "ship_month", **options)
+
+    def _lines_with_files(self) -> tuple[DataFrame, list[str]]:
+        """Every line with the name of its ``file``, and the months that a stopped compaction had yet to swap.
+
+        In those months the journal stands in for the files that it was made from, which may be gone.
+        """
+        lines = read_parquet_by(self._spark, self._path, _SCHEMA).withColumn("file", F.col("_metadata.file_name"))
+        if not (entry := self._journal.unfinished()):
+            return lines, []
+        swapped = lines.where(F.col("file").startswith(f"part-{entry.name}")).select(_month_name())
+        damaged = [month for (month,) in entry.rows.select(_month_name()).subtract(swapped).collect()]
+        saved = entry.rows.where(_month_name().isin(damaged))
+        place = F.struct(_month_name().alias("month"), "file")
+        others = lines.withColumn("place", place).join(saved.select(place.alias("place")).distinct(), "place", "anti")
+        return others.select(_WITH_FILE.names).union(saved), damaged
+
+
+def _month_name() -> Column:
+    return F.coalesce(F.col("ship_month").cast("string"), F.lit("none"))
+
+
+def _layout(lines: DataFrame) -> DataFrame:
+    ticks = sum_ticks(F.col("total_price")).alias("ticks")
+    files = lines.groupBy("ship_month", "file").agg(F.count("*").alias("rows"), ticks)
+    return files.groupBy("ship_month").agg(
+        F.sum("rows").alias("line_count"),
+        rounded_total(F.sum("ticks")).alias("revenue"),
+        F.count("*").alias("file_count"),
+        F.max("rows").alias("largest_file_rows"),
+    )

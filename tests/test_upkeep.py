@@ -1,5 +1,6 @@
 """Stored datasets under repeated, late and interrupted updates."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -11,6 +12,7 @@ from orderloom.plans import changes as change_jobs
 from orderloom.plans import datasets
 from orderloom.schemas import ORDER_CHANGES, ORDER_LINES, record
 from orderloom.sources.batch_table import NO_BATCH, BatchTable
+from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.tables import read_lines, read_orders, read_table
 from orderloom.upkeep.city_report import CityReport
 from orderloom.upkeep.order_table import OrderTable
@@ -62,6 +64,26 @@ def test_compaction_bounds_what_readers_merge_and_keeps_earlier_versions(spark,
     assert_rows(table.read_added(1, 2), [(10,), (100,)])
 
 
+def test_the_folders_listed_and_read_grow_with_the_logarithm_of_the_batches(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), record(id=LongType()), compact_after=3)
+    for batch in range(28):
+        table.add(batch, spark.range(batch, batch + 1, 1, 1))
+    listed, list_runs = [], BatchTable._runs_ending
+    monkeypatch.setattr(BatchTable, "_runs_ending", lambda self, batch: listed.append(batch) or list_runs(self, batch))
+    assert [(run.first, run.last) for run in table.runs()] == [(0, 26), (27, 27)]
+    assert len(listed) <= 12
+    assert_rows(table.read(as_of=25), zip(range(26)))
+
+
+def test_one_old_id_and_one_null_id_open_only_their_files(spark, as_if_large, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), record(id=LongType()), key="id")
+    for batch in range(3):
+        table.add(batch, spark.range(batch * 800, (batch + 1) * 800).selectExpr("nullif(id, 5) AS id"))
+    found = table.matching(frame(spark, table.schema, [{"id": 450}, {"id": None}, {"id": 2399}, {"id": 9999}]), as_of=2)
+    assert (len(table.read().inputFiles()), len(found.inputFiles())) == (24, 3)
+    assert {450, None, 2399} <= {row.id for row in found.collect()}
+
+
 def test_late_and_repeated_changes_never_undo_newer_ones(spark, tmp_path):
     loaded = [{"order_id": order_id, "city": "Loaded"} for order_id in (1, 1, 2, 3, 3, None)]
     newer = frame(spark, ORDER_CHANGES, [change(1, 1, 9, "Tied"), change(2, 1, 9, "New"), change(3, 2, 9)])
@@ -76,8 +98,10 @@ def test_late_and_repeated_changes_never_undo_newer_ones(spark, tmp_path):
 
 def test_merging_again_in_other_batches_changes_nothing(spark, odd_dir, tmp_path):
     change_jobs.merge_order_changes(spark, odd_dir, str(tmp_path), batches=1)
+    files = set(tmp_path.rglob("*"))
     again = change_jobs.merge_order_changes(spark, odd_dir, str(tmp_path), batches=4)
     assert_matches_sql(again, odd_dir, change_jobs.MERGE_ORDER_CHANGES_SQL)
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_report_refreshed_in_steps_equals_a_recomputed_one(spark, odd_dir, tmp_path, monkeypatch):
@@ -129,3 +153,49 @@ def test_a_correction_with_lines_of_another_month_changes_nothing(spark, months)
 def test_an_empty_correction_empties_the_month(spark, months):
     months.replace_month(DECEMBER, lines_frame(spark))
     assert_rows(months.totals(), [(NOVEMBER, 1, 1.0), (None, 1, 1.0)])
+
+
+def append_file(folder, month, name, line_ids):
+    rows = [{"order_line": line_id, "ship_date": month} for line_id in line_ids]
+    write_parquet(folder / f"ship_month={month or '__HIVE_DEFAULT_PARTITION__'}" / f"{name}.parquet", ORDER_LINES, rows)
+    return [(line_id, month) for line_id in line_ids]
+
+
+@pytest.fixture
+def fragments(tmp_path):
+    """Many small files of repeated rows in December, one oversized file of unshipped lines, and a tidy November."""
+    rows = append_file(tmp_path, NOVEMBER, 0, range(9)) + append_file(tmp_path, None, 0, [7] * 35)
+    return rows + [row for name in range(13) for row in append_file(tmp_path, DECEMBER, name, [1, name])]
+
+
+def test_compaction_bounds_the_files_and_leaves_tidy_months_alone(spark, tmp_path, fragments):
+    layout = datasets.compact_line_dataset(spark, str(tmp_path), max_rows=10).collect()
+    assert all(row.file_count <= 1 + row.line_count // 5 and row.largest_file_rows <= 10 for row in layout)
+    assert_rows(spark.read.parquet(str(tmp_path)).select("order_line", "ship_month"), fragments)
+    files = set(tmp_path.rglob("*.parquet"))
+    assert len(files) == sum(row.file_count for row in layout) and tmp_path / f"ship_month={NOVEMBER}/0.parquet" in files
+    assert_rows(datasets.compact_line_dataset(spark, str(tmp_path), max_rows=10), layout)
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+@pytest.mark.parametrize("stop", ["before the swap", "within the swap", "after the swap"])
+def test_a_stopped_compaction_loses_and_repeats_no_row(spark, tmp_path, fragments, monkeypatch, stop):
+    dataset, swap_in = ShipMonths(spark, str(tmp_path)), ShipMonths._swap_in
+
+    def swap_and_die(*arguments):
+        if stop != "before the swap":
+            swap_in(*arguments)
+        if stop == "within the swap":
+            shutil.rmtree(tmp_path / f"ship_month={DECEMBER}")
+        raise OSError("simulated crash")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="simulated"):
+        patched.setattr(ShipMonths, "_swap_in", swap_and_die)
+        dataset.compact(10)
+    expected = fragments + append_file(tmp_path, DECEMBER, "meanwhile", [99])
+    assert_rows(dataset.read().select("order_line", "ship_month"), expected)
+    with pytest.raises(ValueError, match="Run it again"):
+        dataset.replace_month(DECEMBER, lines_frame(spark))
+    dataset.compact(10)
+    for rows in (dataset.read(), spark.read.parquet(str(tmp_path))):
+        assert_rows(rows.select("order_line", "ship_month"), expected)
