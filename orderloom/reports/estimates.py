@@ -20,7 +20,8 @@ def city_reach(lines: DataFrame, orders: DataFrame) -> DataFrame:
     customers never multiply its products, and the largest order weighs no more than a sketch.
     """
     bought = lines.groupBy("order_id").agg(F.count("*").alias("lines"), _sketch("product_id").alias("products"))
-    placed = orders.groupBy("order_id", "city").agg(F.count("*").alias("copies"), _sketch("customer_id").alias("buyers"))
+    by_city = orders.groupBy("order_id", "city")
+    placed = by_city.agg(F.count("*").alias("copies"), _sketch("customer_id").alias("buyers"))
     return (
         bought.join(placed, "order_id")
         .groupBy("city")

@@ -45,4 +45,5 @@ def frequent_tokens(notes: DataFrame, share: float = 0.005, error: float = 0.000
     ``occurrences`` is too high by at most ``error`` times the number of tokens. The vocabulary is
     never shuffled or held in full.
     """
-    return frequent_values(notes.select(F.explode(words(F.col("line_text"))).alias("token")), "token", share, error).drop("share")
+    found = notes.select(F.explode(words(F.col("line_text"))).alias("token"))
+    return frequent_values(found, "token", share, error).drop("share")

@@ -32,8 +32,8 @@ def create_table(
     system, folder = hadoop_path(spark, location or default_location(spark, name))
     system.mkdirs(folder)
     layout = f"CLUSTERED BY (order_id) INTO {buckets:d} BUCKETS" if buckets else ""
-    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout} LOCATION :folder"
-    spark.sql(statement, {"name": name, "folder": folder.toString()})
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout}"
+    spark.sql(f"{statement} LOCATION :folder", {"name": name, "folder": folder.toString()})
 
 
 def default_location(spark: SparkSession, name: str) -> str:

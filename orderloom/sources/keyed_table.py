@@ -12,7 +12,7 @@ from orderloom.schemas import record
 from orderloom.session import BROADCAST_ROWS
 from orderloom.sources.batch_table import BatchTable, Run
 
-_RANGES = record(batch=LongType(), file=StringType(), low=LongType(), high=LongType(), has_null=BooleanType())
+_RANGES = record(file=StringType(), batch=LongType(), low=LongType(), high=LongType(), has_null=BooleanType())
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,7 @@ class KeyedTable(BatchTable):
     def _ranges_of(self, run: Run) -> DataFrame:
         key = F.col(self.key)
         by_file = self.load([run.folder]).groupBy(F.col("_metadata.file_name").alias("file"))
-        spans = by_file.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.bool_or(key.isNull()).alias("has_null"))
-        return spans.withColumn("batch", F.lit(run.last))
+        return by_file.agg(F.lit(run.last), F.min(key), F.max(key), F.bool_or(key.isNull())).toDF(*_RANGES.names)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         """The second sort key lets a heavy id, even as exact copies, span many files."""

@@ -50,7 +50,8 @@ def test_bad_fields_become_null_and_the_row_stays(spark, tmp_path):
 def test_exactly_line_1_is_skipped_even_if_it_is_blank(spark, tmp_path, block_bytes):
     for number, first in enumerate(["", " \t", LINE_HEADER]):
         write_text(tmp_path / f"{number}.txt", first, *(line(number, price) for price in range(12)))
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.minPartitionNum": 1}):
+    settings = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.minPartitionNum": 1}
+    with scoped_settings(spark, settings):
         rows = read_delivered(spark, str(tmp_path), ORDER_LINES).select("order_id", "total_price")
         assert_rows(rows, [(number, price) for number in range(3) for price in range(12)])
         assert_rows(rows.where("total_price = 5").coalesce(1), [(number, 5) for number in range(3)])

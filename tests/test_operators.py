@@ -44,7 +44,7 @@ def test_heavy_keys_are_found_per_table(spark, as_if_large):
 
 
 def test_the_wider_the_shuffle_the_lighter_the_keys_that_are_spread(spark, as_if_large):
-    rows = spark.range(10**6).selectExpr("CASE WHEN id % 1000 = 0 THEN -1 WHEN id % 3 = 0 THEN -2 ELSE id END key", "id")
+    rows = spark.range(10**6).selectExpr("if(id % 1000 = 0, -1, if(id % 3 = 0, -2, id)) AS key", "id")
     assert [list(heavy.values()) for heavy in heavy_keys(["key"], rows)] == [[8]]
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": 2000}):
         (heavy,) = heavy_keys(["key"], rows)

@@ -173,7 +173,8 @@ def test_compaction_bounds_the_files_and_leaves_tidy_months_alone(spark, tmp_pat
     assert all(row.file_count <= 1 + row.line_count // 5 and row.largest_file_rows <= 10 for row in layout)
     assert_rows(spark.read.parquet(str(tmp_path)).select("order_line", "ship_month"), fragments)
     files = set(tmp_path.rglob("*.parquet"))
-    assert len(files) == sum(row.file_count for row in layout) and tmp_path / f"ship_month={NOVEMBER}/0.parquet" in files
+    assert len(files) == sum(row.file_count for row in layout)
+    assert tmp_path / f"ship_month={NOVEMBER}/0.parquet" in files
     assert_rows(datasets.compact_line_dataset(spark, str(tmp_path), max_rows=10), layout)
     assert set(tmp_path.rglob("*.parquet")) == files
 
