@@ -78,8 +78,8 @@ def _best_splits(
     binned: np.ndarray, places: np.ndarray, nodes: int, gradients: np.ndarray, hessians: np.ndarray, settings: Boosting
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature to split on and the last bin that goes left."""
-    cells = binned + places * settings.bins
-    sums = [[np.bincount(row, values, nodes * settings.bins) for row in cells] for values in (gradients, hessians, None)]
+    cells, size = binned + places * settings.bins, nodes * settings.bins
+    sums = [[np.bincount(row, values, size) for row in cells] for values in (gradients, hessians, None)]
     left = np.reshape(sums, (3, len(binned), nodes, settings.bins)).swapaxes(1, 2).cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left

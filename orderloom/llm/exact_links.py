@@ -37,7 +37,7 @@ Tile = list[tuple[dict, np.ndarray]]
 
 
 def exact_links(texts: DataFrame, threshold: float, shingle_words: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Rows of ``node``, ``other`` and ``links`` for texts given as ``hood``, ``node``, ``copies`` and ``text``.
+    """Rows of ``node``, ``other`` and ``links`` for one row per ``node`` with ``hood``, ``copies`` and ``text``.
 
     A node's ``links`` add up to the copies of all texts in its hood that are similar to it. The pairs of
     ``node`` and ``other`` connect exactly the nodes that similarity connects.
@@ -128,7 +128,7 @@ def _compare(tiles: DataFrame, threshold: float, shingle_words: int) -> DataFram
 
 
 def _tile_links(tile: Tile, threshold: float) -> np.ndarray:
-    rows, sets = zip(*{row["node"]: (row, members) for row, members in tile}.values())
+    rows, sets = zip(*tile)
     nodes, copies, blocks = np.array([(row["node"], row["copies"], row["block"]) for row in rows]).T
     sizes, shared = np.array([len(members) for members in sets]), overlaps(sets)
     linked = shared >= (threshold - _SLACK) * (sizes + sizes[:, None] - shared)

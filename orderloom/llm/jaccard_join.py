@@ -55,8 +55,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows equal in id and text only one stays, even if the text is blank.
     """
     follows = F.struct(*KEY) != F.struct(*(F.col(f"leader.{name}") for name in KEY))
-    surplus = _classified(docs, similarity).groupBy(*KEY).agg(F.max(follows).alias("follows"), F.count("*").alias("rows"))
-    surplus = checkpointed(surplus.where(F.col("follows") | (F.col("rows") > 1)))
+    keys = _classified(docs, similarity).groupBy(KEY).agg(F.max(follows).alias("follows"), F.count("*").alias("rows"))
+    surplus = checkpointed(keys.where(F.col("follows") | (F.col("rows") > 1)))
 
     rows = docs.select(*document_key(), F.struct("*").alias("row"))
     kept = counted_lookup_join(rows, surplus, KEY, "anti")
@@ -82,7 +82,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = sets.drop("sketch")
     wanted = checkpointed(sets.join(hoods, "node").select("first.key_id", "first.key_hash", "node", "root", "copies"))
     texts = counted_lookup_join(docs.select(*document_key(), "text"), wanted, KEY)
-    texts = texts.select(F.col("root").alias("hood"), "node", "copies", "text")
+    texts = texts.select(F.col("root").alias("hood"), "node", "copies", "text").dropDuplicates(["node"])
     links = checkpointed(exact_links(texts, similarity.threshold, similarity.shingle_words, similarity.block_bytes))
 
     linked = checkpointed(

@@ -141,9 +141,9 @@ def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str, min_score: float = quality_classifier.MIN_SCORE) -> DataFrame:
     """Score every document's quality. A fifth of the labels is ``held_out`` from training, to measure it on."""
     docs = read_documents(spark, data_dir)
-    return quality_classifier.score(docs, quality_forest(docs, read_labels(spark, data_dir))).select(
-        "doc_id", _is_held_out().alias("held_out"), "score", (F.col("score") >= min_score).cast("int").alias("predicted")
-    )
+    scored = quality_classifier.score(docs, quality_forest(docs, read_labels(spark, data_dir)))
+    predicted = (F.col("score") >= min_score).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

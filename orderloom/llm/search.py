@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import list_array, map_batches, text_columns, text_slices
@@ -85,7 +85,8 @@ def search(
         raise ValueError("k must be positive.")
     bm25 = Bm25(k1, b, index.n_terms / max(index.n_docs, 1) or 1)
     weighted = scan_in_order(checkpointed(_weighted(queries, index)), [], ["query_id"], sums=["size"])
-    weighted = checkpointed(weighted.withColumn("block", F.floor((F.col("running_size") - F.col("size")) / block_terms)))
+    terms_before = F.col("running_size") - F.col("size")
+    weighted = checkpointed(weighted.withColumn("block", F.floor(terms_before / block_terms)))
 
     found = []
     for number in range((weighted.agg(F.max("block")).first()[0] or 0) + 1):
@@ -195,7 +196,7 @@ def _task_hits(shards: DataFrame, block: Broadcast, bm25: Bm25, k: int) -> DataF
 
 def _merged(hits: DataFrame, shards: DataFrame, k: int) -> DataFrame:
     """A hit's cost is its negated score, so that plain sorting puts the best first."""
-    best: Column = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
     hits, branches = hits.where(F.size("hits") > 0), shards.rdd.getNumPartitions()
     while branches > 1:
         hits = hits.groupBy("query_id", F.floor(F.col("branch") / _MERGE_WIDTH).alias("branch")).agg(best.alias("hits"))

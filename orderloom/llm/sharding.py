@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.nested import count_at_most, integer_array
 from orderloom.llm.corpus import whole_text
 from orderloom.session import shuffle_width
 from orderloom.workspace import checkpointed
@@ -48,13 +49,13 @@ def assign_shards(docs: DataFrame, shards: int, group: str = "doc_id", tolerance
     first_slots = [rows - rows_below[part - part % per_shard] for part, rows in enumerate(rows_below)]
 
     rows = docs.drop("size", "shard", "slot").select(key, size, F.struct("*").alias("row"))
-    rows = rows.withColumn("part", _count_up_to(splitters, F.col("key"))).repartitionById(shards * per_shard, "part")
+    rows = rows.withColumn("part", count_at_most(splitters, F.col("key"))).repartitionById(shards * per_shard, "part")
     place = F.row_number().over(Window.partitionBy("part").orderBy("key", "row.doc_id")) - 1
     return rows.select(
         "row.*",
         "size",
         F.floor(F.col("part") / per_shard).cast("int").alias("shard"),
-        (F.get(_constant(first_slots), F.col("part")) + place).alias("slot"),
+        (F.get(integer_array(first_slots), F.col("part")) + place).alias("slot"),
     )
 
 
@@ -67,7 +68,7 @@ class _Histogram:
     """The non-empty bins between probes. Cut ``c`` lies before bin ``c``, and the last cut after all bins."""
 
     def __init__(self, weights: DataFrame, probes: Sequence[int]) -> None:
-        counted = weights.groupBy(_count_up_to(probes, F.col("key"))).agg(
+        counted = weights.groupBy(count_at_most(probes, F.col("key"))).agg(
             F.min("key").alias("low"),
             F.max("key").alias("high"),
             F.count("*").alias("rows"),
@@ -139,19 +140,3 @@ def _find_splitters(weights: DataFrame, shards: int, per_shard: int, tolerance:
 
 def _spread(low: int, high: int) -> list[int]:
     return sorted({low + (high - low) * step // PROBES for step in range(PROBES + 1)})
-
-
-def _constant(values: Sequence[int]) -> Column:
-    """An array that enters the plan as a single literal, however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",").try_cast("array<bigint>")
-
-
-def _count_up_to(borders: Sequence[int], key: Column) -> Column:
-    """How many of the sorted ``borders`` are at most ``key``, by binary search."""
-    steps = [2**power for power in reversed(range(len(borders).bit_length() + 1))]
-    table = _constant(borders)
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found),
-    )

@@ -59,10 +59,8 @@ def odd_documents() -> list[Document]:
 
 def documents(spark: SparkSession, rows: Iterable[Document], partitions: int = 3) -> DataFrame:
     rows = list(rows)
-    table = pa.table(
-        {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    )
-    return spark.createDataFrame(table).repartition(partitions)
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).repartition(partitions)
 
 
 def with_clutter(rows: DataFrame, names: Sequence[str] = ()) -> DataFrame:

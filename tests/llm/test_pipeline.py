@@ -24,7 +24,8 @@ ONE_WORD_LINES = [(600 + number, "\n".join(words_of(prose(600 + number, 60)))) f
 
 
 def corpus_folder(spark, folder, rows, labels) -> str:
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -90,7 +90,8 @@ def test_trees_learn_an_interaction_and_flat_arrays_match_a_plain_descent():
     def leaf(tree: int, row: np.ndarray, node: int = 0) -> float:
         if node >= 15:
             return forest.leaves[tree, node - 15]
-        return leaf(tree, row, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(tree, row, 2 * node + (2 if goes_right else 1))
 
     margins = [forest.bias + sum(leaf(tree, row) for tree in range(60)) for row in inputs[3000:3020]]
     assert found[:20] == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins])

@@ -28,7 +28,7 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path, name):
 
 
 def test_only_distinct_misses_are_appended(spark, as_if_large, tmp_path):
-    count_tokens(documents(spark, [*((number, "the same") for number in range(90)), (90, "old")]), PIECES, str(tmp_path))
+    count_tokens(documents(spark, enumerate(["the same"] * 90 + ["old"])), PIECES, str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).count() == 2
     again = count_tokens(documents(spark, [(1, "new"), (2, "old"), (3, "new")]), PIECES, str(tmp_path))
     assert_rows(again.select("doc_id", "cached"), [(1, False), (2, True), (3, False)])
