@@ -105,7 +105,7 @@ class Codec:
         definition = json.loads(content)
         _check_supported(definition)
         model = definition["model"]
-        self.library = Tokenizer.from_buffer(content)
+        self._library = Tokenizer.from_buffer(content)
         self._ids = model["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
@@ -138,10 +138,9 @@ class Codec:
         if not self._by_word:
             return pa.array(map(self._encode_one, texts.cast(pa.binary()).to_pylist()), pa.binary())
         words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array([self._known.get(word) or self._learn(word) for word in distinct], pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
+        coded = words.flatten().dictionary_encode()
+        ids = self._word_ids(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """Concatenate the ids' vocabulary strings: as bytes under a byte-level decoder, else with spaces between."""
@@ -157,14 +156,18 @@ class Codec:
             return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
         return joined.view(pa.string())
 
-    def piece_ids(self, piece: str) -> list[int]:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return pa.array([self._known.get(word) or self._learn(word) for word in spelled], pa.binary())
+
+    def _piece_ids(self, piece: str) -> list[int]:
         """The ids of one piece. Characters outside the vocabulary are dropped."""
         characters = map(self._ids.get, [*piece[:-1], piece[-1] + self._word_end])
         return merge_symbols([symbol for symbol in characters if symbol is not None], self._ranks, self._results)
 
     def _learn(self, word: bytes) -> bytes:
         is_one_piece = word.isalpha() and word.islower()
-        ids = pack_ids(self.piece_ids(word.decode())) if is_one_piece else self._encode_one(word)
+        ids = pack_ids(self._piece_ids(word.decode())) if is_one_piece else self._encode_one(word)
         if len(self._known) >= CACHED_WORDS:
             self._known.clear()
         if len(word) <= _CACHED_WORD_BYTES:
@@ -178,20 +181,13 @@ class Codec:
                 ids.append(self._special[part])
             else:
                 for piece in self._pieces(part):
-                    ids += self.piece_ids(piece)
+                    ids += self._piece_ids(piece)
         return pack_ids(ids)
 
     def _pieces(self, text: str) -> list[str]:
-        if (normalizer := self.library.normalizer) is not None:
+        if (normalizer := self._library.normalizer) is not None:
             text = normalizer.normalize_str(text)
-        return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
-
-
-class CompiledCodec(Codec):
-    """Gives the same ids through the tokenizers library's compiled merge loop, for jobs that only consume them."""
-
-    def piece_ids(self, piece: str) -> list[int]:
-        return [token.id for token in self.library.model.tokenize(piece)]
+        return [piece for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:

@@ -10,11 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderloom.llm import bpe
+from orderloom.llm.bulk_bpe import BulkCodec
 from tests.llm.support import documents, library_ids, library_tokenizer, odd_documents, tokenizer_path, with_clutter
 from tests.support import assert_rows
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = st.text() | st.sampled_from([" ", "  ", "\n", "'s", "'", "aaaa", "The", "<|endoftext|>", "\u0301", "Σ"])
+FRAGMENTS = st.one_of(
+    st.text(),
+    st.text(st.characters(max_codepoint=0x24F), max_size=6).map(" {} ".format),
+    st.sampled_from([" ", "  ", "\n", "'s", "'", "aaaa", "The", ".,!", "<|endoftext|>", "\u0301", "Σ", "İ"]),
+)
 
 
 @cache
@@ -29,7 +34,7 @@ def test_lowest_rank_merges_first_and_ties_go_left():
     assert bpe.merge_symbols([], {}, []) == []
 
 
-@pytest.mark.parametrize("kind", [bpe.Codec, bpe.CompiledCodec])
+@pytest.mark.parametrize("kind", [bpe.Codec, BulkCodec])
 @pytest.mark.parametrize("name", VOCABULARIES)
 @settings(deadline=None, max_examples=300)
 @given(st.lists(FRAGMENTS).map("".join))
@@ -37,6 +42,12 @@ def test_any_text_is_encoded_like_the_library_does(name, kind, text):
     assert codec(name, kind).encode(pa.array([text])).to_pylist() == [bpe.pack_ids(library_ids(name, text))]
 
 
+def test_every_latin_character_is_encoded_in_bulk_like_the_library_does():
+    texts = [f"{each} {each}s A{each}b{each}{each}. .{each}" for each in map(chr, range(0x370))]
+    expected = [bpe.pack_ids(library_ids(VOCABULARIES[0], text)) for text in texts]
+    assert codec(VOCABULARIES[0], BulkCodec).encode(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("name", VOCABULARIES)
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 60_000)))
