@@ -25,7 +25,7 @@ from orderloom.llm.tokenizer_file import TokenizerFile
 from orderloom.workspace import stored
 
 # Each task of the final merge takes about this many windows, and leaves at most one of them short.
-WINDOWS_PER_MERGE = 4096
+WINDOWS_PER_MERGE = 512
 
 _WINDOWS_PER_BATCH = 128
 
