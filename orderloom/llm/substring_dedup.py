@@ -75,7 +75,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, symbol_words: int = 5) ->
     row = F.col("row")
     for name, column in text_columns(docs.sparkSession, cut, _RESULT, "text", "stretches").items():
         row = row.withField(name, column)
-    return joined.select(row.alias("row")).select("row.*")
+    # A generator keeps a later filter from sinking below the join, where it would cut every text a second time.
+    return joined.select(F.inline(F.array(row)))
 
 
 class _Stretches(NamedTuple):
