@@ -7,7 +7,7 @@ edges never grows, and in practice the number of passes grows with the logarithm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import Heavy, heavy_keys, lookup_join
+from orderloom.operators.skew import Heavy, heavy_share, lookup_join, spread_by_share
 from orderloom.session import HEAVY_KEY_ROWS
 from orderloom.workspace import checkpointed
 
@@ -20,60 +20,56 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = checkpointed(edges.where(F.col("high") != F.col("low")).distinct())
+    size = edges.count()
+    nodes = first = _Nodes(edges, size)
+    if nodes.form_stars:
+        return edges.toDF("node", "root")
 
     # A node whose only edge leads downward just follows that neighbour. Most nodes are such leaves,
     # those around a hub above all, and the passes are run without them.
-    heavy_low, heavy_high = _hubs(edges, edges.count())
-    leaves = checkpointed(_leaves(edges))
-    roots = _roots(lookup_join(edges, leaves.select("high"), ["high"], "anti", heavy_high))
-    followers = lookup_join(leaves, roots.withColumnRenamed("node", "low"), ["low"], "left", heavy_low)
-    return checkpointed(roots.union(followers.select("high", F.coalesce("root", "low"))))
+    leaves = first.table.where("as_high = 1 AND as_low = 0").select("node", "lowest").toDF("high", "low")
+    edges = lookup_join(edges, leaves.select("high"), ["high"], "anti", first.heavy_high)
+    while not nodes.form_stars:
+        edges = checkpointed(_small_star(_large_star(edges, nodes), nodes.heavy_high))
+        nodes = _Nodes(edges, size)
+    followers = lookup_join(leaves, edges.toDF("low", "root"), ["low"], "left", first.heavy_low)
+    return checkpointed(edges.union(followers.select("high", F.coalesce("root", "low"))).toDF("node", "root"))
 
 
-def _hubs(edges: DataFrame, size: int) -> list[Heavy]:
-    """The heavy nodes among the low ends and among the high ends of ``size`` edges."""
-    if size < HEAVY_KEY_ROWS.of(edges.sparkSession):
-        return [{}, {}]
-    return heavy_keys(["node"], *(edges.select(F.col(end).alias("node")) for end in ("low", "high")))
-
-
-def _leaves(edges: DataFrame) -> DataFrame:
-    touching = edges.select(F.explode(F.array("high", "low")).alias("high"), "low")
-    nodes = touching.groupBy("high").agg(F.count("*").alias("degree"), F.min("low").alias("low"))
-    return nodes.where((F.col("degree") == 1) & (F.col("low") < F.col("high"))).drop("degree")
+class _Nodes:
+    """Each node's ``lowest`` lower neighbour and its numbers of edges, and what these say about the graph.
 
+    The hubs are bounded by the width of the shuffle, since each holds a share of ``size`` edges.
+    """
 
-def _roots(edges: DataFrame) -> DataFrame:
-    """Repeat both steps until no edge moves, which is when every component is a star around its root."""
-    edges = checkpointed(edges.withColumn("moved", F.lit(True)))
-    while True:
-        size, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
-        if not moved:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        # The large step moves only low ends, so one look at the hubs serves both steps.
-        heavy_low, heavy_high = _hubs(edges, size)
-        edges = checkpointed(_small_star(_large_star(edges, heavy_low), heavy_high))
+    def __init__(self, edges: DataFrame, size: int) -> None:
+        spark, is_high = edges.sparkSession, F.col("node") != F.col("low")
+        ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low").groupBy("node")
+        degrees = F.count_if(is_high).alias("as_high"), F.count_if(~is_high).alias("as_low")
+        self.table = checkpointed(ends.agg(*degrees, F.min(F.when(is_high, F.col("low"))).alias("lowest")))
+
+        least = max(HEAVY_KEY_ROWS.of(spark), heavy_share(spark) * size)
+        hub = F.struct(F.xxhash64("node").alias("hash"), "as_high", "as_low")
+        unsettled, hubs = self.table.agg(
+            F.count_if(F.col("as_high") + F.sign("as_low") > 1),
+            F.collect_list(F.when(F.greatest("as_high", "as_low") >= least, hub)),
+        ).first()
+        self.form_stars = not unsettled
+        self.heavy_high, self.heavy_low = (
+            spread_by_share(spark, {hub.hash: hub[end] / size for hub in hubs if hub[end] >= least})
+            for end in ("as_high", "as_low")
+        )
 
 
-def _large_star(edges: DataFrame, heavy: Heavy) -> DataFrame:
-    """Hand each node's higher neighbours to its lowest neighbour."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return lookup_join(edges.select("high", "low"), lowest, ["low"], "left", heavy).select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
-    )
+def _large_star(edges: DataFrame, nodes: _Nodes) -> DataFrame:
+    """Hand each node's higher neighbours to its lowest neighbour. Only low ends move."""
+    lowest = nodes.table.select(F.col("node").alias("low"), "lowest").dropna()
+    handed = lookup_join(edges, lowest, ["low"], "left", nodes.heavy_low)
+    return handed.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame, heavy: Heavy) -> DataFrame:
     """Leave each node with only its lowest neighbour, and hand its other lower neighbours to that one."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    handed_over = F.col("low") != F.col("lowest")
-    return (
-        lookup_join(edges, lowest, ["high"], "inner", heavy)
-        .select(
-            F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("lowest").alias("low"),
-            (F.col("moved") | handed_over).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
-    )
+    high = F.when(F.col("low") != F.col("lowest"), F.col("low")).otherwise(F.col("high"))
+    return lookup_join(edges, lowest, ["high"], "inner", heavy).select(high, "lowest").toDF("high", "low").distinct()

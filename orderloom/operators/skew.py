@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.frequent import frequent_values
@@ -33,23 +33,29 @@ def heavy_keys(keys: Sequence[str], *tables: DataFrame) -> list[Heavy]:
     never which rows come out, so neither a hash collision nor a rough estimate can do harm.
     """
     spark = tables[0].sparkSession
-    width = shuffle_width(spark)
-    fineness = max(width, _LEAST_WIDTH)
-    share = max(0.5 / fineness, _LEAST_SHARE)
+    share = heavy_share(spark)
     hashes = (
         table.select(F.lit(position).alias("position"), F.xxhash64(*keys).alias("key"))
         for position, table in enumerate(tables)
     )
     # Finer sketches are fed fewer rows, so that what each task sends stays small.
-    fed = _LEAST_WIDTH / fineness
+    fed = min(_LEAST_WIDTH / shuffle_width(spark), 1.0)
     hashes = reduce(DataFrame.union, hashes).sample(fed, seed=0)
     found = frequent_values(hashes, "key", share, error=0.375 * share, by=["position"])
     heavy = found.where(F.col("occurrences") >= fed * HEAVY_KEY_ROWS.of(spark)).collect()
+    shares = ({row.key: row.share for row in heavy if row.position == position} for position in range(len(tables)))
+    return [spread_by_share(spark, own) for own in shares]
 
-    def tasks(held: float) -> int:
-        return min(width, 4 ** math.ceil(1 + math.log(held / share, 4)))
 
-    return [{row.key: tasks(row.share) for row in heavy if row.position == position} for position in range(len(tables))]
+def heavy_share(spark: SparkSession) -> float:
+    """The share of a table from which a key is heavy, if it also has enough rows to be worth splitting."""
+    return max(0.5 / max(shuffle_width(spark), _LEAST_WIDTH), _LEAST_SHARE)
+
+
+def spread_by_share(spark: SparkSession, shares: Mapping[int, float]) -> Heavy:
+    """For heavy keys' hashes and shares, a power of four of tasks that leaves each well below a heavy share."""
+    width, least = shuffle_width(spark), heavy_share(spark)
+    return {key: min(width, 4 ** math.ceil(1 + math.log(share / least, 4))) for key, share in shares.items()}
 
 
 def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
