@@ -19,7 +19,7 @@ class Setting:
 
 
 # A key with fewer rows than this is never worth splitting.
-HEAVY_KEY_ROWS = Setting("spark.orderloom.heavyKeyRows", 5_000)
+HEAVY_KEY_ROWS = Setting("spark.orderloom.heavyKeyRows", 250)
 
 # A lookup of up to this many rows of a few numbers, some tens of megabytes, may be broadcast.
 BROADCAST_ROWS = Setting("spark.orderloom.broadcastRows", 1_000_000)
