@@ -24,8 +24,8 @@ from orderloom.llm.words import combine, mix, ranges
 from orderloom.operators.skew import lookup_join
 from orderloom.workspace import checkpointed
 
-ROUNDS = 3
-LEVELS_PER_ROUND = 3
+# The levels that sets descend before each look at the sizes of their buckets. Few go beyond the first look.
+LEVELS = (3, 6)
 
 # Buckets of up to this many sets are not split further.
 BUCKET_LIMIT = 128
@@ -43,8 +43,8 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket_lim
     sets = sets.select("node", "sketch")
     descending = sets.withColumn("paths", F.sequence(F.lit(1), F.lit(runs)).cast("array<long>"))
     small = []
-    for _ in range(ROUNDS):
-        places = checkpointed(_descend(descending, threshold))
+    for levels in LEVELS:
+        places = checkpointed(_descend(descending, levels, threshold))
         buckets = places.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("other"))
         places = checkpointed(lookup_join(places, buckets.where(F.col("size") > 1), ["path"]))
         small.append(places.where(F.col("size") <= bucket_limit))
@@ -71,7 +71,7 @@ def plan_runs(threshold: float, recall: float) -> tuple[int, int]:
 
     children, extra = divmod(1 / threshold, 1)
     survival = (agreeing >= min_agreement).astype(float)
-    for _ in range(ROUNDS * LEVELS_PER_ROUND):
+    for _ in range(sum(LEVELS)):
         lost = 1 - survival * agreeing / SKETCH_SIZE
         survival = 1 - lost**children * (1 - extra + extra * lost)
     runs = 1
@@ -80,8 +80,8 @@ def plan_runs(threshold: float, recall: float) -> tuple[int, int]:
     return runs, min_agreement
 
 
-def _descend(sets: DataFrame, threshold: float) -> DataFrame:
-    """The buckets that each set reaches ``LEVELS_PER_ROUND`` levels below its ``paths``."""
+def _descend(sets: DataFrame, levels: int, threshold: float) -> DataFrame:
+    """The buckets that each set reaches ``levels`` below its ``paths``."""
     children, extra = divmod(1 / threshold, 1)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -89,7 +89,7 @@ def _descend(sets: DataFrame, threshold: float) -> DataFrame:
             tokens = _matrix(batch["sketch"])
             rows = np.repeat(np.arange(len(batch)), batch["paths"].value_lengths())
             paths = batch["paths"].flatten().to_numpy().view(np.uint64)
-            for _ in range(LEVELS_PER_ROUND):
+            for _ in range(levels):
                 samples = int(children) + (mix(paths) < extra * 2**64)
                 rows = np.repeat(rows, samples)
                 paths = combine(np.repeat(paths, samples), ranges(np.ones_like(samples), samples).view(np.uint64))
@@ -103,7 +103,7 @@ def _brute_force(places: DataFrame, sets: DataFrame, min_agreement: int) -> Data
     """Compare all sketches within each small bucket. A bucket that several runs found is compared once."""
     buckets = places.groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
     members = buckets.select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node")).join(sets, "node")
-    gathered = members.groupBy("bucket").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
+    gathered = members.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("members"))
 
     def compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
