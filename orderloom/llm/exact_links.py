@@ -1,8 +1,12 @@
 """The exact Jaccard links within neighbourhoods of candidate texts, counted without ever listing them.
 
-A neighbourhood too large for one task is cut into blocks, and a task compares two blocks. Most of a large
-group of near copies needs no comparison at all. Jaccard distance is a metric, so the texts within half the
-allowed distance of the group's consensus, its core, are all linked to each other. Only the rim is compared.
+A neighbourhood too large for one task is cut into blocks, and a task compares two blocks. That is quadratic,
+so two exact arguments first spare most texts of a large neighbourhood any comparison:
+
+- A text with too many shingles that no neighbour has is similar to none. This dissolves the crowds that
+  merely share a long passage.
+- Jaccard distance is a metric, so the texts within half the allowed distance of the neighbourhood's
+  consensus, its core, are all linked to each other. This settles groups of near copies, all but their rim.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,16 +35,22 @@ _CONSENSUS_TEXTS = 32
 _SLACK = 1e-12
 
 _LINKS = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("links", pa.int64())])
-_CORE = pa.schema([("node", pa.int64())])
+_MEASURES = pa.schema(
+    [(name, pa.int64()) for name in ("hood", "node", "size")]
+    + [("distance", pa.float64()), ("extras", pa.list_(pa.int64()))]
+)
 
 Tile = list[tuple[dict, np.ndarray]]
 
 
-def exact_links(texts: DataFrame, threshold: float, shingle_words: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def exact_links(
+    texts: DataFrame, threshold: float, shingle_words: int, block_bytes: int = BLOCK_BYTES, count: bool = True
+) -> DataFrame:
     """Rows of ``node``, ``other`` and ``links`` for one row per ``node`` with ``hood``, ``copies`` and ``text``.
 
-    A node's ``links`` add up to the copies of all texts in its hood that are similar to it. The pairs of
-    ``node`` and ``other`` connect exactly the nodes that similarity connects.
+    The pairs of ``node`` and ``other`` connect exactly the nodes that similarity connects. A node's ``links`` add
+    up to the copies of all texts in its hood that are similar to it. Without ``count`` they only tell whether
+    there is any, and the core may be as wide as the text in its middle reaches.
     """
     share = F.least(F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _BLOCK_TEXTS)), F.lit(0.5))
     texts = checkpointed(texts.withColumn("share", share))
@@ -52,9 +62,9 @@ def exact_links(texts: DataFrame, threshold: float, shingle_words: int, block_by
 
     few = counted_lookup_join(texts, large, ["hood"], "anti").withColumns(in_one_tile)
     many = counted_lookup_join(texts, large, ["hood"])
-    core = checkpointed(_core(many, threshold, shingle_words)).withColumn("in_core", F.lit(True))
-    many = counted_lookup_join(many.select(texts.columns), core, ["node"], "left")
-    in_core = F.col("in_core").isNotNull()
+    measured = checkpointed(_measured(many, shingle_words))
+    roles = checkpointed(_roles(measured, threshold, count).join(_loners(measured, threshold), "node", "anti"))
+    many, in_core = counted_lookup_join(many.select(texts.columns), roles, ["node"]), F.col("in_core")
     layout = many.groupBy("hood").agg(
         _blocks(~in_core).alias("rim_blocks"),
         _blocks(in_core).alias("core_blocks"),
@@ -77,31 +87,48 @@ def _one_of(count: Column | str) -> Column:
     return F.pmod(F.xxhash64("node"), count)
 
 
-def _core(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """The nodes near their hood's consensus, which every block works out alike from the same few voters.
+def _measured(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each text's ``size`` in shingles, its ``distance`` from its hood's consensus, and its ``extras`` beyond that.
 
-    The choice of voters decides only how many comparisons are saved: any centre gives a valid core.
+    Every block works out the same consensus from the same few voters. Their choice decides only how many
+    comparisons are saved, since any centre gives a valid core.
     """
     votes = _one_of(F.greatest("blocks", F.ceil(F.col("size") / _CONSENSUS_TEXTS))) == 0
     voters = texts.where(votes).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    measured = texts.withColumn("block", _one_of("blocks"))
-    rows = voters.withColumn("votes", F.lit(True)).union(measured.withColumn("votes", F.lit(False)))
+    members = texts.withColumn("block", _one_of("blocks"))
+    rows = voters.withColumn("votes", F.lit(True)).union(members.withColumn("votes", F.lit(False)))
 
-    def near_consensus(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for tile in _tiles(batches, ["hood", "block"], shingle_words):
-            ballots = [members for row, members in tile if row["votes"]]
-            if ballots:
-                named, counts = np.unique(np.concatenate(ballots), return_counts=True)
-                centre = named[2 * counts > len(ballots)]
-                near = (row for row, members in tile if 2 * _similarity(members, centre) >= 1 + threshold)
-                yield [[row["node"] for row in near if not row["votes"]]]
+            ballots = [own for row, own in tile if row["votes"]]
+            named, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *ballots]), return_counts=True)
+            centre = named[2 * counts > len(ballots)]
+            if found := [(row["hood"], row["node"], *_against(own, centre)) for row, own in tile if not row["votes"]]:
+                yield list(map(list, zip(*found)))
+
+    return map_batches(_gathered(rows, ["hood", "block"]), measure, _MEASURES)
+
+
+def _against(own: np.ndarray, centre: np.ndarray) -> tuple[int, float, np.ndarray]:
+    extras = np.setdiff1d(own, centre, assume_unique=True)
+    return len(own), 1 - (len(own) - len(extras)) / (len(centre) + len(extras)), extras.view(np.int64)
+
 
-    return map_batches(_gathered(rows, ["hood", "block"]), near_consensus, _CORE)
+def _roles(measured: DataFrame, threshold: float, count: bool) -> DataFrame:
+    """Whether each node is ``in_core``: linked to all others in it, or without ``count`` to the one in its middle."""
+    if count:
+        return measured.select("node", (2 * F.col("distance") <= 1 - threshold).alias("in_core"))
+    middles = checkpointed(measured.groupBy("hood").agg(F.min("distance").alias("nearest")))
+    in_core = F.col("distance") + F.col("nearest") <= 1 - threshold
+    return counted_lookup_join(measured.drop("extras"), middles, ["hood"]).select("node", in_core.alias("in_core"))
 
 
-def _similarity(one: np.ndarray, other: np.ndarray) -> float:
-    shared = len(np.intersect1d(one, other, assume_unique=True))
-    return shared / (len(one) + len(other) - shared)
+def _loners(measured: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that would miss the threshold even if one neighbour had all the shingles that any of them has."""
+    extras = measured.select("hood", "node", "size", F.explode("extras").alias("shingle")).groupBy("hood", "shingle")
+    held = extras.agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+    unshared = held.where(F.col("holders") == 1).groupBy("node").agg((F.count("*") / F.min("size")).alias("share"))
+    return unshared.where(F.col("share") > 1 - threshold + _SLACK).select("node")
 
 
 def _rim_tiles(texts: DataFrame, in_core: Column) -> DataFrame:

@@ -46,7 +46,8 @@ def similar_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     row links to its twin; a class with only null ids is named null. No rows give no rows, and columns other
     than ``doc_id`` and ``text`` are ignored.
     """
-    return _classified(docs, similarity).select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
+    classified = _classified(docs, similarity, count_links=True)
+    return classified.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -55,7 +56,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows equal in id and text only one stays, even if the text is blank.
     """
     follows = F.struct(*KEY) != F.struct(*(F.col(f"leader.{name}") for name in KEY))
-    keys = _classified(docs, similarity).groupBy(KEY).agg(F.max(follows).alias("follows"), F.count("*").alias("rows"))
+    classified = _classified(docs, similarity, count_links=False)
+    keys = classified.groupBy(KEY).agg(F.max(follows).alias("follows"), F.count("*").alias("rows"))
     surplus = checkpointed(keys.where(F.col("follows") | (F.col("rows") > 1)))
 
     rows = docs.select(*document_key(), F.struct("*").alias("row"))
@@ -66,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*")
 
 
-def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classified(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Each row's id and key, with the id and key of its class's first row as ``leader``, and ``n_links``."""
     rows = checkpointed(_sketched(docs, similarity.shingle_words))
     own = F.struct(*KEY, "doc_id")
@@ -83,7 +85,9 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = checkpointed(sets.join(hoods, "node").select("first.key_id", "first.key_hash", "node", "root", "copies"))
     texts = counted_lookup_join(docs.select(*document_key(), "text"), wanted, KEY)
     texts = texts.select(F.col("root").alias("hood"), "node", "copies", "text").dropDuplicates(["node"])
-    links = checkpointed(exact_links(texts, similarity.threshold, similarity.shingle_words, similarity.block_bytes))
+    links = checkpointed(
+        exact_links(texts, similarity.threshold, similarity.shingle_words, similarity.block_bytes, count_links)
+    )
 
     linked = checkpointed(
         sets.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from orderloom.llm import exact_links
 from orderloom.llm.chosen_paths import plan_runs
@@ -91,14 +90,41 @@ def test_pairs_exactly_at_the_threshold_are_found_and_those_just_below_are_not(s
     assert len(found) >= 0.99 * 400
 
 
-def test_a_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
-    compared, compare = [], exact_links._compare
-    monkeypatch.setattr(exact_links, "_compare", lambda tiles, *rest: compared.append(tiles) or compare(tiles, *rest))
-    group = documents(spark, ((seed, edited(prose(1, 200), seed, 1)) for seed in range(300)))
-    texts = group.select(F.lit(0).alias("hood"), F.col("doc_id").alias("node"), F.lit(2).alias("copies"), "text")
-    links = exact_links.exact_links(texts, 0.8, 5, block_bytes=30_000)
+@pytest.fixture
+def links_without_comparing(spark, monkeypatch):
+    """Links the texts of one large neighbourhood, each with two copies, and makes sure that no two are compared."""
+    compare = exact_links._compare
+
+    def compare_nothing(tiles, *settings):
+        assert tiles.isEmpty()
+        return compare(tiles, *settings)
+
+    def links(texts, count=True):
+        nodes = documents(spark, enumerate(texts)).selectExpr("0L AS hood", "doc_id AS node", "2 AS copies", "text")
+        return exact_links.exact_links(nodes, 0.8, 5, 30_000, count)
+
+    monkeypatch.setattr(exact_links, "_compare", compare_nothing)
+    return links
+
+
+def test_a_tight_group_is_counted_from_its_size(links_without_comparing):
+    links = links_without_comparing(edited(prose(1, 200), seed, 1) for seed in range(300))
     assert_rows(links, [(node, 0, 598) for node in range(300)])
-    assert [tiles.count() for tiles in compared] == [0]
+
+
+def test_a_loose_group_is_connected_through_its_original(links_without_comparing):
+    links = links_without_comparing((edited(prose(1, 200), seed, 4 * bool(seed)) for seed in range(300)), count=False)
+    assert_rows(links.drop("links"), [(node, 0) for node in range(300)])
+
+
+def test_a_crowd_that_only_shares_a_passage_dissolves(links_without_comparing):
+    own_words = (" ".join(f"w{seed}x{position}" for position in range(40)) for seed in range(300))
+    assert links_without_comparing(f"{prose(1, 120)} {own}" for own in own_words).isEmpty()
+
+
+def test_one_row_of_each_class_stays_of_groups_larger_than_a_block(spark):
+    kept = drop_near_duplicates(documents(spark, crowded_corpus()), Similarity(bucket_limit=8, block_bytes=15_000))
+    assert_rows(kept.select("doc_id"), {(class_id,) for _, class_id, _ in brute_force(crowded_corpus())})
 
 
 def test_odd_rows_and_clashing_columns(spark):
