@@ -1,10 +1,11 @@
 """Plain text, ORC, Parquet and folder-per-value datasets."""
 
+import re
 from contextlib import AbstractContextManager
 from pathlib import PurePosixPath
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
@@ -62,14 +63,15 @@ def write_csv_by(rows: DataFrame, path: str, column: str, salt: Column | None =
     The text stands only in the folder name. One that no name can hold gets a folder named by its digest,
     and is kept in full in the dataset's subfolder ``_full_names``.
     """
-    text, fits, unfit = F.col(column), _fits_folder_name(column), Observation()
+    text, fits = F.col(column), _fits_folder_name(column)
     named = _by_folder(rows, column, salt).withColumn(column, F.when(fits, text).otherwise(_stand_in(text)))
-    arranged = named.observe(unfit, F.count_if(text.startswith(_STAND_IN)).alias("rows"))
     # A null in the only column of a file would make a blank line, which readers skip.
     options = _CSV_FORMAT | {"nullValue": '""' if len(rows.columns) == 2 else "", "partitionOverwriteMode": "static"}
     with _small_folders_apart(rows.sparkSession):
-        ready_to_replace(arranged, path).write.save(path, "csv", "overwrite", column, **options)
-    if unfit.get["rows"]:
+        ready_to_replace(named, path).write.save(path, "csv", "overwrite", column, **options)
+    literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    system, by_digest = hadoop_path(rows.sparkSession, f"{literal_path}/{column}={_STAND_IN}*")
+    if system.globStatus(by_digest):
         full_names = rows.where(~fits).select(_stand_in(text).alias(column), text.alias("in_full")).distinct()
         full_names.write.json(f"{path}/{_FULL_NAMES}/{column}")
 
