@@ -63,6 +63,14 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A further session like this one but for the settings, which so hold for whatever it reads, whenever that runs."""
+    session = spark.newSession()
+    for name, value in dict(spark.conf.getAll.items() - session.conf.getAll.items(), **settings).items():
+        session.conf.set(name, str(value))
+    return session
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Have subfolders listed by one task per core. Spark's one task per folder costs more than the listing."""
     cores = spark.sparkContext.defaultParallelism

@@ -7,15 +7,13 @@ Spark's CSV reader would take the first line that isn't blank as the header, and
 So the files are read as text, a block per task, and a task that starts a file skips its first row.
 """
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.fields import parse_field
 from orderloom.functions.text import is_blank
-from orderloom.session import few_listing_tasks, scoped_settings
+from orderloom.session import few_listing_tasks, session_with
 from orderloom.sources.files import arriving_files, read_text
 from orderloom.workspace import stored
 
@@ -27,23 +25,17 @@ _ROWS_PER_TASK = 2**33
 
 def read_delivered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of the files at ``path``: a file, a pattern, or a folder with any subfolders."""
-    with few_listing_tasks(spark), one_block_per_task(spark):
-        text = read_text(spark, path)
-        lines = _with_tasks_fixed(_marked(text))
+    reader = _one_block_per_task(spark)
+    with few_listing_tasks(reader):
+        text = read_text(reader, path)
     # This branch opens no file. It keeps them among the plan's input files, which exports refuse to overwrite.
     listed = _marked(text.where(F.col("_metadata.file_size") < 0))
-    return typed_rows(lines.union(listed), schema)
+    return typed_rows(_handed_to(spark, _marked(text)).union(listed), schema)
 
 
 def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of files as they arrive. Start the stream under :func:`one_block_per_task`, and type each batch."""
-    return _marked(arriving_files(spark).text(folder))
-
-
-def one_block_per_task(spark: SparkSession) -> AbstractContextManager[None]:
-    """Make opening a file look so dear that Spark gives no task a second one. Large files are still split."""
-    settings = {"spark.sql.files.openCostInBytes": "16g", "spark.sql.files.maxPartitionNum": 2**31 - 1}
-    return scoped_settings(spark, settings)
+    """The lines of files as they arrive, in a session of their own. Pass each batch to :func:`typed_rows`."""
+    return _marked(arriving_files(_one_block_per_task(spark)).text(folder))
 
 
 def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -81,7 +73,11 @@ def _marked(text: DataFrame) -> DataFrame:
     return text.select("value", (F.col("_metadata.file_block_start") == 0).alias("in_first_block"))
 
 
-def _with_tasks_fixed(scan: DataFrame) -> DataFrame:
-    """Deal the files out to tasks now, under the present settings. The rows stay lazy, and stay in the JVM."""
-    session = scan.sparkSession
-    return DataFrame(session._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), session)
+def _one_block_per_task(spark: SparkSession) -> SparkSession:
+    """A session in which opening a file looks so dear that no task gets a second one. Large files are still split."""
+    return session_with(spark, {"spark.sql.files.openCostInBytes": "16g", "spark.sql.files.maxPartitionNum": 2**31 - 1})
+
+
+def _handed_to(spark: SparkSession, scan: DataFrame) -> DataFrame:
+    """Another session's scan, with the tasks that it planned. The rows stay lazy, and stay in the JVM."""
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, StructType
 
 from orderloom.functions.pricing import CURRENT_TARIFF, Tariff
 from orderloom.operators.skew import balanced_join, heavy_keys
 from orderloom.schemas import ORDER_HEADERS, ORDER_LINES, narrowed, record
-from orderloom.sources.delivered import arriving_lines, one_block_per_task, typed_rows
+from orderloom.sources.delivered import arriving_lines, typed_rows
 from orderloom.streaming.job import StreamJob, for_each_cached
 
 
@@ -24,10 +24,6 @@ class PricedLines(StreamJob):
         self._tariff = tariff
         self._priced = self._table("priced", self._PRICED)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        with one_block_per_task(self.spark):
-            return super().start(every)
-
     def result(self) -> DataFrame:
         return self._priced.read()
 

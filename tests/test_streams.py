@@ -84,6 +84,13 @@ def test_priced_files_are_appended_once(spark, tmp_path, output):
     assert_rows(streams.stream_priced_files(spark, str(inbox), output), expected)
 
 
+def test_exactly_line_1_of_each_of_many_arriving_files_is_skipped(spark, tmp_path, output):
+    for number in range(100):
+        write_text(tmp_path / "inbox" / f"{number}.txt", "header" if number % 2 else "", str(number))
+    priced = streams.stream_priced_files(spark, str(tmp_path / "inbox"), output)
+    assert_rows(priced.select("order_line"), zip(range(100)))
+
+
 def test_city_revenue_rounds_only_the_total(spark, tmp_path, lines, output, despite_crashes):
     cities = [(1, "Ostby"), (2, None), (2, None), (3, "Holt")]
     data_dir = write_tables(tmp_path / "data", {"order_headers": [dict(order_id=i, city=city) for i, city in cities]})
