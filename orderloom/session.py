@@ -21,7 +21,7 @@ class Setting:
 # A key with fewer rows than this is never worth splitting.
 HEAVY_KEY_ROWS = Setting("spark.orderloom.heavyKeyRows", 250)
 
-# A lookup of up to this many rows of a few numbers, some tens of megabytes, may be broadcast.
+# A lookup of up to this many rows of a few numbers or a digest, under 200 MB, may be broadcast.
 BROADCAST_ROWS = Setting("spark.orderloom.broadcastRows", 1_000_000)
 
 # A stream works off a backlog of files in batches of about this size.
@@ -31,7 +31,7 @@ BATCH_BYTES = Setting("spark.orderloom.batchBytes", 256 * 2**30)
 def build_session(master: str | None = None, hive: bool = False, settings: Mapping | None = None) -> SparkSession:
     """A session for the command line. Every job also runs on a session that the caller made.
 
-    With ``hive``, warehouse tables are kept in the Hive metastore and outlive the application.
+    With ``hive``, warehouse tables are kept in the Hive metastore, where other tools find them too.
     """
     settings = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
     builder = SparkSession.builder.appName("orderloom").config(map=settings)
@@ -64,9 +64,9 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    """A further session like this one but for the settings, which so hold for whatever it reads, whenever that runs."""
-    session = spark.newSession()
-    for name, value in dict(spark.conf.getAll.items() - session.conf.getAll.items(), **settings).items():
+    """A copy of the session with other settings, which so hold for whatever it reads, whenever that runs."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         session.conf.set(name, str(value))
     return session
 
