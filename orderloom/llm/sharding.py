@@ -1,6 +1,6 @@
 """Shards of near-equal size by histogram sort (Kalé and Krishnan, 1993), in built-in Spark expressions only.
 
-Rows get a pseudo-random sort key. Rounds of exact byte counts between candidate keys narrow down the
+Rows get a pseudo-random sort key. Repeated exact byte counts between candidate keys narrow down the
 splitters, reading only keys and sizes. Then the rows are exchanged once. Each shard is made of several key
 ranges, so that a few large shards still keep all tasks busy, and the counts tell each range its first slot.
 """
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.nested import count_at_most, integer_array
@@ -19,7 +19,7 @@ from orderloom.llm.corpus import whole_text
 from orderloom.session import shuffle_width
 from orderloom.workspace import checkpointed
 
-# A round divides the interval in which a splitter is known to lie into this many.
+# Each histogram divides the interval in which a splitter is known to lie into this many.
 PROBES = 32
 
 # A key is a hash of the row's group, followed by this many bits that order the rows within the group.
@@ -115,7 +115,7 @@ class _Splitter:
 def _find_splitters(weights: DataFrame, shards: int, per_shard: int, tolerance: float) -> tuple[list[int], list[int]]:
     """The first key of every range but the first, and the number of rows below every range.
 
-    The driver sees at most ``PROBES + 1`` bins per range in a round, whatever the size of the table.
+    Each histogram has at most ``PROBES + 1`` bins per range, whatever the size of the table.
     """
     parts = shards * per_shard
     # Splitters inside a shard only balance tasks, and may be rough.

@@ -1,6 +1,5 @@
 """URL rules by example, and the character models against plain Python and on unseen hosts. All URLs are made up."""
 
-import math
 import random
 from collections import Counter
 
