@@ -19,6 +19,10 @@ import orderloom
 from orderloom.llm.words import run_starts
 from orderloom.workspace import hadoop_path, scratch_path
 
+# Spark hands Python this much at a time. Its default of 64 MB is held several times over, outside the heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 2**20
+
 # Work arrays take some tens of bytes per byte of text.
 SLICE_BYTES = 2**20
 
@@ -45,11 +49,11 @@ def text_columns(
 
     ``compute`` takes a slice of each input as an Arrow array, and returns the values of each new column.
     """
-    supply_library(spark)
+    prepare_session(spark)
 
     @F.arrow_udf(from_arrow_schema(schema))
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _one_by_one(batches):
             for rows in text_slices(batch.field(0)):
                 yield pa.record_batch(list(compute(*batch[rows].flatten())), schema).to_struct_array()
 
@@ -61,10 +65,10 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: pa.Schema
 ) -> DataFrame:
     """Turn each partition into any number of rows. ``compute`` yields the values of the columns of ``schema``."""
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batch for batch in batches if batch.num_rows):
+        for columns in compute(_one_by_one(batches)):
             yield pa.record_batch(list(columns), schema)
 
     mapped.__name__ = compute.__name__
@@ -76,10 +80,16 @@ def list_array(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that they need no installation of it."""
-    if spark.sparkContext in _supplied_contexts:
-        return
+def prepare_session(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches unless the user has, and see to it that executors have this library."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    if spark.sparkContext not in _supplied_contexts:
+        _supply_library(spark)
+        _supplied_contexts.add(spark.sparkContext)
+
+
+def _supply_library(spark: SparkSession) -> None:
     package = Path(orderloom.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -92,4 +102,11 @@ def supply_library(spark: SparkSession) -> None:
     finally:
         stream.close()
     spark.sparkContext.addPyFile(path.toString())
-    _supplied_contexts.add(spark.sparkContext)
+
+
+def _one_by_one[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The non-empty batches. Workers outlive their tasks, so what Arrow has freed goes back to the system each time."""
+    for batch in batches:
+        if len(batch):
+            yield batch
+        pa.default_memory_pool().release_unused()

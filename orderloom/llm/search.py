@@ -17,11 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import list_array, map_batches, text_columns, text_slices
+from orderloom.llm.batches import BATCH_SETTING, list_array, map_batches, text_columns, text_slices
 from orderloom.llm.wand import Bm25, Searcher, Shard, TopHits
 from orderloom.llm.words import Words, byte_class, run_starts
 from orderloom.operators.running import scan_in_order
 from orderloom.operators.skew import counted_lookup_join
+from orderloom.session import scoped_settings
 from orderloom.workspace import checkpointed
 
 # A shard indexes about this much text.
@@ -64,7 +65,9 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Index:
                 shard = index_texts(batch["doc_id"][rows].to_numpy(), batch["text"][rows])
                 yield [list_array([len(column)], column) for column in shard]
 
-    shards = checkpointed(map_batches(_named_texts(docs, "doc_id"), index_shards, _SHARDS))
+    # Batches come a little smaller than a shard, so that hardly any has to be cut in two.
+    with scoped_settings(docs.sparkSession, {BATCH_SETTING: shard_bytes * 9 // 10}):
+        shards = checkpointed(map_batches(_named_texts(docs, "doc_id"), index_shards, _SHARDS))
     n_terms = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
     totals = shards.agg(F.sum(F.size("lengths")), F.sum(n_terms)).first()
     return Index(shards, *(total or 0 for total in totals))

@@ -1,6 +1,6 @@
 """Removing every passage that has occurred before, exactly, with the help of recompression.
 
-Shuffling a fingerprint of every window would move several times the corpus. Two lighter rounds do instead:
+Shuffling a fingerprint of every window would move several times the corpus. Two lighter shuffles do instead:
 
 1. Every window chooses one of its interior symbols, and equal windows choose alike. The consecutive windows
    that chose one symbol form a stretch, and only stretches are shuffled, by symbol. A stretch equal to an
@@ -25,9 +25,6 @@ from orderloom.llm.corpus import KEY, document_key
 from orderloom.llm.recompression import window_symbols
 from orderloom.llm.words import Words, combine, covered_by, gram_hashes, ranges, run_starts
 
-# The amount of text within which equal stretches are settled before the shuffle.
-BATCH_BYTES = 8 * 2**20
-
 _OPEN, _IN_DOUBT, _REPEATED = range(3)
 
 _STRETCHES = pa.schema(
@@ -137,14 +134,12 @@ def _compare(texts: DataFrame, stretches_of: Callable[[Words, pa.RecordBatch], _
     """For each text that has any, the list of its ``stretches`` that are repeated or in doubt."""
 
     def stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for whole in batches:
-            for part in text_slices(whole["text"], BATCH_BYTES):
-                batch = whole[part].sort_by([(column, "ascending") for column in KEY])
-                found = []
-                for rows in text_slices(batch["text"]):
-                    stretches = stretches_of(Words.of(batch["text"][rows]), batch[rows])
-                    found.append(stretches._replace(row=stretches.row + rows.start))
-                yield _as_columns(_settle_locally(_Stretches.joined(*found)), batch)
+        for unsorted in batches:
+            batch, found = unsorted.sort_by([(column, "ascending") for column in KEY]), []
+            for rows in text_slices(batch["text"]):
+                stretches = stretches_of(Words.of(batch["text"][rows]), batch[rows])
+                found.append(stretches._replace(row=stretches.row + rows.start))
+            yield _as_columns(_settle_locally(_Stretches.joined(*found)), batch)
 
     stretch_rows.__name__ = stretches_of.__name__
     in_order = Window.partitionBy("name").orderBy("fingerprint", *KEY, "first")
