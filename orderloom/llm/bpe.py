@@ -105,7 +105,8 @@ class Codec:
         definition = json.loads(content)
         _check_supported(definition)
         model = definition["model"]
-        self._library = Tokenizer.from_buffer(content)
+        without_vocabulary = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        self._library = Tokenizer.from_str(json.dumps(definition | without_vocabulary))
         self._ids = model["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]

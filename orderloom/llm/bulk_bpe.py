@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from orderloom.llm.bpe import ID_BYTES, Codec
 from orderloom.llm.words import ranges, run_starts
 
-# The larger a batch, the smaller its share of distinct words. This much text needs about 100 MB.
-BATCH_BYTES = 4 * 2**20
+# The larger a batch, the smaller its share of distinct words. This much text needs about 60 MB.
+BULK_BYTES = 2 * 2**20
 
 # A word takes as many steps as it has merges, so long ones are left to the priority queue.
 _PLAIN_WORD_CHARACTERS = 40
@@ -37,7 +37,8 @@ class BulkCodec(Codec):
         self._is_letter = np.array([character.isalpha() for character in characters])
         self._widths = np.array(list(map(len, spellings)))
         self._inner, self._final = (
-            np.array([self._ids[symbol + end] for symbol in "".join(spellings)], int) for end in ("", self._word_end)
+            np.array([self._ids[symbol + end] for symbol in "".join(spellings)], np.int32)
+            for end in ("", self._word_end)
         )
         plain = "".join(f"\\x{{{point:X}}}" for point in np.flatnonzero(self._widths))
         self._plain_word = f"^[ {plain}]{{1,{_PLAIN_WORD_CHARACTERS}}}$"
@@ -61,32 +62,37 @@ class BulkCodec(Codec):
         return both.take(np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1)
 
     def _plain_ids(self, words: pa.Array) -> pa.Array:
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
-        points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(int)
-        owners = np.repeat(np.arange(len(words)), pc.utf8_length(words))
-        widths = self._widths[points]
-        spelled = ranges((np.cumsum(self._widths) - self._widths)[points], widths)
-
-        lengths = np.add.reduceat(widths, run_starts(owners, self._is_letter[points]))
-        symbols, lasts = self._inner[spelled], np.cumsum(lengths) - 1
-        symbols[lasts] = self._final[spelled[lasts]]
+        symbols, lengths, word_starts = self._spelled(words)
         ids = self._merge_pieces(symbols, lengths)
-
-        counts = np.bincount(np.repeat(owners, widths)[ids >= 0], minlength=len(words))
+        counts = np.add.reduceat(ids >= 0, word_starts, dtype=np.int32)
         offsets = np.concatenate([[0], np.cumsum(counts) * ID_BYTES]).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[ids >= 0].astype("<u4"))]
         return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
+    def _spelled(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The unmerged symbols of all words, the lengths of their pieces, and where each word starts."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
+        points = np.frombuffer(joined.encode("utf-16-le"), "<u2")
+        owners = np.repeat(np.arange(len(words), dtype=np.int32), pc.utf8_length(words))
+        pieces, widths = run_starts(owners, self._is_letter.take(points)), self._widths.take(points)
+        lengths = np.add.reduceat(widths, pieces)
+        ends = np.cumsum(lengths)
+
+        spelled = ranges((np.cumsum(self._widths) - self._widths).take(points), widths)
+        symbols = self._inner.take(spelled)
+        symbols[ends - 1] = self._final[spelled[ends - 1]]
+        return symbols, lengths, (ends - lengths)[run_starts(owners[pieces])]
+
     def _merge_pieces(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For consecutive pieces of the given lengths, each token at the place of its first symbol and else -1."""
         # One more place, which holds no symbol, stands before and after every piece.
-        ids, outside, no_rank = np.append(symbols, -1), len(symbols), len(self._merged)
-        starts, changed = np.cumsum(lengths) - lengths, np.arange(len(ids))
-        before, after, queue = changed - 1, changed + 1, np.empty_like(ids)
+        ids, outside, no_rank = np.append(symbols, np.int32(-1)), len(symbols), len(self._merged)
+        starts, changed = np.cumsum(lengths) - lengths, np.arange(len(ids), dtype=np.int32)
+        before, after, queue = changed - 1, changed + 1, np.empty(len(ids), int)
         before[starts] = after[starts + lengths - 1] = after[outside] = outside
         while len(starts):
-            pairs = pc.index_in(ids[changed] << 32 | ids[after[changed]], self._pairs).fill_null(-1)
-            queue[changed] = self._pair_ranks.take(pairs) << 32 | changed
+            pairs = pc.index_in(ids.take(changed).astype(int) << 32 | ids.take(after.take(changed)), self._pairs)
+            queue[changed] = self._pair_ranks.take(pairs.fill_null(-1)) << 32 | changed
             # Finished pieces hold no rank, so they may lie within the ranges of the others.
             best = np.minimum.reduceat(queue, starts)
             starts, best = (column[best >> 32 < no_rank] for column in (starts, best))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.batches import map_batches, text_slices
 from orderloom.llm.bpe import ID_BYTES, pack_ids
-from orderloom.llm.bulk_bpe import BATCH_BYTES, BulkCodec
+from orderloom.llm.bulk_bpe import BULK_BYTES, BulkCodec
 from orderloom.llm.tokenizer_file import TokenizerFile
 from orderloom.workspace import stored
 
@@ -163,7 +163,7 @@ def _documents(batches: Iterable[pa.RecordBatch], file: TokenizerFile, end_id: i
     end = pack_ids([end_id])
     for batch in batches:
         doc_ids, texts = batch.columns
-        for rows in text_slices(texts, BATCH_BYTES):
+        for rows in text_slices(texts, BULK_BYTES):
             encoded = BulkCodec.load(file).encode(texts[rows])
             for doc_id, ids in zip(doc_ids[rows].to_pylist(), encoded.to_pylist()):
                 yield Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + end)
