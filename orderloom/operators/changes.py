@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import counted_lookup_join
+from orderloom.operators.sieve import sifted_join
 
 # Of two changes to an order, the one that is greater in these columns is the newer.
 VERSION = ("changed_at", "change_id")
@@ -32,7 +32,7 @@ def supersede_loaded_rows(rows: DataFrame) -> DataFrame:
     """
     changes = rows.where(F.col("change_id").isNotNull())
     loaded = rows.where(F.col("change_id").isNull())
-    untouched = counted_lookup_join(loaded, changes.select("order_id").distinct(), ["order_id"], "anti")
+    untouched = sifted_join(loaded, changes.select("order_id").distinct(), ["order_id"], "anti")
     return winning_changes(changes).unionByName(untouched)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import rounded_total
 from orderloom.operators.changes import VERSION, is_delete, winning_changes
 from orderloom.operators.order_join import count_copies, pair_totals, weigh_by_copies
-from orderloom.operators.skew import counted_lookup_join
+from orderloom.operators.sieve import sifted_join
 from orderloom.schemas import CITY_TOTALS, ORDER_CHANGES, narrowed
 from orderloom.sources.batch_table import NO_BATCH, BatchTable
 from orderloom.workspace import checkpointed
@@ -63,8 +63,7 @@ class CityReport:
         """The pairs of the orders with new changes: negative as they were counted, positive as they are now."""
         changed_ids = checkpointed(arrived.select("order_id").distinct())
         lines, loaded, before = (
-            counted_lookup_join(rows, changed_ids, ["order_id"], "semi")
-            for rows in (self._lines, self._orders, applied)
+            sifted_join(rows, changed_ids, ["order_id"], "semi") for rows in (self._lines, self._orders, applied)
         )
         before = checkpointed(before)
         after = winning_changes(before.unionByName(arrived))
