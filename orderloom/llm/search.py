@@ -188,8 +188,7 @@ def _task_hits(shards: DataFrame, block: Broadcast, bm25: Bm25, k: int) -> DataF
         for batch in batches:
             for row in zip(*batch.columns):
                 searcher = Searcher(Shard(*(cell.values.to_numpy() for cell in row)), asked.terms, asked.idf, bm25)
-                for query, hits in zip(asked.queries, tops):
-                    searcher.search(query, hits)
+                searcher.search(asked.queries, tops)
         yield [asked.query_ids, [-hits.scores for hits in tops], [hits.doc_ids for hits in tops]]
 
     return map_batches(shards, search_shards, _HITS).select(

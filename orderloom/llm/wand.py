@@ -9,16 +9,21 @@ Where the paper moves a cursor per list, this finds all pivots of a query at onc
 waves, highest bound first. The threshold rises after each wave, and the remaining pivots are tested again.
 """
 
+from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
 from orderloom.llm.words import ranges
 
-BLOCK_DOCS = 16
+BLOCK_DOCS = 8
 
 # A list is long if it holds this share of the shard. Maxima of sparser lists would bound too loosely.
-LONG_SHARE = 1 / 4
+LONG_SHARE = 1 / 6
+
+# The block bounds of this many queries come from one matrix product.
+_QUERIES_AT_ONCE = 64
 
 # Scores are rounded, so that equal documents tie in whatever order their terms were added up.
 SCORE_DECIMALS = 6
@@ -76,36 +81,48 @@ class Searcher:
         self.doc_ids = shard.doc_ids
         self.scored_in_full = 0
         _, asked, held = np.intersect1d(terms, shard.terms, assume_unique=True, return_indices=True)
-        self.sizes = np.zeros(len(terms), int)
-        self.sizes[asked] = shard.sizes[held]
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        sizes = shard.sizes[held]
+        starts = np.cumsum(sizes) - sizes
 
-        positions = ranges((np.cumsum(shard.sizes) - shard.sizes)[held], shard.sizes[held])
-        self.postings, frequencies = shard.postings[positions].astype(int), shard.frequencies[positions]
+        positions = ranges((np.cumsum(shard.sizes) - shard.sizes)[held], sizes)
+        postings, frequencies = shard.postings[positions], shard.frequencies[positions]
         damping = bm25.k1 * (1 - bm25.b + bm25.b * shard.lengths / bm25.mean_length)
-        self.impacts = np.repeat(idf * (bm25.k1 + 1), self.sizes) * frequencies / (frequencies + damping[self.postings])
+        impacts = np.repeat(idf[asked] * (bm25.k1 + 1), sizes) * frequencies / (frequencies + damping[postings])
+        is_long = sizes >= max(LONG_SHARE * len(shard.doc_ids), BLOCK_DOCS)
+
+        # Short lists are byte strings, which are copied whole where an array would be gathered by element.
+        self.short_postings, self.short_impacts = np.full((2, len(terms)), b"", object)
+        parts = list(map(slice, starts[~is_long].tolist(), (starts + sizes)[~is_long].tolist()))
+        for lists, values in (self.short_postings, postings), (self.short_impacts, impacts):
+            lists[asked[~is_long]] = np.fromiter((values[part].tobytes() for part in parts), object)
 
         # Long lists are addressed by document, a column each, so that a pivot's postings are found without a search.
-        long = np.flatnonzero(self.sizes >= max(LONG_SHARE * len(shard.doc_ids), BLOCK_DOCS))
+        long = np.flatnonzero(is_long)
         self.columns = np.full(len(terms), -1)
-        self.columns[long] = np.arange(len(long))
+        self.columns[asked[long]] = np.arange(len(long))
         blocks = -(-len(shard.doc_ids) // BLOCK_DOCS)
         self.long_impacts = np.zeros((blocks * BLOCK_DOCS, len(long)))
-        positions = ranges(self.starts[long], self.sizes[long])
-        cells = self.postings[positions], np.repeat(np.arange(len(long)), self.sizes[long])
-        self.long_impacts[cells] = self.impacts[positions]
+        positions = ranges(starts[long], sizes[long])
+        self.long_impacts[postings[positions], np.repeat(np.arange(len(long)), sizes[long])] = impacts[positions]
         self.block_maxima = self.long_impacts.reshape(blocks, BLOCK_DOCS, len(long)).max(axis=1)
 
-    def search(self, query: np.ndarray, hits: TopHits) -> None:
-        """Add this shard's best documents to the hits of a query, which is given as positions in ``terms``."""
-        columns = self.columns[query]
-        short = query[columns < 0]
-        is_asked = np.bincount(columns[columns >= 0], minlength=self.block_maxima.shape[1]).astype(float)
-
-        positions = ranges(self.starts[short], self.sizes[short])
-        partial = np.bincount(self.postings.take(positions), self.impacts.take(positions), len(self.long_impacts))
-        bounds = partial + np.repeat(self.block_maxima @ is_asked, BLOCK_DOCS)
-
+    def search(self, queries: Sequence[np.ndarray], tops: Sequence[TopHits]) -> None:
+        """Add this shard's best documents to the hits of each query, which is given as positions in ``terms``."""
+        for group in batched(zip(queries, tops), _QUERIES_AT_ONCE):
+            is_asked = np.zeros((len(group), self.block_maxima.shape[1]))
+            for (query, _), flags in zip(group, is_asked):
+                columns = self.columns.take(query)
+                flags[columns[columns >= 0]] = 1
+            for (query, hits), flags, block_bounds in zip(group, is_asked, is_asked @ self.block_maxima.T):
+                self._score_pivots(self._short_scores(query), flags, block_bounds, hits)
+
+    def _short_scores(self, query: np.ndarray) -> np.ndarray:
+        postings = np.frombuffer(b"".join(self.short_postings.take(query).tolist()), np.int32)
+        impacts = np.frombuffer(b"".join(self.short_impacts.take(query).tolist()))
+        return np.bincount(postings, impacts, len(self.long_impacts))
+
+    def _score_pivots(self, partial: np.ndarray, is_asked: np.ndarray, block_bounds: np.ndarray, hits: TopHits) -> None:
+        bounds = partial + block_bounds.repeat(BLOCK_DOCS)
         pivots, wave = np.flatnonzero(bounds > hits.threshold), 4 * hits.k
         while len(pivots):
             if len(pivots) > wave:

@@ -72,7 +72,7 @@ def test_block_maxima_spare_most_documents_a_full_evaluation():
     idf = np.log1p((len(CORPUS) - shard.sizes + 0.5) / (shard.sizes + 0.5))
     searcher = Searcher(shard, shard.terms, idf, Bm25(1.2, 0.75, shard.lengths.mean()))
     query = np.unique(search.terms_of(pa.array([CORPUS[10][1]])).hashes.view(np.int64))
-    searcher.search(np.searchsorted(shard.terms, query), hits := TopHits(5))
+    searcher.search([np.searchsorted(shard.terms, query)], [hits := TopHits(5)])
     assert hits.doc_ids[0] == 10 and searcher.scored_in_full < len(CORPUS) / 3
 
 
