@@ -13,7 +13,7 @@ from orderloom.llm.jaccard_join import Similarity, similar_classes
 from orderloom.llm.sharding import assign_shards
 from orderloom.llm.substring_dedup import remove_repeats
 from orderloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from orderloom.operators.skew import counted_lookup_join
+from orderloom.operators.sieve import sifted_join
 from orderloom.workspace import checkpointed, scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -149,7 +149,7 @@ def score_documents(spark: SparkSession, data_dir: str, min_score: float = quali
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """All documents that are labelled as good."""
     good = checkpointed(agreed_labels(labels).where(F.col("quality") == 1).select("doc_id"))
-    return counted_lookup_join(docs.select(F.col("doc_id").cast("long"), "text"), good, ["doc_id"], "semi")
+    return sifted_join(docs.select(F.col("doc_id").cast("long"), "text"), good, ["doc_id"], "semi")
 
 
 def quality_forest(docs: DataFrame, labels: DataFrame) -> Forest:
