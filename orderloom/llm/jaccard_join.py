@@ -17,6 +17,7 @@ from orderloom.llm.corpus import KEY, document_key
 from orderloom.llm.exact_links import BLOCK_BYTES, exact_links
 from orderloom.llm.shingles import shingles, sketches
 from orderloom.operators.components import connected_components
+from orderloom.operators.sieve import sifted_join
 from orderloom.operators.skew import counted_lookup_join
 from orderloom.workspace import checkpointed
 
@@ -61,10 +62,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     surplus = checkpointed(keys.where(F.col("follows") | (F.col("rows") > 1)))
 
     rows = docs.select(*document_key(), F.struct("*").alias("row"))
-    kept = counted_lookup_join(rows, surplus, KEY, "anti")
+    kept = sifted_join(rows, surplus, KEY, "anti")
     repeated = surplus.where(~F.col("follows"))
     if not repeated.isEmpty():
-        kept = kept.union(counted_lookup_join(rows, repeated, KEY, "semi").dropDuplicates(KEY))
+        kept = kept.union(sifted_join(rows, repeated, KEY, "semi").dropDuplicates(KEY))
     return kept.select("row.*")
 
 
@@ -83,7 +84,7 @@ def _classified(docs: DataFrame, similarity: Similarity, count_links: bool) -> D
 
     sets = sets.drop("sketch")
     wanted = checkpointed(sets.join(hoods, "node").select("first.key_id", "first.key_hash", "node", "root", "copies"))
-    texts = counted_lookup_join(docs.select(*document_key(), "text"), wanted, KEY)
+    texts = sifted_join(docs.select(*document_key(), "text"), wanted, KEY)
     texts = texts.select(F.col("root").alias("hood"), "node", "copies", "text").dropDuplicates(["node"])
     links = checkpointed(
         exact_links(texts, similarity.threshold, similarity.shingle_words, similarity.block_bytes, count_links)
