@@ -7,13 +7,14 @@ from functools import lru_cache
 import pyarrow as pa
 import sentencepiece
 import tokenizers
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import text_columns
 from orderloom.llm.corpus import whole_text
 from orderloom.llm.tokenizer_file import TokenizerFile
-from orderloom.operators.skew import counted_lookup_join, lookup_join
+from orderloom.operators.sieve import sifted_join
+from orderloom.operators.skew import lookup_join
 from orderloom.workspace import checkpointed, hadoop_path
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
@@ -45,12 +46,12 @@ def count_tokens(
     )
     digests = checkpointed(texts.drop("content"))
 
-    distinct = digests.groupBy("digest").agg(F.min("holder").alias("holder"))
-    looked_up = checkpointed(distinct.join(_stored_counts(spark, folder), "digest", "left"))
+    distinct = checkpointed(digests.groupBy("digest").agg(F.min("holder").alias("holder")))
+    looked_up = checkpointed(distinct.join(_stored_counts(distinct.select("digest"), folder), "digest", "left"))
     counts = looked_up.where(F.col("n_tokens").isNotNull()).select("digest", "n_tokens", F.lit(True).alias("cached"))
     misses = looked_up.where(F.col("n_tokens").isNull()).select("digest", "holder")
     if not misses.isEmpty():
-        fresh = checkpointed(_tokenized(counted_lookup_join(texts, misses, ["digest", "holder"], "semi"), file))
+        fresh = checkpointed(_tokenized(sifted_join(texts, misses, ["digest", "holder"], "semi"), file))
         fresh.write.parquet(folder, mode="append")
         counts = counts.union(fresh.withColumn("cached", F.lit(False)))
     return lookup_join(digests, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens", "cached")
@@ -62,11 +63,12 @@ def _version(file: TokenizerFile) -> str:
     return hashlib.sha256(f"{file.digest} {_LIBRARIES[file.suffix].__version__}".encode()).hexdigest()
 
 
-def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
-    system, path = hadoop_path(spark, folder)
+def _stored_counts(digests: DataFrame, folder: str) -> DataFrame:
+    """The cache's counts for these digests. Its other entries, which may be far more, are read but not shuffled."""
+    system, path = hadoop_path(digests.sparkSession, folder)
     system.mkdirs(path)
-    entries = spark.read.schema("digest binary, n_tokens long").parquet(folder)
-    return entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    entries = digests.sparkSession.read.schema("digest binary, n_tokens long").parquet(folder)
+    return sifted_join(entries, digests, ["digest"], "semi").groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
 
 def _tokenized(texts: DataFrame, file: TokenizerFile) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from orderloom.llm.token_counts import count_tokens
+from orderloom.session import BROADCAST_ROWS, scoped_settings
 from tests.llm.support import documents, library_ids, odd_documents, tokenizer_path, with_clutter
 from tests.support import assert_rows
 
@@ -35,6 +36,15 @@ def test_only_distinct_misses_are_appended(spark, as_if_large, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
+def test_more_digests_than_may_be_broadcast(spark, as_if_large, tmp_path):
+    rows = [(number, f"text {number}") for number in range(900)]
+    with scoped_settings(spark, {BROADCAST_ROWS.name: 10}):
+        count_tokens(documents(spark, rows[:800]), WORDS, str(tmp_path))
+        result = count_tokens(documents(spark, rows[700:]), WORDS, str(tmp_path)).drop("n_bytes")
+        assert_rows(result, [(number, library_count(WORDS, text), number < 800) for number, text in rows[700:]])
+    assert spark.read.parquet(str(tmp_path)).count() == 900
+
+
 def test_a_tokenizer_is_known_by_its_content(spark, tmp_path):
     docs, cache = documents(spark, [(1, "Some text")]), str(tmp_path / "cache")
     renamed = shutil.copy(tokenizer_path(WORDS), tmp_path / "renamed.json")
