@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before kept, and the
 learn from the folder's labelled documents as they were before any filtering, since later few bad ones are left.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from orderloom.llm import jobs, packing, quality_classifier, quality_rules
 from orderloom.llm.corpus import read_documents, read_labels
 from orderloom.llm.jaccard_join import drop_near_duplicates
 from orderloom.llm.substring_dedup import remove_repeats
-from orderloom.workspace import stored
+from orderloom.workspace import hadoop_path, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +72,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. No documents give no pieces.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor never makes
-    an earlier stage run twice.
+    an earlier stage run twice. With ``work_dir`` the results go there instead, and a later call goes on after
+    the stages that finished. Every attempt writes a new folder, so nothing is overwritten. A changed corpus
+    needs a new ``work_dir``.
     """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        if work_dir is None:
+            docs = stored(stage(spark, docs, sf_dir), name)
+        elif finished := _finished_attempt(spark, f"{work_dir}/{name}"):
+            docs = spark.read.parquet(finished)
+        else:
+            docs = stored(stage(spark, docs, sf_dir), name, f"{work_dir}/{name}/{uuid.uuid4().hex}")
     return docs
+
+
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    system, markers = hadoop_path(spark, f"{folder}/*/_SUCCESS")
+    return min((marker.getPath().getParent().toString() for marker in system.globStatus(markers)), default=None)
