@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from orderloom.llm.bpe import pack_ids
 from orderloom.llm.jobs import END_ID, WORD_TOKENIZER
+from orderloom.session import BROADCAST_ROWS, scoped_settings
 from tests.llm.support import documents, edited, library_ids, odd_documents, prose, with_clutter, words_of
 from tests.llm.test_quality import CLEAN, JUNK
 from tests.support import assert_rows
@@ -36,9 +37,12 @@ def data_dir(spark, tmp_path_factory):
     return corpus_folder(spark, tmp_path_factory.mktemp("corpus"), CLEAN + JUNK + PLANTED + ONE_WORD_LINES, labels)
 
 
-def test_exactly_the_clean_text_is_packed(spark, data_dir):
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS.default, 1], ids=["ids broadcast", "texts sifted"])
+def test_exactly_the_clean_text_is_packed(spark, data_dir, broadcast_rows):
+    with scoped_settings(spark, {BROADCAST_ROWS.name: broadcast_rows}):
+        pieces = corpus_pipeline.run(spark, data_dir).orderBy("start").collect()
     packed = defaultdict(bytes)
-    for piece in corpus_pipeline.run(spark, data_dir).orderBy("start").collect():
+    for piece in pieces:
         packed[piece.doc_id] += piece.token_ids
     expected = [*CLEAN, (503, prose(503, 200))]
     assert packed == {doc_id: pack_ids([*library_ids(WORD_TOKENIZER, text), END_ID]) for doc_id, text in expected}
@@ -63,5 +67,17 @@ def test_a_stage_on_odd_rows_and_clashing_columns(spark, data_dir, name, stage):
         assert {(row.kept, row.score, row.n_words, row.row) for row in rows} == {("mine",) * 4}
 
 
+def test_a_failed_run_goes_on_after_its_finished_stages(spark, data_dir, tmp_path, monkeypatch):
+    def run_with(first, second):
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path)).select("doc_id")
+
+    with pytest.raises(Exception, match="made-up fault"):
+        run_with("doc_id < 3", "IF(doc_id = 1, raise_error('made-up fault'), true)")
+    assert_rows(run_with("false", "doc_id > 0"), [(1,), (2,)])
+    assert_rows(run_with("false", "false"), [(1,), (2,)])
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], [])).collect() == []
