@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
-from string import ascii_lowercase
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,13 @@ from orderloom.llm.tokenizer_file import TokenizerFile
 
 ID_BYTES = 4
 
-# Each worker remembers the ids of this many short words, in about 80 MB.
+# Each worker remembers the ids of this many short words and pieces, in about 80 MB.
 CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 64
 
+# No two characters below the combining marks compose, so words of them are normalised one character at a time.
+_PLAIN_CODE_POINTS = 0x250
+
 _IDS = pa.field("token_ids", pa.binary())
 _DECODED = pa.field("decoded", pa.string())
 
@@ -98,7 +101,8 @@ class Codec:
     """One vocabulary inside a worker.
 
     Normalising a text and cutting it into pieces hang on Unicode tables, and are left to the tokenizers
-    library so that they agree with it on every character. Merging and decoding are done here.
+    library so that they agree with it on every character. For Latin letters and punctuation it is asked once
+    per character, and for other text once per word. Merging and decoding are done here.
     """
 
     def __init__(self, content: bytes) -> None:
@@ -119,7 +123,10 @@ class Codec:
 
         # A vocabulary that drops white space encodes a text word by word, and most words have been seen before.
         self._by_word = self._pieces(f" {ascii_lowercase}  b\tc\nd\ve\ff\r") == [ascii_lowercase, *"bcdef"]
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[bytes | str, bytes] = {}
+        self._spellings = {character: self._spelling(character) for character in map(chr, range(_PLAIN_CODE_POINTS))}
+        self._plain = {character for character, symbols in self._spellings.items() if symbols}
+        self._spaced = [symbols if each.isalpha() else f" {symbols} " for each, symbols in self._spellings.items()]
 
         self._to_bytes = definition["decoder"] is not None
         tokens = {number: token for token, number in (self._ids | self._special).items()}
@@ -161,29 +168,56 @@ class Codec:
         spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return pa.array([self._known.get(word) or self._learn(word) for word in spelled], pa.binary())
 
-    def _piece_ids(self, piece: str) -> list[int]:
-        """The ids of one piece. Characters outside the vocabulary are dropped."""
-        characters = map(self._ids.get, [*piece[:-1], piece[-1] + self._word_end])
-        return merge_symbols([symbol for symbol in characters if symbol is not None], self._ranks, self._results)
-
     def _learn(self, word: bytes) -> bytes:
-        is_one_piece = word.isalpha() and word.islower()
-        ids = pack_ids(self._piece_ids(word.decode())) if is_one_piece else self._encode_one(word)
-        if len(self._known) >= CACHED_WORDS:
-            self._known.clear()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self._known[word] = ids
-        return ids
+        """Plain words are quickly cut, so only their pieces take up room, not every capitalised or punctuated form."""
+        text = word.decode(errors="replace")
+        if _is_one_piece(word):
+            return self._remember(word, self._merge(text))
+        if self._plain.issuperset(text):
+            # Two spaces stand only between two marks, which belong to one piece.
+            return b"".join(map(self._piece_ids, text.translate(self._spaced).replace("  ", "").split()))
+        return self._remember(word, self._encode_one(word))
 
     def _encode_one(self, text: bytes) -> bytes:
         ids = []
         for position, part in enumerate(self._around_special.split(text.decode(errors="replace"))):
             if position % 2:
-                ids.append(self._special[part])
+                ids.append(pack_ids([self._special[part]]))
             else:
-                for piece in self._pieces(part):
-                    ids += self._piece_ids(piece)
-        return pack_ids(ids)
+                ids += map(self._piece_ids, self._pieces(part))
+        return b"".join(ids)
+
+    def _piece_ids(self, piece: str) -> bytes:
+        """Words are remembered as bytes and pieces as strings, but a piece that is also a word needs only one entry."""
+        key = spelled if _is_one_piece(spelled := piece.encode()) else piece
+        return self._known.get(key) or self._remember(key, self._merge(piece))
+
+    def _merge(self, piece: str) -> bytes:
+        """The ids of one piece. Characters outside the vocabulary are dropped."""
+        symbols = [*map(self._ids.get, piece[:-1]), self._ids.get(piece[-1] + self._word_end)]
+        if None in symbols:
+            symbols = [symbol for symbol in symbols if symbol is not None]
+        return pack_ids(merge_symbols(symbols, self._ranks, self._results))
+
+    def _remember(self, key: bytes | str, ids: bytes) -> bytes:
+        if len(self._known) >= CACHED_WORDS:
+            self._known.clear()
+        if len(key) <= _CACHED_WORD_BYTES:
+            self._known[key] = ids
+        return ids
+
+    def _spelling(self, character: str) -> str:
+        """The symbols of a letter that continues a word or of a mark that interrupts it; else nothing.
+
+        The apostrophe is left out, since it starts contractions, and so is whatever starts a special token.
+        """
+        pieces, symbols = self._pieces(f"a{character}a"), ""
+        if character.isalpha() and len(pieces) == 1:
+            symbols = pieces[0][1:-1]
+        elif character in punctuation and self._pieces(f"a{character}.a") == ["a", f"{character}.", "a"]:
+            symbols = character
+        is_known = all(symbol in self._ids and symbol + self._word_end in self._ids for symbol in symbols)
+        return symbols if is_known and not any(start.startswith(character) for start in ("'", *self._special)) else ""
 
     def _pieces(self, text: str) -> list[str]:
         if (normalizer := self._library.normalizer) is not None:
@@ -196,6 +230,10 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _is_one_piece(word: bytes) -> bool:
+    return word.isalpha() and word.islower()
+
+
 def _check_supported(definition: Mapping) -> None:
     model, decoder = definition["model"], definition["decoder"]
     options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")

@@ -4,8 +4,6 @@ A corpus has too many rare words for a cache to catch. Here all distinct words o
 per step, in array operations. The ids are those of :class:`Codec`, which encodes the unusual words.
 """
 
-from string import punctuation
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,12 +17,9 @@ BULK_BYTES = 2 * 2**20
 # A word takes as many steps as it has merges, so long ones are left to the priority queue.
 _PLAIN_WORD_CHARACTERS = 40
 
-# No two characters below the combining marks compose, so words of them are normalised one character at a time.
-_PLAIN_CODE_POINTS = 0x250
-
 
 class BulkCodec(Codec):
-    """Encodes words of Latin letters and punctuation in bulk, having asked the tokenizer how it treats each of them."""
+    """Encodes words of Latin letters and punctuation in bulk."""
 
     def __init__(self, content: bytes) -> None:
         super().__init__(content)
@@ -32,9 +27,8 @@ class BulkCodec(Codec):
         self._pair_ranks = np.array([*self._ranks.values(), len(self._results)])
         self._merged = np.array(self._results)
 
-        characters = list(map(chr, range(_PLAIN_CODE_POINTS)))
-        spellings = list(map(self._spelling, characters))
-        self._is_letter = np.array([character.isalpha() for character in characters])
+        spellings = self._spellings.values()
+        self._is_letter = np.array([character.isalpha() for character in self._spellings])
         self._widths = np.array(list(map(len, spellings)))
         self._inner, self._final = (
             np.array([self._ids[symbol + end] for symbol in "".join(spellings)], np.int32)
@@ -43,19 +37,6 @@ class BulkCodec(Codec):
         plain = "".join(f"\\x{{{point:X}}}" for point in np.flatnonzero(self._widths))
         self._plain_word = f"^[ {plain}]{{1,{_PLAIN_WORD_CHARACTERS}}}$"
 
-    def _spelling(self, character: str) -> str:
-        """The symbols of a letter that continues a word or of a mark that interrupts it; else nothing.
-
-        The apostrophe is left out, since it starts contractions, and so is whatever starts a special token.
-        """
-        pieces, symbols = self._pieces(f"a{character}a"), ""
-        if character.isalpha() and len(pieces) == 1:
-            symbols = pieces[0][1:-1]
-        elif character in punctuation and self._pieces(f"a{character}.a") == ["a", f"{character}.", "a"]:
-            symbols = character
-        is_known = all(symbol in self._ids and symbol + self._word_end in self._ids for symbol in symbols)
-        return symbols if is_known and not any(start.startswith(character) for start in ("'", *self._special)) else ""
-
     def _word_ids(self, words: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
         both = pa.concat_arrays([self._plain_ids(words.filter(is_plain)), super()._word_ids(words.filter(~is_plain))])

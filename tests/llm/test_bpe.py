@@ -42,10 +42,20 @@ def test_any_text_is_encoded_like_the_library_does(name, kind, text):
     assert codec(name, kind).encode(pa.array([text])).to_pylist() == [bpe.pack_ids(library_ids(name, text))]
 
 
-def test_every_latin_character_is_encoded_in_bulk_like_the_library_does():
+@pytest.mark.parametrize("kind", [bpe.Codec, BulkCodec])
+def test_every_latin_character_is_encoded_like_the_library_does(kind):
     texts = [f"{each} {each}s A{each}b{each}{each}. .{each}" for each in map(chr, range(0x370))]
     expected = [bpe.pack_ids(library_ids(VOCABULARIES[0], text)) for text in texts]
-    assert codec(VOCABULARIES[0], BulkCodec).encode(pa.array(texts)).to_pylist() == expected
+    assert codec(VOCABULARIES[0], kind).encode(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("room", [2, 100])
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_a_word_is_not_mistaken_for_the_piece_that_is_spelled_like_it(name, room, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", room)
+    # Deliberately garbled: the second word is how a byte-level vocabulary spells the first.
+    text = "é Ã© é. Ã©. Word word, word"
+    assert codec(name).encode(pa.array([text])).to_pylist() == [bpe.pack_ids(library_ids(name, text))]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
