@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.plans import definitions as sql
 from orderloom.reports import addresses, quality, refunds
 from orderloom.schemas import TABLES
-from orderloom.sources.tables import read_lines, read_orders, read_table
+from orderloom.session import counting_session
+from orderloom.sources.tables import read_lines, read_orders, read_table, table_bytes
 
 _PROFILED_TABLES = ("order_lines", "order_headers")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty text, distinct values and skew of every column of both tables, to look over after a load."""
-    return quality.profile_columns({name: read_table(spark, data_dir, name) for name in _PROFILED_TABLES})
+    session = counting_session(spark, sum(table_bytes(spark, data_dir, name) for name in _PROFILED_TABLES))
+    return quality.profile_columns({name: read_table(session, data_dir, name) for name in _PROFILED_TABLES})
 
 
 COLUMN_PROFILE_SQL = "UNION ALL".join(

@@ -1,5 +1,6 @@
 """Creating a Spark session and reading or briefly changing its settings."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -27,6 +28,12 @@ BROADCAST_ROWS = Setting("spark.orderloom.broadcastRows", 1_000_000)
 # A stream works off a backlog of files in batches of about this size.
 BATCH_BYTES = Setting("spark.orderloom.batchBytes", 256 * 2**30)
 
+# A task that counts distinct values gets about this much stored input, and needs some 20 times as much memory.
+COUNTING_BYTES = Setting("spark.orderloom.countingBytes", 16 * 2**20)
+
+# A shuffle has a block for each pair of tasks, so only the session's own settings make one wider than this.
+_WIDEST_COUNTING = 20_000
+
 
 def build_session(master: str | None = None, hive: bool = False, settings: Mapping | None = None) -> SparkSession:
     """A session for the command line. Every job also runs on a session that the caller made.
@@ -71,6 +78,23 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     return session
 
 
+def counting_session(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A copy of the session that scans and groups this much input in tasks of about ``COUNTING_BYTES`` at most.
+
+    Spark sizes tasks by compressed bytes, but a distinct value that is stored in a few bytes takes over a
+    hundred in a hash table. Where the session already asks for more tasks, it keeps them.
+    """
+    share, width = COUNTING_BYTES.of(spark), shuffle_width(spark)
+    tasks = min(math.ceil(input_bytes / share), _WIDEST_COUNTING)
+    task_counts = (
+        Setting("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism),
+        Setting("spark.sql.shuffle.partitions", width),
+        Setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", width),
+    )
+    raised = {count.name: max(count.of(spark), tasks) for count in task_counts}
+    return session_with(spark, {**raised, "spark.sql.adaptive.advisoryPartitionSizeInBytes": share})
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Have subfolders listed by one task per core. Spark's one task per folder costs more than the listing."""
     cores = spark.sparkContext.defaultParallelism

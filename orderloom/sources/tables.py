@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schemas import TABLES
+from orderloom.workspace import hadoop_path
 
 _ELEMENT_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string()}
 
@@ -15,6 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a table's files, none of which is opened."""
+    system, pattern = hadoop_path(spark, f"{data_dir}/{name}.parquet")
+    return sum(system.getContentSummary(found.getPath()).getLength() for found in system.globStatus(pattern) or [])
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded order lines."""
     return read_table(spark, data_dir, "order_lines")
